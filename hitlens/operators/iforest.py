@@ -28,17 +28,23 @@ isolated early, so unusually low traffic is flagged as well as spikes.
 
 from __future__ import annotations
 
+import sys
 import math
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EULER_GAMMA = 0.5772156649015329
 
+# Functions of this module run in Python workers. Pickling them by value lets
+# executors run them even where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NODE_SCHEMA = T.StructType([
     T.StructField("tree", T.IntegerType()),
     T.StructField("node", T.IntegerType()),
