@@ -108,6 +108,16 @@ def bot_breakdown(flagged: DataFrame) -> DataFrame:
     })
 
 
+def hourly_bot_activity(flagged: DataFrame) -> DataFrame:
+    """Per UTC hour of day: all rows and the human, declared and hidden rows."""
+    from hitlens.functions.timeparts import utc_hour
+    return (flagged.filter(F.col("ts").isNotNull()).groupBy(utc_hour("ts").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 count_true(~F.col("is_bot")).alias("human_requests"),
+                 count_true(F.col("declared")).alias("declared_requests"),
+                 count_true(F.col("is_hidden_bot")).alias("hidden_requests")))
+
+
 def bot_events(flagged: DataFrame) -> DataFrame:
     """Every declared or hidden bot row."""
     return flagged.filter("is_bot")

@@ -223,3 +223,11 @@ class IsolationForest:
             q = scored.agg(F.percentile("score", 1.0 - self.contamination)).first()[0]
             model.threshold = float(q)
         return model
+
+
+def isolation_forest(df: DataFrame, features=("requests", "unique_ips"), contamination: float = 0.05,
+                     seed: int = 42, key: str = "time_interval", trees: int = 100,
+                     sample_size: int = 256) -> DataFrame:
+    """Fit a forest on ``df`` and add ``score`` and ``is_anomaly`` to the same rows."""
+    forest = IsolationForest(features, trees, sample_size, contamination, seed)
+    return forest.fit(df, key).flag(df)

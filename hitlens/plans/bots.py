@@ -45,6 +45,11 @@ def bot_traffic_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return B.bot_breakdown(_flagged(spark, folder))
 
 
+def hourly_bot_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per UTC hour of day split into human, declared and hidden bots."""
+    return B.hourly_bot_activity(_flagged(spark, folder))
+
+
 def bot_event_export(spark: SparkSession, folder: str) -> DataFrame:
     """Every declared or hidden bot row, ready for ``write_csv_report``."""
     return B.bot_events(_flagged(spark, folder)).select(
@@ -67,4 +72,4 @@ def hits_with_bot_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = ["declared_bot_flags", "ip_request_counts", "suspicious_user_agents",
            "hidden_bot_flags", "top_bot_ips", "bot_traffic_breakdown", "bot_event_export",
-           "bot_flag_value_profile", "hits_with_bot_signals"]
+           "bot_flag_value_profile", "hits_with_bot_signals", "hourly_bot_activity"]

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlens.functions.timeparts import utc_hour
 from hitlens.operators import activity as A
 from hitlens.operators import bots as B
 from hitlens.operators import completeness as N
@@ -79,8 +78,7 @@ def hidden_bot_report(spark: SparkSession, folder: str, out_dir: str | None = No
     bots = B.bot_events(flagged).select(
         "row_seq", "ts", "ip", "ua_header", "ua_is_bot", "request_count", "suspicious_ua",
         "is_hidden_bot", "is_bot")
-    hourly = (flagged.filter(F.col("ts").isNotNull()).groupBy(utc_hour("ts").alias("hour"))
-              .agg(F.count(F.lit(1)).alias("requests")))
+    hourly = B.hourly_bot_activity(flagged)
     _write(out_dir, {"bot_events": bots, "top_bots": B.top_bots(flagged),
                      "bot_breakdown": B.bot_breakdown(flagged), "requests_per_hour": hourly})
     return bots

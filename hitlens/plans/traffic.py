@@ -94,6 +94,14 @@ def heavy_hitter_events(spark: SparkSession, folder: str, threshold: int = 100)
     return _night_events(hits(spark, folder, PROFILE_COLUMNS + ["ua_header"]), threshold)
 
 
+def hour_heavy_hitter_events(spark: SparkSession, folder: str, day: str = CHECK_DAY,
+                             hour: int = CHECK_HOUR, threshold: int = 100) -> DataFrame:
+    """Every row of one clock hour from the addresses with more than
+    ``threshold`` rows in it under one bot flag, for detailed review."""
+    period = _hour(spark, folder, day, hour, ["ua_header"])
+    return A.heavy_hitter_events(period, A.heavy_hitters(period, threshold))
+
+
 def night_heavy_hitter_events_of_log(spark: SparkSession, folder: str,
                                      threshold: int = 100) -> DataFrame:
     """Night rows of heavy-hitter addresses over both layouts of the log."""
