@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitlens.operators.common import count_true, ratio, require_columns
+from hitlens.operators.common import (count_true, join_key_aggregate, left_join_present_keys,
+                                     ratio, require_columns)
 from hitlens.operators.prepare import DEVICE_FLAGS
 
 SESSION = "randPAS_session_id"
@@ -37,6 +38,7 @@ def session_device_use(df: DataFrame, session: str = SESSION) -> DataFrame:
     require_columns(df, [session, *DEVICE_FLAGS])
     aggs = [F.bool_or(_filled(f)).alias(f) for f in DEVICE_FLAGS]
     aggs.append(F.sum(sum(_filled(f).cast("int") for f in DEVICE_FLAGS)).alias("flag_total"))
+    aggs.append(F.count(F.lit(1)).alias("rows"))
     aggs.append(F.bool_or(F.col(DEVICE_FLAGS[0]).isNull() & F.col(DEVICE_FLAGS[1]).isNull()
                           & F.col(DEVICE_FLAGS[2]).isNull()).alias("has_null_device"))
     per_session = df.filter(F.col(session).isNotNull()).groupBy(session).agg(*aggs)
@@ -55,8 +57,13 @@ def flag_multi_device_sessions(df: DataFrame, rule: str = "flag_total",
         raise ValueError(f"unknown rule {rule!r}; expected one of {MULTI_DEVICE_RULES}")
     use = session_device_use(df, session)
     test = F.col("flag_total") > 1 if rule == "flag_total" else F.col("device_count") >= 2
-    multi = use.filter(test).select(session, F.lit(True).alias("is_multi_device_session"))
-    return (df.join(multi, session, "left")
+    per_session = use.select(session, "rows", test.alias("is_multi_device_session"))
+    salt = "row_seq" if "row_seq" in df.columns else session
+
+    def split_hot(rows: DataFrame, flags: DataFrame) -> DataFrame:
+        return join_key_aggregate(rows, flags, session, "rows", "left", salt)
+
+    return (left_join_present_keys(df, per_session, session, split_hot).drop("rows")
             .withColumn("is_multi_device_session",
                         F.coalesce("is_multi_device_session", F.lit(False))))
 

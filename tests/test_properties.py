@@ -86,3 +86,16 @@ def test_hot_session_is_not_one_window_partition(spark):
     assert "_chunk" in plan
     assert S.page_order_anomalies(df, chunk_bits=10).count() == \
         S.page_order_anomalies(df, chunk_bits=40).count()
+
+
+def test_salted_join_of_hot_keys_equals_plain_join(spark):
+    from hitlens.operators.common import join_key_aggregate
+    rows = spark.range(0, 3000).select(
+        F.col("id").alias("row_seq"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("key"))
+    per_key = rows.filter(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    for how in ("inner", "left"):
+        plain = sorted(rows.join(per_key, "key", how).select("row_seq", "key", "n").collect())
+        salted = join_key_aggregate(rows, per_key, "key", "n", how, hot_rows=100, buckets=8)
+        assert sorted(salted.select("row_seq", "key", "n").collect()) == plain
