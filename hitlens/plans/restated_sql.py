@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result can be stated in plain SQL.
+"""SQL restatements for the jobs whose result can be stated in plain SQL.
 
 Each file in ``sql/`` is named after the job it restates and runs on DuckDB
 over views ``hits``, ``hits_legacy`` and ``tv_schedule``; times come out as
@@ -12,7 +12,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def restated_sql() -> dict[str, str]:
     """Map job name to its SQL text."""
     folder = resources.files("hitlens.plans") / "sql"
     return {entry.name[:-4]: entry.read_text(encoding="utf-8")
