@@ -6,6 +6,10 @@ reports there, one folder per report, with nested values as JSON text.
 
 from __future__ import annotations
 
+import logging
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +27,23 @@ from hitlens.sources.log import LOG_COLUMNS
 from hitlens.sources.sinks import run_stamp, write_csv_report
 
 
+LOG = logging.getLogger("hitlens.reports")
+
+
+@contextmanager
+def _shared(df: DataFrame, enabled: bool):
+    """Keep ``df`` cached while several reports read it; lineage recomputes
+    any lost block."""
+    if not enabled:
+        yield df
+        return
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def _write(out_dir: str | None, reports: dict[str, DataFrame], stamp: str | None = None,
            skip_empty=()) -> dict[str, str | None]:
     if not out_dir:
@@ -74,14 +95,16 @@ def hidden_bot_report(spark: SparkSession, folder: str, out_dir: str | None = No
                       threshold: int = 100) -> DataFrame:
     """Declared and hidden bot rows of the whole log."""
     cols = ["row_seq", "ts", "ip", "ua_header", "ua_is_bot"]
+    columns = ["row_seq", "ts", "ip", "ua_header", "ua_is_bot", "request_count", "suspicious_ua",
+               "is_hidden_bot", "is_bot"]
     flagged = B.detect_hidden_bots(whole_log(spark, folder, cols), threshold)
-    bots = B.bot_events(flagged).select(
-        "row_seq", "ts", "ip", "ua_header", "ua_is_bot", "request_count", "suspicious_ua",
-        "is_hidden_bot", "is_bot")
-    hourly = B.hourly_bot_activity(flagged)
-    _write(out_dir, {"bot_events": bots, "top_bots": B.top_bots(flagged),
-                     "bot_breakdown": B.bot_breakdown(flagged), "requests_per_hour": hourly})
-    return bots
+    if out_dir:
+        with _shared(flagged, True) as kept:
+            _write(out_dir, {"bot_events": B.bot_events(kept).select(*columns),
+                             "top_bots": B.top_bots(kept),
+                             "bot_breakdown": B.bot_breakdown(kept),
+                             "requests_per_hour": B.hourly_bot_activity(kept)})
+    return B.bot_events(flagged).select(*columns)
 
 
 def night_activity_report(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -90,17 +113,19 @@ def night_activity_report(spark: SparkSession, folder: str, out_dir: str | None
     overview, daily, hourly and night profiles as reports."""
     cols = ["row_seq", "ts", "ip", "ua_is_bot", "ua_header"]
     log = A.with_activity_columns(whole_log(spark, folder, cols))
+    if out_dir:
+        with _shared(log, True) as kept:
+            night = A.night_slice(kept)
+            hitters = A.heavy_hitters(night, threshold)
+            _write(out_dir, {"overview": A.traffic_overview(kept), "daily": A.daily_stats(kept),
+                             "hourly": A.hourly_stats(kept), "top_ips": A.top_ips(kept),
+                             "night_summary": A.night_summary(night),
+                             "night_hourly": A.night_hourly(night),
+                             "night_daily": A.night_daily(night),
+                             "heavy_hitter_summary": A.heavy_hitter_summary(hitters),
+                             "night_heavy_hitter_events": A.heavy_hitter_events(night, hitters)})
     night = A.night_slice(log)
-    hitters = A.heavy_hitters(night, threshold)
-    events = A.heavy_hitter_events(night, hitters)
-    _write(out_dir, {"overview": A.traffic_overview(log), "daily": A.daily_stats(log),
-                     "hourly": A.hourly_stats(log), "top_ips": A.top_ips(log),
-                     "night_summary": A.night_summary(night),
-                     "night_hourly": A.night_hourly(night),
-                     "night_daily": A.night_daily(night),
-                     "heavy_hitter_summary": A.heavy_hitter_summary(hitters),
-                     "night_heavy_hitter_events": events})
-    return events
+    return A.heavy_hitter_events(night, A.heavy_hitters(night, threshold))
 
 
 def device_usage_report(spark: SparkSession, folder: str,
@@ -110,6 +135,9 @@ def device_usage_report(spark: SparkSession, folder: str,
     shares = D.device_proportions(log)
     if out_dir:
         conflicts = D.conflicting_device_flags(log).agg(F.count(F.lit(1)).alias("rows"))
+        conflicting = conflicts.first()["rows"]
+        if conflicting:
+            LOG.warning("%d rows set more than one device flag", conflicting)
         _write(out_dir, {"device_proportions": shares,
                          "conflicting_device_rows": conflicts,
                          "multi_device_row_counts": D.multi_device_counts(
