@@ -57,3 +57,17 @@ def parse_utc_text(col: str | Column) -> Column:
     text = F.col(col) if isinstance(col, str) else col
     return F.try_to_timestamp(F.concat(text, F.lit("Z")),
                               F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+
+
+
+def parse_timestamp_text(col: str | Column) -> Column:
+    """Text like ``2025-03-03 10:00:00`` or ``2025-03-03T10:00:00+03:00`` as an instant.
+
+    Text without an offset is read as UTC, never in the session time zone.
+    Unreadable text gives null.
+    """
+    text = F.regexp_replace(F.trim(F.col(col) if isinstance(col, str) else col), "T", " ")
+    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.coalesce(F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX")),
+                      F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XX")),
+                      F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]X")))

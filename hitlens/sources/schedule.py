@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hitlens.functions.timeparts import add_seconds
+from hitlens.functions.timeparts import add_seconds, parse_timestamp_text
 
 SCHEDULE_CSV_SCHEMA = T.StructType([
     T.StructField("start_ts", T.TimestampType()),
@@ -34,7 +34,8 @@ def with_end_times(schedule: DataFrame) -> DataFrame:
 def read_schedule(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Read the schedule from Parquet or from CSV with a header, and add end times.
 
-    CSV fields may be quoted and hold commas, quotes and guillemets. A CSV file
+    CSV fields may be quoted and hold commas, quotes and guillemets; times
+    without an offset are UTC. A CSV file
     without a ``sched_seq`` column is numbered in file order, 1 first; the
     schedule is a small fixed table, so it is read as one ordered partition
     for that numbering.
@@ -44,13 +45,15 @@ def read_schedule(spark: SparkSession, path: str, fmt: str | None = None) -> Dat
         return with_end_times(spark.read.parquet(path))
     raw = (spark.read.option("header", "true").option("quote", '"')
            .option("escape", '"').option("multiLine", "true")
-           .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[XXX]")
            .csv(path))
     typed = []
     for field in SCHEDULE_CSV_SCHEMA.fields:
         if field.name not in raw.columns:
             raise ValueError(f"schedule {path!r} lacks column {field.name!r}")
-        typed.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+        if isinstance(field.dataType, T.TimestampType):
+            typed.append(parse_timestamp_text(field.name).alias(field.name))
+        else:
+            typed.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
     if "sched_seq" in raw.columns:
         typed.insert(0, F.col("sched_seq").try_cast("long").alias("sched_seq"))
         return with_end_times(raw.select(*typed))
