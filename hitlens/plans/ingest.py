@@ -27,11 +27,17 @@ def normalize_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_log(good: DataFrame, bad: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write readable rows by date and quarantined rows to their own table."""
+    """Write readable rows by date and quarantined rows, by daily file, to their
+    own table.
+
+    Both writes replace only the partitions they produce (dynamic partition
+    overwrite), so rerunning a day rewrites that day and leaves the others.
+    """
     log_path, quarantine_path = f"{out_dir.rstrip('/')}/log", f"{out_dir.rstrip('/')}/quarantine"
     (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(log_path))
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("src_file").parquet(quarantine_path))
     return log_path, quarantine_path
 
 

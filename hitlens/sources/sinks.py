@@ -32,11 +32,13 @@ def run_stamp(now: datetime | None = None) -> str:
 
 
 def write_csv_report(df: DataFrame, folder: str, name: str, stamp: str | None = None,
-                     skip_empty: bool = False, mode: str = "overwrite") -> str | None:
+                     skip_empty: bool = False, mode: str = "errorifexists") -> str | None:
     """Write ``df`` as CSV with a header to ``folder/name[_stamp]``.
 
-    With ``skip_empty`` an empty result is not written and None is returned;
-    the emptiness test reads at most one row.
+    An existing report folder is an error unless ``mode`` says otherwise, so
+    a report never replaces files it did not write. With ``skip_empty`` an
+    empty result is not written and None is returned; the emptiness test
+    reads at most one row.
     """
     if skip_empty and df.isEmpty():
         return None
