@@ -38,20 +38,29 @@ def ordered_steps(df: DataFrame, keys, order: str, value: str,
         "_local_index": F.row_number().over(local) - 1,
         "_local_previous": F.lag(value).over(local),
     })
-    summary = (stepped.groupBy(*keys, "_chunk")
+    # One row per (group, chunk), aggregated map-side from the input, so this
+    # branch shuffles partial aggregates, not rows.
+    summary = (chunked.groupBy(*keys, "_chunk")
                .agg(F.count(F.lit(1)).alias("_rows"),
                     F.max_by(value, order).alias("_last_value")))
     across = Window.partitionBy(*keys).orderBy("_chunk")
-    offsets = summary.select(
+    # Only groups spanning several chunks need offsets; a group inside one
+    # chunk starts at 0 with no earlier value. The spanning set is small, so
+    # the join back is usually broadcast at run time and the rows are not
+    # shuffled again.
+    offsets = (summary.select(
         *keys, "_chunk",
+        F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_chunks"),
         F.coalesce(F.sum("_rows").over(across.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
         F.lag("_last_value").over(across).alias("_previous_chunk_value"))
-    joined = stepped.join(offsets, [*keys, "_chunk"], "inner")
+        .filter(F.col("_chunks") > 1).drop("_chunks"))
+    joined = stepped.join(offsets, [*keys, "_chunk"], "left")
     previous = F.when(F.col("_local_index") == 0, F.col("_previous_chunk_value")) \
         .otherwise(F.col("_local_previous"))
-    return (joined.withColumns({"event_index": F.col("_offset") + F.col("_local_index"),
-                                "previous_value": previous})
+    return (joined.withColumns({
+        "event_index": F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local_index"),
+        "previous_value": previous})
             .drop("_chunk", "_local_index", "_local_previous", "_offset",
                   "_previous_chunk_value"))
 

@@ -1,7 +1,7 @@
 """Interval outlier jobs: 5-minute bucket features and isolation-forest flags.
 
 The bucket table has one row per 5 minutes of the log's time span, so its
-size does not grow with traffic. It is written to the checkpoint folder
+size does not grow with traffic. It is written below the checkpoint folder
 once, because fitting reads it several times: to count, to sample, and to
 set the threshold.
 """
@@ -15,7 +15,7 @@ from hitlens.operators import outliers as I
 from hitlens.operators.bots import any_bot_signal
 from hitlens.operators.iforest import IsolationForest
 from hitlens.plans.tables import hits, whole_log
-from hitlens.session import checkpoint_root
+from hitlens.session import materialize
 
 FEATURE_INPUT = ["ts", "ip", "ua_is_bot"]
 BUCKET_MINUTES = 5
@@ -39,8 +39,7 @@ def interval_features_with_hidden_bots(spark: SparkSession, folder: str) -> Data
 def score_buckets(spark: SparkSession, features: DataFrame, seed: int = SEED,
                   contamination: float = 0.05) -> DataFrame:
     """Fit a forest on the bucket features and flag the same buckets."""
-    checkpoint_root(spark)
-    stable = features.checkpoint(eager=True)
+    stable = materialize(features, "bucket-features")
     forest = IsolationForest(("requests", "unique_ips"), trees=100, sample_size=256,
                              contamination=contamination, seed=seed)
     model = forest.fit(stable, key="time_interval")

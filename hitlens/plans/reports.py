@@ -23,6 +23,7 @@ from hitlens.operators import spikes as K
 from hitlens.operators.prepare import DEVICE_FLAGS, dedup_events, drop_declared_bots
 from hitlens.plans.outliers import BUCKET_MINUTES, FEATURE_INPUT, score_buckets
 from hitlens.plans.tables import schedule, whole_log
+from hitlens.session import materialize
 from hitlens.sources.log import LOG_COLUMNS
 from hitlens.sources.sinks import run_stamp, write_csv_report
 
@@ -166,7 +167,11 @@ def page_counter_report(spark: SparkSession, folder: str,
     log = whole_log(spark, folder, list(LOG_COLUMNS))
     unique = dedup_events(log)
     kept = drop_declared_bots(unique)
-    anomalies = S.page_order_anomalies(kept)
+    # The counter check reads the cleaned rows twice (within and across row_seq
+    # chunks); writing its four columns once below the checkpoint folder avoids
+    # deduplicating the whole log a second time.
+    counters = materialize(kept.select("row_seq", S.USER, S.SESSION, S.COUNTER), "clean-counters")
+    anomalies = S.page_order_anomalies(counters)
     if out_dir:
         stages = (log.select(F.lit("loaded").alias("stage"))
                   .unionByName(unique.select(F.lit("deduplicated").alias("stage")))
@@ -174,6 +179,6 @@ def page_counter_report(spark: SparkSession, folder: str,
                   .groupBy("stage").agg(F.count(F.lit(1)).alias("rows")))
         _write(out_dir, {"row_counts": stages,
                          "anomaly_types": S.page_anomaly_types(anomalies),
-                         "anomaly_rate": S.page_anomaly_rate(kept, anomalies),
+                         "anomaly_rate": S.page_anomaly_rate(counters, anomalies),
                          "page_counter_anomalies": anomalies})
     return anomalies

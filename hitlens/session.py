@@ -81,3 +81,13 @@ def _count():
 
 
 _counter = _count()
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet to a new folder below the checkpoint root and
+    read it back: the result has no lineage above the written table, so later
+    reads never recompute ``df`` and survive lost executors."""
+    spark = df.sparkSession
+    path = scratch_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
