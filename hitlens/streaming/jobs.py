@@ -95,7 +95,7 @@ def start_minute_page_views(stream: DataFrame, out_dir: str, checkpoint_dir: str
     return [q]
 
 
-def interval_features_stream(stream: DataFrame, minutes: int = 5, rsd: float = 0.01) -> DataFrame:
+def interval_features_stream(stream: DataFrame, minutes: int = 5, rsd: float = 0.02) -> DataFrame:
     """Running 5-minute bucket features; distinct addresses by HyperLogLog++."""
     is_bot = declared_positive("ua_is_bot")
     agg = (stream.filter(F.col("ts").isNotNull())
