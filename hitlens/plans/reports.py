@@ -58,7 +58,8 @@ def spike_attribution_report(spark: SparkSession, folder: str,
     """Ten busiest page-view minutes of the whole log with the programmes on
     air and a verdict on whether a popular programme type explains each."""
     series = K.local_maxima(K.activity_by_minute(whole_log(spark, folder, ["ts", "event"])))
-    peaks = K.top_peaks(series, 10)
+    # Ten rows read by four branches below: written once, so the log is scanned once.
+    peaks = materialize(K.top_peaks(series, 10), "top-peaks")
     sched = schedule(spark, folder)
     popular = K.popular_program_types(sched)
     matched = K.match_schedule(peaks, sched)

@@ -10,6 +10,7 @@ from hitlens.operators import spikes as K
 from hitlens.operators.bots import any_bot_signal
 from hitlens.operators.prepare import dedup_events
 from hitlens.plans.tables import hits, schedule
+from hitlens.session import materialize
 
 TOP_PEAKS = 10
 
@@ -35,8 +36,14 @@ def top_local_peaks(spark: SparkSession, folder: str) -> DataFrame:
     return K.top_peaks(minute_local_maxima(spark, folder), TOP_PEAKS, local_only=True)
 
 
+def stored_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest minutes, computed once and written below the checkpoint
+    folder, so that jobs using them several times scan the log only once."""
+    return materialize(top_traffic_peaks(spark, folder), "top-peaks")
+
+
 def peak_schedule_matches(spark: SparkSession, folder: str) -> DataFrame:
-    return K.match_schedule(top_traffic_peaks(spark, folder), schedule(spark, folder)) \
+    return K.match_schedule(stored_peaks(spark, folder), schedule(spark, folder)) \
         .select("ts", "requests", "local_max", "matched_shows")
 
 
@@ -46,7 +53,7 @@ def popular_programme_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def peak_explanations(spark: SparkSession, folder: str) -> DataFrame:
     sched = schedule(spark, folder)
-    judged = K.explain_peaks(top_traffic_peaks(spark, folder), sched,
+    judged = K.explain_peaks(stored_peaks(spark, folder), sched,
                              K.popular_program_types(sched))
     return judged.select("ts", "requests", "verdict", "title", "event_type", "channel_id")
 

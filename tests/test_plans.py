@@ -37,3 +37,13 @@ def test_forest_scores_in_arrow_batches(spark, sf001):
 def test_counter_windows_are_partitioned(spark, sf001):
     plan = _plan(counters.page_counter_anomalies(spark, sf001))
     assert "SinglePartition" not in plan
+
+
+def test_address_counts_join_splits_hot_addresses(spark, sf001):
+    plan = _plan(bots.hidden_bot_flags(spark, sf001))
+    assert "_salt" in plan and "xxhash64" in plan
+
+
+def test_null_sessions_bypass_the_session_join(spark, sf001):
+    plan = _plan(devices.multi_device_session_flags(spark, sf001))
+    assert "Union" in plan
