@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from hitlens.functions.flags import bot_number, declared_exactly_one, declared_positive
 from hitlens.functions.text import SUSPICIOUS_AGENT_WORDS, mentions_any
-from hitlens.operators.common import (count_true, join_key_aggregate, left_join_present_keys,
-                                     ratio, require_columns, top_k)
+from hitlens.operators.common import count_true, join_key_aggregate, ratio, require_columns, top_k
 
 DEFAULT_BUSY_THRESHOLD = 100
 
@@ -35,13 +34,10 @@ def add_ip_request_counts(df: DataFrame, ip: str = "ip", keep_null_ip: bool = Fa
     require_columns(df, [ip])
     counts = ip_request_counts(df, ip)
     salt = "row_seq" if "row_seq" in df.columns else ip
-
-    def split_hot(rows: DataFrame, per_ip: DataFrame, how: str = "left") -> DataFrame:
-        return join_key_aggregate(rows, per_ip, ip, "request_count", how, salt)
-
     if keep_null_ip:
-        return left_join_present_keys(df, counts, ip, split_hot)
-    return split_hot(df.filter(F.col(ip).isNotNull()), counts, "inner")
+        return join_key_aggregate(df, counts, ip, "request_count", "left", salt)
+    return join_key_aggregate(df.filter(F.col(ip).isNotNull()), counts, ip, "request_count",
+                              "inner", salt)
 
 
 def flag_suspicious_agents(df: DataFrame, words=SUSPICIOUS_AGENT_WORDS,

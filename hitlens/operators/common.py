@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitlens.session import materialize
+
 
 def require_columns(df: DataFrame, columns, what: str = "input") -> None:
     missing = [c for c in columns if c not in df.columns]
@@ -32,6 +34,7 @@ def count_true(condition: Column) -> Column:
 HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 1_000
 SALT_BUCKETS = 64
+NULL_KEY_SPREAD = 1 << 20
 
 
 def join_key_aggregate(rows: DataFrame, per_key: DataFrame, key: str, size_col: str,
@@ -45,36 +48,27 @@ def join_key_aggregate(rows: DataFrame, per_key: DataFrame, key: str, size_col:
     broadcast set whose size is bounded by construction. Their rows are spread
     over ``buckets`` salt values by a hash of ``salt_col``, and their aggregate
     row is repeated once per salt, so no reducer receives all rows of one key.
-    Other keys join on ``(key, 0)`` like a plain equi-join.
+    Other keys join on ``(key, 0)`` like a plain equi-join. In a left join,
+    rows with a null key match nothing; they get a salt spread over
+    ``NULL_KEY_SPREAD`` values so that they scatter over all reducers instead
+    of meeting in one. The aggregate is
+    written below the checkpoint folder first (one row per key), so the rows
+    it was computed from are not read again.
     """
+    # The aggregate is read three times (hot set, salted copy, join); writing it
+    # once keeps the log from being scanned again for each read.
+    per_key = materialize(per_key, "key-aggregate")
     hot = (per_key.filter(F.col(size_col) > hot_rows)
            .orderBy(F.desc(size_col), F.asc(key)).limit(max_hot_keys)
            .select(key, F.lit(True).alias("_hot")))
     marked = rows.join(F.broadcast(hot), key, "left")
+    spread = F.xxhash64(F.col(salt_col))
     salted_rows = marked.withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(salt_col)), F.lit(buckets)))
+        "_salt", F.when(F.col(key).isNull(), F.pmod(spread, F.lit(NULL_KEY_SPREAD)))
+        .when(F.col("_hot"), F.pmod(spread, F.lit(buckets)))
         .otherwise(F.lit(0)).cast("long")).drop("_hot")
     salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))) \
         .otherwise(F.array(F.lit(0))).cast("array<bigint>")
     salted_keys = (per_key.join(F.broadcast(hot), key, "left")
                    .withColumn("_salt", F.explode(salts)).drop("_hot"))
     return salted_rows.join(salted_keys, [key, "_salt"], how).drop("_salt")
-
-
-def left_join_present_keys(df: DataFrame, other: DataFrame, key: str,
-                           join=None) -> DataFrame:
-    """``df`` left-joined to ``other`` on ``key``, with null-key rows kept aside.
-
-    A left join must keep rows whose key is null, and hash partitioning sends
-    all of them to one reducer. Here only rows with a key take part in the
-    join; the others get nulls for ``other``'s columns and are unioned back
-    without a shuffle. ``join`` replaces the plain left join of the rows
-    that have a key, for example with ``join_key_aggregate``.
-    """
-    extra = [f for f in other.schema.fields if f.name != key]
-    present = df.filter(F.col(key).isNotNull())
-    joined = join(present, other) if join else present.join(other, key, "left")
-    missing = df.filter(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
-    columns = df.columns + [f.name for f in extra]
-    return joined.select(*columns).unionByName(missing.select(*columns))

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitlens.operators.common import (count_true, join_key_aggregate, left_join_present_keys,
-                                     ratio, require_columns)
+from hitlens.operators.common import count_true, join_key_aggregate, ratio, require_columns
 from hitlens.operators.prepare import DEVICE_FLAGS
 
 SESSION = "randPAS_session_id"
@@ -59,11 +58,7 @@ def flag_multi_device_sessions(df: DataFrame, rule: str = "flag_total",
     test = F.col("flag_total") > 1 if rule == "flag_total" else F.col("device_count") >= 2
     per_session = use.select(session, "rows", test.alias("is_multi_device_session"))
     salt = "row_seq" if "row_seq" in df.columns else session
-
-    def split_hot(rows: DataFrame, flags: DataFrame) -> DataFrame:
-        return join_key_aggregate(rows, flags, session, "rows", "left", salt)
-
-    return (left_join_present_keys(df, per_session, session, split_hot).drop("rows")
+    return (join_key_aggregate(df, per_session, session, "rows", "left", salt).drop("rows")
             .withColumn("is_multi_device_session",
                         F.coalesce("is_multi_device_session", F.lit(False))))
 

@@ -44,6 +44,6 @@ def test_address_counts_join_splits_hot_addresses(spark, sf001):
     assert "_salt" in plan and "xxhash64" in plan
 
 
-def test_null_sessions_bypass_the_session_join(spark, sf001):
+def test_null_sessions_are_spread_in_the_session_join(spark, sf001):
     plan = _plan(devices.multi_device_session_flags(spark, sf001))
-    assert "Union" in plan
+    assert "isnull(randPAS_session_id" in plan and "1048576" in plan
