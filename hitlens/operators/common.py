@@ -51,9 +51,9 @@ def join_key_aggregate(rows: DataFrame, per_key: DataFrame, key: str, size_col:
     Other keys join on ``(key, 0)`` like a plain equi-join. In a left join,
     rows with a null key match nothing; they get a salt spread over
     ``NULL_KEY_SPREAD`` values so that they scatter over all reducers instead
-    of meeting in one. The aggregate is
-    written below the checkpoint folder first (one row per key), so the rows
-    it was computed from are not read again.
+    of meeting in one. The aggregate is written below the checkpoint folder
+    first (one row per key), so the rows it was computed from are not read
+    again.
     """
     # The aggregate is read three times (hot set, salted copy, join); writing it
     # once keeps the log from being scanned again for each read.
