@@ -14,8 +14,9 @@ from hitlens.plans.tables import hits, whole_log
 from hitlens.sources.log import LogTables, read_hits, read_legacy_hits
 
 PROFILE_COLUMNS = ["row_seq", "ts", "ip", "ua_is_bot"]
-CHECK_DAY = "2025-03-08"
-CHECK_HOUR = 3
+# Clock hour examined by the single-hour jobs unless another is given.
+DEFAULT_DAY = "2025-03-08"
+DEFAULT_HOUR = 3
 
 
 def _profiled(spark: SparkSession, folder: str, extra=()) -> DataFrame:
@@ -62,18 +63,18 @@ def _hour(spark, folder, day, hour, extra=()) -> DataFrame:
     return A.hour_slice(_profiled(spark, folder, extra), day, hour)
 
 
-def hour_summary(spark: SparkSession, folder: str, day: str = CHECK_DAY,
-                 hour: int = CHECK_HOUR) -> DataFrame:
+def hour_summary(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
+                 hour: int = DEFAULT_HOUR) -> DataFrame:
     return A.hour_summary(_hour(spark, folder, day, hour))
 
 
-def hour_top_ips(spark: SparkSession, folder: str, day: str = CHECK_DAY,
-                 hour: int = CHECK_HOUR, n: int = 10) -> DataFrame:
+def hour_top_ips(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
+                 hour: int = DEFAULT_HOUR, n: int = 10) -> DataFrame:
     return A.hour_top_ips(_hour(spark, folder, day, hour), n)
 
 
-def hour_heavy_hitters(spark: SparkSession, folder: str, day: str = CHECK_DAY,
-                       hour: int = CHECK_HOUR, threshold: int = 100) -> DataFrame:
+def hour_heavy_hitters(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
+                       hour: int = DEFAULT_HOUR, threshold: int = 100) -> DataFrame:
     return A.heavy_hitters(_hour(spark, folder, day, hour), threshold)
 
 
@@ -94,8 +95,8 @@ def heavy_hitter_events(spark: SparkSession, folder: str, threshold: int = 100)
     return _night_events(hits(spark, folder, PROFILE_COLUMNS + ["ua_header"]), threshold)
 
 
-def hour_heavy_hitter_events(spark: SparkSession, folder: str, day: str = CHECK_DAY,
-                             hour: int = CHECK_HOUR, threshold: int = 100) -> DataFrame:
+def hour_heavy_hitter_events(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
+                             hour: int = DEFAULT_HOUR, threshold: int = 100) -> DataFrame:
     """Every row of one clock hour from the addresses with more than
     ``threshold`` rows in it under one bot flag, for detailed review."""
     period = _hour(spark, folder, day, hour, ["ua_header"])
