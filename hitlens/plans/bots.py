@@ -20,11 +20,13 @@ def declared_bot_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ip_request_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row with a non-null address and that address's total rows."""
     return B.add_ip_request_counts(hits(spark, folder, ["row_seq", "ip"])) \
         .select("row_seq", "ip", "request_count")
 
 
 def suspicious_user_agents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row with whether its user agent names a bot, spider or crawler."""
     return B.flag_suspicious_agents(hits(spark, folder, ["row_seq", "ua_header"]))
 
 
@@ -33,15 +35,18 @@ def _flagged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hidden_bot_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared, busy-address and agent signals per row, and the resulting bot flags."""
     return _flagged(spark, folder).select(
         "row_seq", "ip", "request_count", "declared", "suspicious_ua", "is_hidden_bot", "is_bot")
 
 
 def top_bot_ips(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten bot addresses with most requests, with when their bot rows started and ended."""
     return B.top_bots(_flagged(spark, folder))
 
 
 def bot_traffic_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Human, declared-bot and hidden-bot requests with their shares of all rows."""
     return B.bot_breakdown(_flagged(spark, folder))
 
 

@@ -20,8 +20,10 @@ def missing_node_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_node_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """For rows missing a content id, how many fill each content field."""
     return N.missing_node_reasons(_missing(spark, folder))
 
 
 def missing_node_top_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The five URLs most often logged without a content id."""
     return N.missing_node_top_urls(_missing(spark, folder))

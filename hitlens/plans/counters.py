@@ -19,21 +19,26 @@ def dedup_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def events_without_declared_bots(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose declared-bot value is not exactly 1."""
     return drop_declared_bots(hits(spark, folder, ["row_seq", "ua_is_bot"]))
 
 
 def page_counter_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Page-counter resets and skips per (user, session) in file order."""
     return S.page_order_anomalies(hits(spark, folder, COUNTER_COLUMNS))
 
 
 def page_anomaly_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and percentage of each counter anomaly type."""
     return S.page_anomaly_types(page_counter_anomalies(spark, folder))
 
 
 def page_anomaly_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Normal against anomalous records of the counter check."""
     rows = hits(spark, folder, COUNTER_COLUMNS)
     return S.page_anomaly_rate(rows, S.page_order_anomalies(rows))
 
 
 def session_anomaly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One quality profile per (user, session): breaks, devices, addresses, missing ids."""
     return Qa.session_anomaly_profile(hits(spark, folder))

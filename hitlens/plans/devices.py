@@ -26,39 +26,48 @@ def normalized_device_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_device_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows claiming two or more device types at once."""
     return D.conflicting_device_flags(_devices(spark, folder)) \
         .select("row_seq", *DEVICE_FLAGS, "flags_set")
 
 
 def multi_device_session_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row with whether its session sets device flags more than once in total."""
     return D.flag_multi_device_sessions(_devices(spark, folder), "flag_total") \
         .select("row_seq", D.SESSION, "is_multi_device_session")
 
 
 def multi_device_session_flags_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row with whether its session used two or more device types."""
     return D.flag_multi_device_sessions(_devices(spark, folder), "distinct_types") \
         .select("row_seq", D.SESSION, "is_multi_device_session")
 
 
 def multi_device_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows inside and outside multi-device sessions (set flags totalling above one)."""
     return D.multi_device_counts(D.flag_multi_device_sessions(_devices(spark, folder)))
 
 
 def multi_device_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions that used two or more device types, with the types used."""
     return D.multi_device_sessions(_devices(spark, folder))
 
 
 def device_proportions(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of sessions per device type, several types, or none, with null flags as false."""
     return D.device_proportions(_devices(spark, folder), nulls_as_false=True)
 
 
 def device_proportions_raw_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of sessions per device type, counting sessions with all-null device rows."""
     return D.device_proportions(_devices(spark, folder), nulls_as_false=False)
 
 
 def hourly_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sessions per UTC hour of day."""
     return D.hourly_sessions(_devices(spark, folder))
 
 
 def approx_hourly_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sessions per UTC hour of day, estimated with HyperLogLog++."""
     return D.hourly_sessions(_devices(spark, folder), approximate=True)

@@ -23,15 +23,18 @@ SEED = 42
 
 
 def interval_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, distinct addresses and declared-bot mix per 5-minute bucket."""
     return I.interval_features(hits(spark, folder, FEATURE_INPUT), BUCKET_MINUTES)
 
 
 def approx_interval_features(spark: SparkSession, folder: str) -> DataFrame:
+    """5-minute bucket features with an estimated distinct-address count."""
     return I.interval_features(hits(spark, folder, FEATURE_INPUT), BUCKET_MINUTES,
                                approximate_ips=True)
 
 
 def interval_features_with_hidden_bots(spark: SparkSession, folder: str) -> DataFrame:
+    """5-minute bucket features where bots include busy addresses and bot-like agents."""
     signals = any_bot_signal(hits(spark, folder, FEATURE_INPUT + ["ua_header"]))
     return I.interval_features(signals, BUCKET_MINUTES, bot=F.col("is_bot"))
 
@@ -47,6 +50,7 @@ def score_buckets(spark: SparkSession, features: DataFrame, seed: int = SEED,
 
 
 def interval_isolation_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """5-minute buckets scored and flagged by an isolation forest."""
     return score_buckets(spark, interval_features(spark, folder))
 
 
@@ -57,16 +61,20 @@ def log_isolation_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Number, mean and largest requests and mean bot ratio of the flagged buckets."""
     return I.anomaly_summary(interval_isolation_scores(spark, folder))
 
 
 def top_anomalous_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """The five flagged buckets with most requests."""
     return I.top_anomalies(interval_isolation_scores(spark, folder))
 
 
 def anomalies_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged buckets per UTC hour of day."""
     return I.anomalies_by_hour(interval_isolation_scores(spark, folder))
 
 
 def anomaly_bot_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared-bot and human requests inside the flagged buckets, with shares."""
     return I.anomaly_bot_mix(interval_isolation_scores(spark, folder))

@@ -9,8 +9,10 @@ from hitlens.plans.tables import hits
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per daily file: rows, missing times, late rows, out-of-order rows and largest lag."""
     return Qa.late_arrival_report(hits(spark, folder, ["row_seq", "src_file", "ts"]))
 
 
 def daily_anomaly_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC date: requests and every anomaly signal of the log."""
     return Qa.daily_anomaly_digest(hits(spark, folder))

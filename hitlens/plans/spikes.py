@@ -21,18 +21,22 @@ def schedule_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_views_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views per UTC minute, the series behind spike detection."""
     return K.activity_by_minute(hits(spark, folder, ["ts", "event"]))
 
 
 def minute_local_maxima(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-minute series with minutes above their ten neighbours on each side marked."""
     return K.local_maxima(page_views_per_minute(spark, folder))
 
 
 def top_traffic_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest page-view minutes, whether or not they are local maxima."""
     return K.top_peaks(minute_local_maxima(spark, folder), TOP_PEAKS)
 
 
 def top_local_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest minutes that are local maxima, one per distinct spike."""
     return K.top_peaks(minute_local_maxima(spark, folder), TOP_PEAKS, local_only=True)
 
 
@@ -43,15 +47,18 @@ def stored_peaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def peak_schedule_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every programme on air at each of the ten busiest minutes, in schedule order."""
     return K.match_schedule(stored_peaks(spark, folder), schedule(spark, folder)) \
         .select("ts", "requests", "local_max", "matched_shows")
 
 
 def popular_programme_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten programme types with most airings."""
     return K.popular_program_types(schedule(spark, folder))
 
 
 def peak_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a programme of a popular type was on air at each of the ten busiest minutes."""
     sched = schedule(spark, folder)
     judged = K.explain_peaks(stored_peaks(spark, folder), sched,
                              K.popular_program_types(sched))
@@ -59,6 +66,7 @@ def peak_explanations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def programme_airing_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views and distinct addresses during each airing of the schedule."""
     views = (hits(spark, folder, ["ts", "event", "ip"])
              .filter((F.col("event") == K.PAGE_VIEW) & F.col("ts").isNotNull()))
     return K.airing_traffic(views, schedule(spark, folder))

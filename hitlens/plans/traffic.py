@@ -32,30 +32,37 @@ def event_time_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def traffic_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: rows, first and last UTC date, distinct addresses, bot rows and bot share."""
     return A.traffic_overview(_profiled(spark, folder))
 
 
 def daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, distinct addresses and bot rows per UTC date."""
     return A.daily_stats(_profiled(spark, folder))
 
 
 def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Total requests, distinct addresses and bot fraction per UTC hour of day."""
     return A.hourly_stats(_profiled(spark, folder))
 
 
 def top_ips(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest addresses, ties broken by the smaller address."""
     return A.top_ips(hits(spark, folder, ["ip"]))
 
 
 def night_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct addresses, bots and bot share of night traffic (UTC 00:00 to 07:59)."""
     return A.night_summary(A.night_slice(_profiled(spark, folder)))
 
 
 def night_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct addresses, requests and bot rows for each night hour."""
     return A.night_hourly(A.night_slice(_profiled(spark, folder)))
 
 
 def night_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Night rows per UTC date, in date order, to spot unusual nights."""
     return A.night_daily(A.night_slice(_profiled(spark, folder)))
 
 
@@ -65,24 +72,29 @@ def _hour(spark, folder, day, hour, extra=()) -> DataFrame:
 
 def hour_summary(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
                  hour: int = DEFAULT_HOUR) -> DataFrame:
+    """Requests, addresses, bot share and requests per address in one clock hour."""
     return A.hour_summary(_hour(spark, folder, day, hour))
 
 
 def hour_top_ips(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
                  hour: int = DEFAULT_HOUR, n: int = 10) -> DataFrame:
+    """The busiest addresses of one clock hour, with whether any of their rows is a bot."""
     return A.hour_top_ips(_hour(spark, folder, day, hour), n)
 
 
 def hour_heavy_hitters(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
                        hour: int = DEFAULT_HOUR, threshold: int = 100) -> DataFrame:
+    """(address, bot flag) groups with more than ``threshold`` rows in one clock hour."""
     return A.heavy_hitters(_hour(spark, folder, day, hour), threshold)
 
 
 def night_heavy_hitters(spark: SparkSession, folder: str, threshold: int = 100) -> DataFrame:
+    """(address, bot flag) groups with more than ``threshold`` night rows over all nights."""
     return A.heavy_hitters(A.night_slice(_profiled(spark, folder)), threshold)
 
 
 def heavy_hitter_summary(spark: SparkSession, folder: str, threshold: int = 100) -> DataFrame:
+    """Night heavy hitters per bot flag: groups, mean and largest requests."""
     return A.heavy_hitter_summary(night_heavy_hitters(spark, folder, threshold))
 
 
@@ -92,6 +104,7 @@ def _night_events(log: DataFrame, threshold: int) -> DataFrame:
 
 
 def heavy_hitter_events(spark: SparkSession, folder: str, threshold: int = 100) -> DataFrame:
+    """Every night row of the night heavy-hitter addresses, for review."""
     return _night_events(hits(spark, folder, PROFILE_COLUMNS + ["ua_header"]), threshold)
 
 
@@ -110,5 +123,6 @@ def night_heavy_hitter_events_of_log(spark: SparkSession, folder: str,
 
 
 def ip_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile per address: volume, night rows, active days, sessions and bot signals."""
     cols = ["ts", "ip", "ua_is_bot", "ua_header", "randPAS_session_id"]
     return A.ip_activity_profile(hits(spark, folder, cols))
