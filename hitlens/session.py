@@ -22,17 +22,38 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large inputs on a cluster: shuffles start with many partitions
+# and adaptive execution coalesces them to about 256 MB each, files are split
+# into 256 MB scan tasks, skewed join partitions are split, and streams keep
+# their state in RocksDB rather than on the executor heap.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app: str = "hitlens", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None, profile: str = "local") -> SparkSession:
     """Create or reuse a session with the settings the jobs are tuned for.
 
-    ``conf`` entries override the defaults, for example
-    ``{"spark.sql.shuffle.partitions": "2000"}`` on a large cluster.
+    ``profile="cluster"`` adds ``CLUSTER_CONF`` for large inputs. ``conf``
+    entries override both, for example ``{"spark.sql.shuffle.partitions":
+    "20000"}`` for an even larger input.
     """
+    if profile not in ("local", "cluster"):
+        raise ValueError("profile must be 'local' or 'cluster'")
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    chosen = {**DEFAULT_CONF, **(CLUSTER_CONF if profile == "cluster" else {}), **(conf or {})}
+    for key, value in chosen.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
