@@ -17,6 +17,18 @@ from pyspark.sql import functions as F
 
 BOT_RULES = ("positive", "nonzero")
 
+# Exact numeric reading of the declared-bot field, added by readers of both
+# layouts: the typed ``ua_is_bot`` keeps whole numbers only.
+BOT_VALUE = "ua_is_bot_value"
+
+
+def bot_field(df) -> str | None:
+    """The column the bot rules should read: the exact numeric reading when the
+    reader provided it, else ``ua_is_bot``; None when neither exists."""
+    if BOT_VALUE in df.columns:
+        return BOT_VALUE
+    return "ua_is_bot" if "ua_is_bot" in df.columns else None
+
 
 def _as_column(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col

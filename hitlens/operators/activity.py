@@ -14,7 +14,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitlens.functions.flags import declared_bot
+from hitlens.functions.flags import bot_field, declared_bot
 from hitlens.functions.text import mentions_any
 from hitlens.functions.timeparts import utc_date, utc_hour, utc_minute_of_hour
 from hitlens.operators.common import count_true, ratio, require_columns, top_k
@@ -26,7 +26,8 @@ HEAVY_HITTER_THRESHOLD = 100
 
 def with_activity_columns(df: DataFrame, rule: str = "nonzero") -> DataFrame:
     """Add ``is_bot`` under ``rule`` and the UTC ``date`` and ``hour`` of ``ts``."""
-    bot = declared_bot("ua_is_bot", rule) if "ua_is_bot" in df.columns else F.lit(False)
+    field = bot_field(df)
+    bot = declared_bot(field, rule) if field else F.lit(False)
     return df.withColumns({"is_bot": bot, "date": utc_date("ts"), "hour": utc_hour("ts")})
 
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitlens.functions.flags import bot_number, declared_exactly_one, declared_positive
+from hitlens.functions.flags import (bot_field, bot_number, declared_exactly_one,
+                                    declared_positive)
 from hitlens.functions.text import SUSPICIOUS_AGENT_WORDS, mentions_any
 from hitlens.operators.common import count_true, join_key_aggregate, ratio, require_columns, top_k
 
@@ -61,8 +62,8 @@ def detect_hidden_bots(df: DataFrame, threshold: int = DEFAULT_BUSY_THRESHOLD,
     address are dropped, as the count needs one.
     """
     counted = add_ip_request_counts(df)
-    declared = (declared_positive("ua_is_bot") if "ua_is_bot" in df.columns
-                else F.lit(False))
+    field = bot_field(df)
+    declared = declared_positive(field) if field else F.lit(False)
     flagged = flag_suspicious_agents(counted.withColumn("declared", declared), words)
     hidden = ~F.col("declared") & ((F.col("request_count") > threshold) | F.col("suspicious_ua"))
     return (flagged.withColumn("is_hidden_bot", hidden)
@@ -77,7 +78,8 @@ def any_bot_signal(df: DataFrame, threshold: int = DEFAULT_BUSY_THRESHOLD,
     its non-null address has more than ``threshold`` rows in the input.
     """
     counted = add_ip_request_counts(df, keep_null_ip=True)
-    declared = declared_positive("ua_is_bot") if "ua_is_bot" in df.columns else F.lit(False)
+    field = bot_field(df)
+    declared = declared_positive(field) if field else F.lit(False)
     agent = mentions_any("ua_header", words) if "ua_header" in df.columns else F.lit(False)
     busy = F.coalesce(F.col("request_count") > threshold, F.lit(False))
     return counted.withColumn(out, declared | agent | busy).drop("request_count")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitlens.functions.flags import declared_positive
+from hitlens.functions.flags import bot_field, declared_positive
 from hitlens.functions.timeparts import floor_time, utc_hour
 from hitlens.operators.common import count_true, ratio, require_columns, top_k
 
@@ -31,7 +31,8 @@ def interval_features(df: DataFrame, minutes: int = 5, bot: Column | None = None
     if minutes <= 0:
         raise ValueError("minutes must be positive")
     require_columns(df, ["ts", "ip"])
-    is_bot = bot if bot is not None else declared_positive("ua_is_bot")
+    field = bot_field(df) or "ua_is_bot"
+    is_bot = bot if bot is not None else declared_positive(field)
     distinct = (F.approx_count_distinct("ip", rsd) if approximate_ips
                 else F.count_distinct("ip")).cast("long")
     per_bucket = (df.filter(F.col("ts").isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitlens.functions.flags import declared_bot, declared_exactly_one
+from hitlens.functions.flags import bot_field, declared_bot, declared_exactly_one
 from hitlens.functions.timeparts import utc_date, utc_hour, utc_minute_of_hour
 from hitlens.operators.common import require_columns
 from hitlens.sources.log import DATA_COLUMNS
@@ -21,12 +21,13 @@ def add_time_parts(df: DataFrame, ts: str = "ts") -> DataFrame:
 
 
 def flag_declared_bots(df: DataFrame, rule: str = "positive", out: str = "is_bot",
-                       col: str = "ua_is_bot") -> DataFrame:
+                       col: str | None = None) -> DataFrame:
     """Add a never-null ``is_bot`` from the declared-bot field.
 
     ``rule`` is ``positive`` (value > 0) or ``nonzero`` (present and not 0).
     Without the field every row is a non-bot.
     """
+    col = col or bot_field(df) or "ua_is_bot"
     if col not in df.columns:
         return df.withColumn(out, F.lit(False))
     return df.withColumn(out, declared_bot(col, rule))
@@ -73,7 +74,8 @@ def resent_copies(df: DataFrame, data_columns=DATA_COLUMNS) -> DataFrame:
             .filter(F.col("copies") > 1))
 
 
-def drop_declared_bots(df: DataFrame, col: str = "ua_is_bot") -> DataFrame:
+def drop_declared_bots(df: DataFrame, col: str | None = None) -> DataFrame:
     """Remove rows whose declared-bot value is exactly 1; null, 0, 2 and -1 stay."""
+    col = col or bot_field(df) or "ua_is_bot"
     require_columns(df, [col])
     return df.filter(~declared_exactly_one(col))

@@ -1,14 +1,18 @@
 -- Declared and hidden bot rows over both layouts.
 WITH log AS (
-  SELECT row_seq, make_timestamp(epoch_us(ts)) AS ts, ip, ua_header, ua_is_bot FROM hits
+  SELECT row_seq, make_timestamp(epoch_us(ts)) AS ts, ip, ua_header, ua_is_bot,
+         CAST(ua_is_bot AS DOUBLE) AS v
+  FROM hits
   UNION ALL
   SELECT row_seq, try_strptime(ts, '%Y-%m-%dT%H:%M:%S'), ip, CAST(NULL AS VARCHAR),
          CASE WHEN try_cast(ua_is_bot AS DOUBLE) = floor(try_cast(ua_is_bot AS DOUBLE))
-              THEN try_cast(try_cast(ua_is_bot AS DOUBLE) AS INTEGER) END
+              THEN try_cast(try_cast(ua_is_bot AS DOUBLE) AS INTEGER) END,
+         CASE WHEN isnan(try_cast(ua_is_bot AS DOUBLE)) THEN NULL
+              ELSE try_cast(ua_is_bot AS DOUBLE) END
   FROM hits_legacy
 ), c AS (
   SELECT *, count(*) OVER (PARTITION BY ip) AS request_count,
-         coalesce(ua_is_bot > 0, false) AS declared,
+         coalesce(v > 0, false) AS declared,
          coalesce(contains(lower(ua_header), 'bot') OR contains(lower(ua_header), 'spider')
                   OR contains(lower(ua_header), 'crawl'), false) AS suspicious_ua
   FROM log WHERE ip IS NOT NULL

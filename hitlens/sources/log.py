@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hitlens.functions.flags import whole_number_int
+from hitlens.functions.flags import BOT_VALUE, bot_number, whole_number_int
 from hitlens.functions.timeparts import parse_utc_text
 
 # Column names and types of the typed log, in export order.
@@ -137,18 +137,23 @@ def legacy_to_typed(raw: DataFrame) -> DataFrame:
         else:
             cols.append(expr.cast(field.dataType).alias(field.name))
     cols.append(F.col("ts").cast("string").alias("ts_text"))
+    value = bot_number("ua_is_bot") if "ua_is_bot" in present else F.lit(None).cast("double")
+    cols.append(value.alias(BOT_VALUE))
     return raw.select(*cols)
 
 
 def read_legacy_hits(spark: SparkSession, path: str, columns=None,
-                     keep_ts_text: bool = False) -> DataFrame:
-    """The older layout converted to the typed one (see ``legacy_to_typed``)."""
+                     keep_ts_text: bool = False, with_bot_value: bool = False) -> DataFrame:
+    """The older layout converted to the typed one (see ``legacy_to_typed``).
+
+    ``with_bot_value`` adds ``ua_is_bot_value``, the exact numeric reading of
+    the bot text, which the bot rules use in place of the whole-number field.
+    """
     df = legacy_to_typed(spark.read.parquet(path))
-    if columns is not None:
-        df = df.select(*columns, *(["ts_text"] if keep_ts_text else []))
-    elif not keep_ts_text:
-        df = df.drop("ts_text")
-    return df
+    extra = (["ts_text"] if keep_ts_text else []) + \
+        ([BOT_VALUE] if with_bot_value and (columns is None or "ua_is_bot" in columns) else [])
+    base = list(columns) if columns is not None else list(LOG_COLUMNS)
+    return df.select(*base, *extra)
 
 
 def read_log(spark: SparkSession, hits_path: str, legacy_path: str | None,
@@ -156,14 +161,19 @@ def read_log(spark: SparkSession, hits_path: str, legacy_path: str | None,
     """The whole log: both layouts unioned by column name.
 
     ``columns`` limits the read; Catalyst prunes each scan to what the
-    converted columns need.
+    converted columns need. When the bot field is read, ``ua_is_bot_value``
+    carries its exact numeric reading, so bot rules also see fractional
+    legacy text that the whole-number ``ua_is_bot`` cannot hold.
     """
     current = read_hits(spark, hits_path, columns)
     if legacy_path is None:
         return current
-    legacy = read_legacy_hits(spark, legacy_path, columns)
+    with_value = columns is None or "ua_is_bot" in columns
+    legacy = read_legacy_hits(spark, legacy_path, columns, with_bot_value=with_value)
     if columns is None:
         current = current.select(*LOG_COLUMNS)
+    if with_value:
+        current = current.withColumn(BOT_VALUE, F.col("ua_is_bot").cast("double"))
     return current.unionByName(legacy)
 
 
@@ -219,6 +229,7 @@ def read_log_files(spark: SparkSession, paths, keep_ts_text: bool = False) -> Da
         parts.append(df.select(*cols))
     if legacy:
         df = legacy_to_typed(reader.option("mergeSchema", "true").parquet(*legacy))
+        df = df.drop(BOT_VALUE)
         parts.append(df if keep_ts_text else df.drop("ts_text"))
     out = parts[0]
     for part in parts[1:]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from hitlens.functions.flags import BOT_VALUE
 from hitlens.sources.log import LEGACY_SCHEMA, LOG_SCHEMA, legacy_to_typed
 
 LAYOUTS = ("current", "legacy")
@@ -26,7 +27,7 @@ def log_stream(spark: SparkSession, landing: str, layout: str = "current",
            .option("latestFirst", "false")
            .parquet(landing))
     if layout == "legacy":
-        typed = legacy_to_typed(raw)
+        typed = legacy_to_typed(raw).drop(BOT_VALUE)
         return typed if keep_ts_text else typed.drop("ts_text")
     if keep_ts_text:
         from pyspark.sql import functions as F

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+
 from hitlens.plans.ingest import ingest_files
 from hitlens.sources.log import LogTables, read_daily_files
 from hitlens.sources.schedule import read_schedule
@@ -76,3 +77,25 @@ def test_ingest_quarantines_unreadable_times_and_reruns_cleanly(spark, sf001, sc
     again = ingest_files(spark, [tables.hits, tables.hits_legacy], scratch)
     assert again.count() == first
     assert again.select("row_seq").distinct().count() == first
+
+
+def test_fractional_legacy_bot_text_counts_for_the_rules(spark, scratch):
+    from hitlens.operators.bots import detect_hidden_bots
+    from hitlens.operators.prepare import drop_declared_bots
+    from hitlens.sources.log import read_log
+    current = log_frame(spark, [{"row_seq": 1, "ts": utc(2025, 3, 5, 1), "ip": "a", "ua_is_bot": 0}])
+    current.write.parquet(f"{scratch}/hits.parquet")
+    legacy = spark.createDataFrame(
+        [(10, "data_2025-03-03.parquet", "2025-03-03T01:00:00", "a", v)
+         for v in ("0.5", "1.0", "-0.5", "NaN")],
+        "row_seq long, src_file string, ts string, ip string, ua_is_bot string")
+    legacy.withColumn("row_seq", legacy.row_seq + F.monotonically_increasing_id()) \
+        .withColumn("randPASS_session_id", F.lit("s")).write.parquet(f"{scratch}/hits_legacy.parquet")
+    log = read_log(spark, f"{scratch}/hits.parquet", f"{scratch}/hits_legacy.parquet",
+                   ["row_seq", "ts", "ip", "ua_header", "ua_is_bot"])
+    by_value = {r.ua_is_bot_value: r for r in detect_hidden_bots(log).collect() if r.row_seq >= 10}
+    assert by_value[0.5].declared and by_value[1.0].declared
+    assert not by_value[-0.5].declared and not by_value[None].declared
+    assert by_value[0.5].ua_is_bot is None and by_value[1.0].ua_is_bot == 1
+    kept = {r.ua_is_bot_value for r in drop_declared_bots(log).collect() if r.row_seq >= 10}
+    assert 1.0 not in kept and 0.5 in kept
