@@ -72,24 +72,33 @@ def night_slice(df: DataFrame, start_hour: int = NIGHT_START_HOUR,
     return df.filter(F.col("ts").isNotNull() & F.col("hour").between(start_hour, end_hour))
 
 
-def night_summary(night: DataFrame) -> DataFrame:
-    """One row over a slice: rows, distinct addresses, bots, bot share."""
+def night_summary(df: DataFrame, start_hour: int = NIGHT_START_HOUR,
+                  end_hour: int = NIGHT_END_HOUR) -> DataFrame:
+    """One row over the night slice: rows, distinct addresses, bots, bot share.
+
+    An empty slice gives zeros and a null share.
+    """
+    night = night_slice(df, start_hour, end_hour)
     return (night.agg(F.count(F.lit(1)).alias("rows"),
                       F.count_distinct("ip").alias("unique_ips"),
                       count_true(F.col("is_bot")).alias("bots"))
             .withColumn("bot_share", ratio(F.col("bots"), F.col("rows"))))
 
 
-def night_hourly(night: DataFrame) -> DataFrame:
-    """Per hour of the slice: distinct addresses, requests and bot rows."""
+def night_hourly(df: DataFrame, start_hour: int = NIGHT_START_HOUR,
+                 end_hour: int = NIGHT_END_HOUR) -> DataFrame:
+    """Per night hour: distinct addresses, requests and bot rows."""
+    night = night_slice(df, start_hour, end_hour)
     return (night.groupBy("hour")
             .agg(F.count_distinct("ip").alias("ips"),
                  F.count(F.lit(1)).alias("requests"),
                  count_true(F.col("is_bot")).alias("bots")))
 
 
-def night_daily(night: DataFrame) -> DataFrame:
-    """Rows of the slice per date, in date order."""
+def night_daily(df: DataFrame, start_hour: int = NIGHT_START_HOUR,
+                end_hour: int = NIGHT_END_HOUR) -> DataFrame:
+    """Night rows per date, in date order."""
+    night = night_slice(df, start_hour, end_hour)
     return (night.groupBy("date").agg(F.count(F.lit(1)).alias("requests"))
             .orderBy("date"))
 
@@ -111,8 +120,10 @@ def hour_slice(df: DataFrame, day: Date | str, hour: int) -> DataFrame:
     return df.filter((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
 
 
-def hour_summary(period: DataFrame) -> DataFrame:
-    """One row: requests, distinct addresses, bots, bot share, requests per address."""
+def hour_summary(df: DataFrame, day: Date | str, hour: int) -> DataFrame:
+    """One row for one clock hour: requests, distinct addresses, bots, bot share
+    and requests per address; zeros and nulls for an empty hour."""
+    period = hour_slice(df, day, hour)
     return (period.agg(F.count(F.lit(1)).alias("requests"),
                        F.count_distinct("ip").alias("unique_ips"),
                        count_true(F.col("is_bot")).alias("bots"))
@@ -120,9 +131,9 @@ def hour_summary(period: DataFrame) -> DataFrame:
                           "requests_per_ip": ratio(F.col("requests"), F.col("unique_ips"))}))
 
 
-def hour_top_ips(period: DataFrame, n: int = 10) -> DataFrame:
-    """The slice's ``n`` busiest addresses, with whether any of their rows is a bot."""
-    counts = (period.filter(F.col("ip").isNotNull()).groupBy("ip")
+def hour_top_ips(df: DataFrame, day: Date | str, hour: int, n: int = 10) -> DataFrame:
+    """One clock hour's ``n`` busiest addresses, with whether any of their rows is a bot."""
+    counts = (hour_slice(df, day, hour).filter(F.col("ip").isNotNull()).groupBy("ip")
               .agg(F.count(F.lit(1)).alias("requests"), F.bool_or("is_bot").alias("is_bot")))
     return top_k(counts, n, [F.desc("requests"), F.asc("ip")])
 

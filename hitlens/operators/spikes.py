@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlens.functions.timeparts import MICROS_PER_MINUTE, floor_time
-from hitlens.operators.common import require_columns, top_k
+from hitlens.operators.common import require_columns
+from hitlens.operators.common import top_k as top_rows
 
 PAGE_VIEW = "page_view"
 NEIGHBOUR_ROWS = 10
@@ -59,7 +60,7 @@ def top_peaks(series: DataFrame, n: int = 10, local_only: bool = False) -> DataF
     With ``local_only`` only local maxima qualify.
     """
     rows = series.filter(F.col("local_max").isNotNull()) if local_only else series
-    return top_k(rows, n, [F.desc("requests"), F.asc("ts")])
+    return top_rows(rows, n, [F.desc("requests"), F.asc("ts")])
 
 
 def _airings(schedule: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def match_schedule(peaks: DataFrame, schedule: DataFrame) -> DataFrame:
             .withColumn("matched_shows", F.coalesce("matched_shows", empty)))
 
 
-def popular_program_types(schedule: DataFrame, top: int = 10,
+def popular_program_types(schedule: DataFrame, top_k: int = 10,
                           exclude=(OTHER_PROGRAMME_TYPE,)) -> DataFrame:
     """Types with most schedule rows, without null and excluded types.
 
@@ -109,16 +110,21 @@ def popular_program_types(schedule: DataFrame, top: int = 10,
         kept = kept.filter(~F.col("event_type").isin(list(exclude)))
     counts = (kept.groupBy("event_type")
               .agg(F.count(F.lit(1)).alias("programs"), F.min("sched_seq").alias("_first")))
-    return top_k(counts, top, [F.desc("programs"), F.asc("_first")]).select("event_type", "programs")
+    return top_rows(counts, top_k, [F.desc("programs"), F.asc("_first")]).select("event_type", "programs")
 
 
-def explain_peaks(peaks: DataFrame, schedule: DataFrame, popular: DataFrame) -> DataFrame:
+def explain_peaks(peaks: DataFrame, schedule: DataFrame, popular: DataFrame | None = None,
+                  top_k: int = 10) -> DataFrame:
     """Verdict per peak from the airings on air and the popular types.
 
+    ``popular`` defaults to ``popular_program_types(schedule, top_k)``.
+
     ``explained`` when an airing of a popular type is on air (its title, type
     and channel are those of the first such airing in schedule order),
     ``unexplained`` when only other airings are, ``no_match`` when none is.
     """
+    if popular is None:
+        popular = popular_program_types(schedule, top_k)
     types = F.broadcast(popular.select("event_type").withColumn("_popular", F.lit(True)))
     on_air = _on_air(peaks, schedule).join(types, "event_type", "left")
     first_popular = F.min(F.when(F.col("_popular"), F.struct("sched_seq", *SHOW_FIELDS)))

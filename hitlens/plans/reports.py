@@ -121,9 +121,9 @@ def night_activity_report(spark: SparkSession, folder: str, out_dir: str | None
             hitters = A.heavy_hitters(night, threshold)
             _write(out_dir, {"overview": A.traffic_overview(kept), "daily": A.daily_stats(kept),
                              "hourly": A.hourly_stats(kept), "top_ips": A.top_ips(kept),
-                             "night_summary": A.night_summary(night),
-                             "night_hourly": A.night_hourly(night),
-                             "night_daily": A.night_daily(night),
+                             "night_summary": A.night_summary(kept),
+                             "night_hourly": A.night_hourly(kept),
+                             "night_daily": A.night_daily(kept),
                              "heavy_hitter_summary": A.heavy_hitter_summary(hitters),
                              "night_heavy_hitter_events": A.heavy_hitter_events(night, hitters)})
     night = A.night_slice(log)

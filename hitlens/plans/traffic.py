@@ -53,17 +53,17 @@ def top_ips(spark: SparkSession, folder: str) -> DataFrame:
 
 def night_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, distinct addresses, bots and bot share of night traffic (UTC 00:00 to 07:59)."""
-    return A.night_summary(A.night_slice(_profiled(spark, folder)))
+    return A.night_summary(_profiled(spark, folder))
 
 
 def night_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct addresses, requests and bot rows for each night hour."""
-    return A.night_hourly(A.night_slice(_profiled(spark, folder)))
+    return A.night_hourly(_profiled(spark, folder))
 
 
 def night_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Night rows per UTC date, in date order, to spot unusual nights."""
-    return A.night_daily(A.night_slice(_profiled(spark, folder)))
+    return A.night_daily(_profiled(spark, folder))
 
 
 def _hour(spark, folder, day, hour, extra=()) -> DataFrame:
@@ -73,13 +73,13 @@ def _hour(spark, folder, day, hour, extra=()) -> DataFrame:
 def hour_summary(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
                  hour: int = DEFAULT_HOUR) -> DataFrame:
     """Requests, addresses, bot share and requests per address in one clock hour."""
-    return A.hour_summary(_hour(spark, folder, day, hour))
+    return A.hour_summary(_profiled(spark, folder), day, hour)
 
 
 def hour_top_ips(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
                  hour: int = DEFAULT_HOUR, n: int = 10) -> DataFrame:
     """The busiest addresses of one clock hour, with whether any of their rows is a bot."""
-    return A.hour_top_ips(_hour(spark, folder, day, hour), n)
+    return A.hour_top_ips(_profiled(spark, folder), day, hour, n)
 
 
 def hour_heavy_hitters(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,

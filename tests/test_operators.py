@@ -132,7 +132,7 @@ def test_heavy_hitters_split_by_bot_flag(spark):
 
 def test_empty_slice_gives_zeros_and_null_ratios(spark):
     df = A.with_activity_columns(log_frame(spark, [{"ts": T0, "ip": "a"}]))
-    row = A.hour_summary(A.hour_slice(df, "2025-03-04", 3)).first()
+    row = A.hour_summary(df, "2025-03-04", 3).first()
     assert (row.requests, row.unique_ips, row.bots, row.bot_share, row.requests_per_ip) == (0, 0, 0, None, None)
 
 
