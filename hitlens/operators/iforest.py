@@ -153,10 +153,24 @@ class IsolationForestModel:
         return df.mapInPandas(score_batches, schema)
 
     def flag(self, df: DataFrame, out: str = "is_anomaly") -> DataFrame:
-        """Add ``score`` and ``is_anomaly`` (score strictly above the threshold)."""
+        """Add ``score`` and ``is_anomaly`` (score strictly above the fitted threshold)."""
         scored = self.score(df)
         return scored.withColumn(out, F.col("score") > F.lit(float(self.threshold)))
 
+    def flag_within(self, df: DataFrame, contamination: float, out: str = "is_anomaly") -> DataFrame:
+        """Add ``score`` and flag rows scoring strictly above the exact
+        ``1 - contamination`` percentile of ``df``'s own scores.
+
+        Rows are scored once. The percentile is a window over all of ``df``,
+        meant for frames bounded by construction, such as one row per time
+        bucket; with fewer than two rows nothing is flagged.
+        """
+        everything = Window.partitionBy()
+        scored = self.score(df)
+        cut = F.percentile("score", 1.0 - contamination).over(everything)
+        enough = F.count(F.lit(1)).over(everything) >= 2
+        return scored.withColumn(out, enough & (F.col("score") > cut))
+
 
 class IsolationForest:
     """Isolation forest estimator over columns of a DataFrame."""
@@ -185,9 +199,10 @@ class IsolationForest:
         return (per_tree.withColumn("_rank", rank).filter(F.col("_rank") <= psi)
                 .select("tree", "_key", *self.features))
 
-    def fit(self, df: DataFrame, key: str) -> IsolationForestModel:
-        """Fit on ``df`` (one row per item, ``key`` unique) and set the threshold
-        from the training scores. Fewer than two rows flag nothing."""
+    def fit(self, df: DataFrame, key: str, set_threshold: bool = True) -> IsolationForestModel:
+        """Fit on ``df`` (one row per item, ``key`` unique) and, unless told not
+        to, set the threshold from the training scores. Fewer than two rows flag
+        nothing."""
         n = df.count()
         psi = max(1, min(self.sample_size, n))
         depth_limit = int(math.ceil(math.log2(psi))) if psi > 1 else 0
@@ -218,7 +233,7 @@ class IsolationForest:
         feature[t, i], cut[t, i] = np.maximum(nodes["feature"], 0), nodes["threshold"]
         size[t, i] = nodes["size"]
         model = IsolationForestModel(self.features, psi, left, right, feature, cut, size)
-        if n >= 2:
+        if n >= 2 and set_threshold:
             scored = model.score(df.select(*self.features))
             q = scored.agg(F.percentile("score", 1.0 - self.contamination)).first()[0]
             model.threshold = float(q)
@@ -230,4 +245,4 @@ def isolation_forest(df: DataFrame, features=("requests", "unique_ips"), contami
                      sample_size: int = 256) -> DataFrame:
     """Fit a forest on ``df`` and add ``score`` and ``is_anomaly`` to the same rows."""
     forest = IsolationForest(features, trees, sample_size, contamination, seed)
-    return forest.fit(df, key).flag(df)
+    return forest.fit(df, key, set_threshold=False).flag_within(df, contamination)

@@ -45,8 +45,8 @@ def score_buckets(spark: SparkSession, features: DataFrame, seed: int = SEED,
     stable = materialize(features, "bucket-features")
     forest = IsolationForest(("requests", "unique_ips"), trees=100, sample_size=256,
                              contamination=contamination, seed=seed)
-    model = forest.fit(stable, key="time_interval")
-    return model.flag(stable)
+    model = forest.fit(stable, key="time_interval", set_threshold=False)
+    return model.flag_within(stable, contamination)
 
 
 def interval_isolation_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,3 +68,12 @@ def test_seed_changes_the_forest(spark):
     a = IsolationForest(seed=1).fit(df, "key")
     b = IsolationForest(seed=2).fit(df, "key")
     assert not np.array_equal(a.cut, b.cut)
+
+
+def test_scoring_once_flags_like_the_fitted_threshold(spark):
+    df = _frame(spark, _clustered(300, seed=11) + [(4000.0, 900.0), (3.0, 1.0)])
+    forest = IsolationForest(contamination=0.05, seed=3)
+    by_threshold = {r.key: r.is_anomaly for r in forest.fit(df, "key").flag(df).collect()}
+    within = {r.key: r.is_anomaly
+              for r in forest.fit(df, "key", set_threshold=False).flag_within(df, 0.05).collect()}
+    assert within == by_threshold and sum(within.values()) > 0
