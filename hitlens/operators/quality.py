@@ -15,7 +15,7 @@ from hitlens.functions.flags import declared_positive
 from hitlens.functions.timeparts import MICROS_PER_SECOND, utc_date
 from hitlens.operators.bots import detect_hidden_bots
 from hitlens.operators.common import count_true
-from hitlens.operators.completeness import CONTENT_COLUMNS, missing_node_ids
+from hitlens.operators.completeness import CONTENT_COLUMNS
 from hitlens.operators.devices import _filled
 from hitlens.operators.prepare import DEVICE_FLAGS, resent_copies
 from hitlens.operators.sequences import USER, SESSION, page_order_anomalies, running_max_before
