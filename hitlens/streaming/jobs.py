@@ -7,8 +7,9 @@ a trigger, starts the queries and returns them. The default trigger
 and stops. A long-running service passes ``{"processingTime": "1 minute"}``.
 
 State and late rows: running aggregates keep one state row per minute or per
-5-minute bucket and use no watermark, so hits that arrive days late still
-update their minute. That state grows with the time span, not with traffic.
+5-minute bucket and, by default, use no watermark, so hits that arrive days
+late still update their minute. That state grows with the time span, not
+with traffic; pass ``lateness`` (for example ``"3 days"``) to bound it.
 Per-session and per-address state grows with the number of keys; on a
 cluster use the RocksDB state store provider. Per-key functions see only
 one micro-batch of a key's rows at a time, so a hot address or session is
@@ -30,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hitlens.functions.flags import declared_positive
-from hitlens.functions.timeparts import floor_time, utc_date
+from hitlens.functions.timeparts import utc_date
 from hitlens.operators import spikes as K
 from hitlens.operators.common import count_true, ratio
 from hitlens.operators.iforest import IsolationForestModel
@@ -78,40 +79,60 @@ def start_log_ingest(current: DataFrame, legacy: DataFrame, out_dir: str, checkp
 
 # ------------------------------------------------------ running aggregates
 
-def minute_page_views(stream: DataFrame) -> DataFrame:
+def _with_lateness(stream: DataFrame, lateness: str | None) -> DataFrame:
+    """Bound aggregation state with a watermark when a lateness is given.
+
+    The aggregates group by ``window(ts, ...)``, which Spark recognises as
+    event time, so the watermark both drops late rows and evicts old state.
+    Spark's windows are aligned to the epoch like the batch buckets.
+
+    Spark then drops rows arriving later than ``lateness`` behind the newest
+    time seen, and forgets the state of buckets older than that. Without it
+    every bucket is kept and no late row is lost.
+    """
+    return stream.withWatermark("ts", lateness) if lateness else stream
+
+
+def minute_page_views(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """Running page views per UTC minute of a log stream."""
+    stream = _with_lateness(stream, lateness)
     return (stream.filter((F.col("event") == K.PAGE_VIEW) & F.col("ts").isNotNull())
-            .groupBy(floor_time("ts", 60).alias("ts"))
-            .agg(F.count(F.lit(1)).alias("requests")))
+            .groupBy(F.window("ts", "1 minute").alias("_w"))
+            .agg(F.count(F.lit(1)).alias("requests"))
+            .select(F.col("_w.start").alias("ts"), "requests"))
 
 
 def start_minute_page_views(stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                            trigger=None) -> list[StreamingQuery]:
+                            trigger=None, lateness: str | None = None) -> list[StreamingQuery]:
     """Keep page views per minute in the changelog ``out_dir``; minutes that
     receive late rows get a new, larger value."""
     log = Changelog(out_dir, ["ts"])
-    q = (_writer(minute_page_views(stream), checkpoint_dir, trigger, "update")
+    q = (_writer(minute_page_views(stream, lateness), checkpoint_dir, trigger, "update")
          .foreachBatch(log.write_batch).start())
     return [q]
 
 
-def interval_features_stream(stream: DataFrame, minutes: int = 5, rsd: float = 0.02) -> DataFrame:
+def interval_features_stream(stream: DataFrame, minutes: int = 5, rsd: float = 0.02,
+                             lateness: str | None = None) -> DataFrame:
     """Running 5-minute bucket features; distinct addresses by HyperLogLog++."""
+    stream = _with_lateness(stream, lateness)
     is_bot = declared_positive("ua_is_bot")
     agg = (stream.filter(F.col("ts").isNotNull())
-           .groupBy(floor_time("ts", 60 * minutes).alias("time_interval"))
+           .groupBy(F.window("ts", f"{minutes} minutes").alias("_w"))
            .agg(F.count("ip").alias("requests"),
                 F.approx_count_distinct("ip", rsd).cast("long").alias("unique_ips"),
                 count_true(is_bot).alias("bot_count"), count_true(~is_bot).alias("human_count")))
-    return agg.select("time_interval", "requests", "unique_ips",
+    return agg.select(F.col("_w.start").alias("time_interval"), "requests", "unique_ips",
                       ratio(F.col("bot_count"), F.col("bot_count") + F.col("human_count")).alias("bot_ratio"),
                       "bot_count", "human_count")
 
 
 def start_interval_features(stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                            trigger=None) -> list[StreamingQuery]:
+                            trigger=None, lateness: str | None = None) -> list[StreamingQuery]:
+    """Keep 5-minute bucket features in the changelog ``out_dir``."""
     log = Changelog(out_dir, ["time_interval"])
-    q = (_writer(interval_features_stream(stream), checkpoint_dir, trigger, "update")
+    q = (_writer(interval_features_stream(stream, lateness=lateness), checkpoint_dir, trigger,
+                 "update")
          .foreachBatch(log.write_batch).start())
     return [q]
 

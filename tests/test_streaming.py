@@ -138,3 +138,11 @@ def test_spike_stream_equals_batch_local_maxima(spark):
     batch = sorted(K.match_schedule(series.filter("local_max IS NOT NULL"), sched)
                    .select("ts", "requests", "matched_shows").collect())
     assert streamed == batch and streamed
+
+
+def test_minute_stream_with_generous_lateness_equals_batch(spark):
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    batch_input = _run_two_phases(spark, lambda s: jobs.start_minute_page_views(
+        s, out, ckpt, lateness="3 days"))
+    streamed = sorted(Changelog(out, ["ts"]).latest(spark).collect())
+    assert streamed == sorted(K.activity_by_minute(batch_input).collect())
