@@ -3,6 +3,6 @@
 Every job takes ``(spark, folder)``, where the folder holds ``hits.parquet``
 (current layout), ``hits_legacy.parquet`` (older layout) and
 ``tv_schedule.parquet``. Each job returns one lazy ``DataFrame``; nothing is
-collected to the driver unless stated. Jobs whose name ends in ``_report``
-read both layouts of the whole log and can also write their CSV reports.
+collected to the driver unless stated. The jobs of ``plans.reports`` read
+both layouts of the whole log and can also write their CSV reports.
 """
