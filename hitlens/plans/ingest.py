@@ -9,14 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hitlens.functions.timeparts import utc_date
 from hitlens.session import scratch_folder
-from hitlens.sources.log import LOG_COLUMNS, LogTables, read_log_files
+from hitlens.sources.log import (LOG_COLUMNS, LOG_SCHEMA, LogTables, read_daily_files,
+                                read_log_files)
 
 TYPED_COLUMNS = ["row_seq", "src_file", "ts", "date",
                  *[c for c in LOG_COLUMNS if c not in ("row_seq", "src_file", "ts")]]
 
+# Quarantined rows: the typed columns without a date, plus the raw time text.
+QUARANTINE_SCHEMA = T.StructType(
+    [f for f in LOG_SCHEMA.fields if f.name != "src_file"]
+    + [T.StructField("ts_text", T.StringType()), T.StructField("src_file", T.StringType())])
+
 
 def normalize_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a typed log that keeps ``ts_text`` into (readable, quarantined)."""
@@ -41,6 +48,12 @@ def write_log(good: DataFrame, bad: DataFrame, out_dir: str) -> tuple[str, str]:
     return log_path, quarantine_path
 
 
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantined rows written by an ingest into ``out_dir``; empty, with
+    its columns, when no row needed quarantine (no data file is written then)."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out_dir.rstrip('/')}/quarantine")
+
+
 def ingest_files(spark: SparkSession, paths, out_dir: str) -> DataFrame:
     """Ingest the given daily files and return the written log table."""
     good, bad = normalize_log(read_log_files(spark, paths, keep_ts_text=True))
@@ -48,6 +61,17 @@ def ingest_files(spark: SparkSession, paths, out_dir: str) -> DataFrame:
     return spark.read.parquet(log_path).select(*TYPED_COLUMNS)
 
 
+def ingest_daily_folder(spark: SparkSession, landing: str, out_dir: str,
+                        pattern: str = "data_*.parquet") -> DataFrame:
+    """Ingest every daily file of either layout found in ``landing``.
+
+    Unreadable files are skipped; the job fails when none can be read.
+    """
+    good, bad = normalize_log(read_daily_files(spark, landing, pattern, keep_ts_text=True))
+    log_path, _ = write_log(good, bad, out_dir)
+    return spark.read.parquet(log_path).select(*TYPED_COLUMNS)
+
+
 def ingest_daily_logs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Ingest both log tables of the folder into ``out_dir`` (by default a new
     folder below the checkpoint root) and return the typed log."""

@@ -99,3 +99,19 @@ def test_fractional_legacy_bot_text_counts_for_the_rules(spark, scratch):
     assert by_value[0.5].ua_is_bot is None and by_value[1.0].ua_is_bot == 1
     kept = {r.ua_is_bot_value for r in drop_declared_bots(log).collect() if r.row_seq >= 10}
     assert 1.0 not in kept and 0.5 in kept
+
+
+def test_ingest_a_landing_folder_of_both_layouts(spark, sf001, scratch):
+    from hitlens.plans.ingest import ingest_daily_folder, read_quarantine
+    tables = LogTables.in_folder(sf001)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    _single_file(spark.read.parquet(tables.hits).limit(40), f"{landing}/data_2025-03-05.parquet")
+    _single_file(spark.read.parquet(tables.hits_legacy).limit(25), f"{landing}/data_2025-03-03.parquet")
+    # A made-up unreadable file: junk bytes under a daily-file name.
+    Path(landing, "data_2025-03-04.parquet").write_bytes(b"junk")
+    log = ingest_daily_folder(spark, landing, os.path.join(scratch, "out"))
+    quarantine = read_quarantine(spark, os.path.join(scratch, "out"))
+    assert log.count() + quarantine.count() == 65
+    assert "ts_text" in quarantine.columns
+    assert set(log.columns) >= {"date", "randPAS_session_id", "ua_header"}
