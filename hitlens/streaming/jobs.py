@@ -288,9 +288,14 @@ def start_hidden_bot_alerts(stream: DataFrame, out_dir: str, checkpoint_dir: str
     return [q]
 
 
+def read_counter_anomalies(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The anomalies a counter stream has written; empty before the first one."""
+    return spark.read.schema(COUNTER_OUTPUT).parquet(out_dir)
+
+
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per alerted address with its alert row and latest total."""
-    updates = spark.read.parquet(out_dir)
+    updates = spark.read.schema(ALERT_OUTPUT).parquet(out_dir)
     return updates.groupBy("ip").agg(F.min("alert_row_seq").alias("alert_row_seq"),
                                      F.min_by("alert_ts", "alert_row_seq").alias("alert_ts"),
                                      F.max("requests").alias("requests"))

@@ -16,9 +16,23 @@ BATCH = "batch_id"
 
 
 class Changelog:
-    def __init__(self, path: str, keys):
+    """A changelog folder of micro-batch outputs keyed by ``keys``.
+
+    Give ``schema`` (the rows' columns, without the batch id) to read a
+    changelog that has no batch yet as an empty table.
+    """
+
+    def __init__(self, path: str, keys, schema=None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.schema = schema
+
+    def _read(self, spark: SparkSession) -> DataFrame:
+        if self.schema is None:
+            return spark.read.parquet(self.path)
+        from pyspark.sql import types as T
+        with_batch = T.StructType(list(self.schema.fields) + [T.StructField(BATCH, T.LongType())])
+        return spark.read.schema(with_batch).parquet(self.path)
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH}={batch_id}"
@@ -28,13 +42,13 @@ class Changelog:
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The newest row of every key over all written batches."""
-        log = spark.read.parquet(self.path)
+        log = self._read(spark)
         values = [c for c in log.columns if c not in self.keys and c != BATCH]
         newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH)).alias("_v")
         return log.groupBy(*self.keys).agg(newest).select(*self.keys, "_v.*")
 
     def last_batch(self, spark: SparkSession) -> DataFrame:
         """All rows of the newest batch, for sinks that write a full state per batch."""
-        log = spark.read.parquet(self.path)
+        log = self._read(spark)
         top = log.agg(F.max(BATCH)).first()[0]
         return log.filter(F.col(BATCH) == top).drop(BATCH)

@@ -146,3 +146,12 @@ def test_minute_stream_with_generous_lateness_equals_batch(spark):
         s, out, ckpt, lateness="3 days"))
     streamed = sorted(Changelog(out, ["ts"]).latest(spark).collect())
     assert streamed == sorted(K.activity_by_minute(batch_input).collect())
+
+
+def test_outputs_read_as_empty_before_the_first_batch(spark):
+    from pyspark.sql import types as T
+    empty = tempfile.mkdtemp()
+    assert jobs.read_counter_anomalies(spark, empty).count() == 0
+    assert jobs.read_alerts(spark, empty).count() == 0
+    schema = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("requests", T.LongType())])
+    assert Changelog(empty, ["ts"], schema).latest(spark).count() == 0
