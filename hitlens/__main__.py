@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 import sys
 
 from hitlens.plans import (bots, content, counters, devices, ingest, outliers, quality,
@@ -57,7 +58,9 @@ def main(argv=None) -> int:
     kwargs = {"out_dir": args.out} if args.out and "out_dir" in inspect.signature(fn).parameters else {}
     df = fn(spark, args.folder, **kwargs)
     if args.out:
-        print(write_csv_report(df, args.out, args.job))
+        already = os.path.exists(os.path.join(args.out, args.job))
+        print(os.path.join(args.out, args.job) if already
+              else write_csv_report(df, args.out, args.job))
     else:
         df.show(args.show, truncate=False)
     return 0

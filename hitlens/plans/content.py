@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitlens.operators import completeness as N
 from hitlens.plans.tables import hits
+from hitlens.sources.sinks import write_csv_report
 
 MISSING_COLUMNS = ["row_seq", "ts", "node_id", *N.CONTENT_COLUMNS]
 
@@ -14,9 +15,13 @@ def _missing(spark: SparkSession, folder: str) -> DataFrame:
     return N.missing_node_ids(hits(spark, folder, MISSING_COLUMNS))
 
 
-def missing_node_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows lacking a content id with content evidence; ready for a CSV report."""
-    return _missing(spark, folder).select("row_seq", "ts", *N.CONTENT_COLUMNS)
+def missing_node_rows(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rows lacking a content id with content evidence; with ``out_dir``, also
+    written there as CSV with the author lists as text."""
+    rows = _missing(spark, folder).select("row_seq", "ts", *N.CONTENT_COLUMNS)
+    if out_dir:
+        write_csv_report(rows, out_dir, "missing_node_rows")
+    return rows
 
 
 def missing_node_reasons(spark: SparkSession, folder: str) -> DataFrame:

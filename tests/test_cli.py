@@ -25,3 +25,8 @@ def test_run_writes_the_result_as_csv(spark, tiny, scratch, capsys):
 def test_unknown_job_is_an_error():
     with pytest.raises(SystemExit):
         main(["run", "no_such_job", "/nowhere"])
+
+
+def test_run_does_not_write_a_job_folder_twice(spark, tiny, scratch):
+    assert main(["run", "missing_node_rows", tiny, "--out", scratch]) == 0
+    assert os.listdir(scratch) == ["missing_node_rows"]

@@ -39,3 +39,17 @@ def test_outlier_report_stamps_names_and_writes_flagged_buckets(spark, tiny, scr
     assert any(re.fullmatch(r"all_intervals_\d{8}_\d{6}", n) for n in names)
     flagged = scored.filter("is_anomaly").count()
     assert any(re.fullmatch(r"anomalies_\d{8}_\d{6}", n) for n in names) == (flagged > 0)
+
+
+@pytest.mark.parametrize("job,folder_name", [
+    ("hitlens.plans.bots:bot_event_export", "bot_events"),
+    ("hitlens.plans.content:missing_node_rows", "missing_node_rows"),
+    ("hitlens.plans.traffic:heavy_hitter_events", "night_heavy_hitter_events"),
+])
+def test_row_exports_write_csv(spark, tiny, scratch, job, folder_name):
+    import importlib
+    module, name = job.split(":")
+    fn = getattr(importlib.import_module(module), name)
+    result = fn(spark, tiny, out_dir=scratch)
+    back = spark.read.option("header", "true").option("escape", '"').csv(os.path.join(scratch, folder_name))
+    assert back.columns == result.columns and back.count() == result.count()
