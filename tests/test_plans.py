@@ -47,3 +47,17 @@ def test_address_counts_join_splits_hot_addresses(spark, sf001):
 def test_null_sessions_are_spread_in_the_session_join(spark, sf001):
     plan = _plan(devices.multi_device_session_flags(spark, sf001))
     assert "isnull(randPAS_session_id" in plan and "1048576" in plan
+
+
+FOREST_JOBS = {"interval_isolation_scores", "log_isolation_scores", "anomaly_summary",
+               "top_anomalous_intervals", "anomalies_by_hour", "anomaly_bot_mix",
+               "interval_outlier_report"}
+
+
+def test_python_runs_only_in_the_forest_jobs(spark, tiny):
+    from hitlens.__main__ import jobs
+    for name, job in sorted(jobs().items()):
+        plan = _plan(job(spark, tiny))
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+        if name not in FOREST_JOBS:
+            assert "MapInPandas" not in plan and "FlatMapGroupsInPandas" not in plan, name
