@@ -155,3 +155,28 @@ def test_outputs_read_as_empty_before_the_first_batch(spark):
     assert jobs.read_alerts(spark, empty).count() == 0
     schema = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("requests", T.LongType())])
     assert Changelog(empty, ["ts"], schema).latest(spark).count() == 0
+
+
+def test_bucket_stream_equals_batch_apart_from_distinct_estimate(spark):
+    from hitlens.operators.outliers import interval_features
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    batch_input = _run_two_phases(spark, lambda s: jobs.start_interval_features(s, out, ckpt))
+    streamed = {r.time_interval: r for r in Changelog(out, ["time_interval"]).latest(spark).collect()}
+    exact = {r.time_interval: r for r in interval_features(batch_input).collect()}
+    assert streamed.keys() == exact.keys()
+    for key, row in exact.items():
+        got = streamed[key]
+        assert (got.requests, got.bot_count, got.human_count) == (row.requests, row.bot_count, row.human_count)
+        assert abs(got.unique_ips - row.unique_ips) <= max(0.2 * row.unique_ips, 2)
+
+
+def test_scoring_stream_uses_the_batch_fitted_forest(spark):
+    from hitlens.operators.iforest import IsolationForest
+    from hitlens.operators.outliers import interval_features
+    history = interval_features(log_frame(spark, _daily_rows(1, 1, 120) + _daily_rows(2, 1000, 150)))
+    model = IsolationForest(trees=20, seed=1).fit(history, "time_interval")
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _run_two_phases(spark, lambda s: jobs.start_isolation_scoring(s, model, out, ckpt))
+    rows = Changelog(out, ["time_interval"]).latest(spark).collect()
+    assert rows and all(0 < r.score <= 1 for r in rows)
+    assert all(r.is_anomaly == (r.score > model.threshold) for r in rows)
