@@ -65,7 +65,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     used when present. Only a local-mode session without the setting gets a
     fresh folder of its own, so that tests and single-machine runs work.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        # A remote (Spark Connect) session exposes only its configuration.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
