@@ -82,13 +82,12 @@ def start_log_ingest(current: DataFrame, legacy: DataFrame, out_dir: str, checkp
 def _with_lateness(stream: DataFrame, lateness: str | None) -> DataFrame:
     """Bound aggregation state with a watermark when a lateness is given.
 
-    The aggregates group by ``window(ts, ...)``, which Spark recognises as
-    event time, so the watermark both drops late rows and evicts old state.
-    Spark's windows are aligned to the epoch like the batch buckets.
-
     Spark then drops rows arriving later than ``lateness`` behind the newest
     time seen, and forgets the state of buckets older than that. Without it
-    every bucket is kept and no late row is lost.
+    every bucket is kept and no late row is lost. The aggregates group by
+    ``window(ts, ...)``, which Spark recognises as event time (a derived
+    bucket column would not be), and its windows are aligned to the epoch
+    like the batch buckets.
     """
     return stream.withWatermark("ts", lateness) if lateness else stream
 
