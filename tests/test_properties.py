@@ -101,3 +101,26 @@ def test_salted_join_of_hot_keys_equals_plain_join(spark):
         assert sorted(salted.select("row_seq", "key", "n").collect()) == plain
     nulls_kept = join_key_aggregate(rows, per_key, "key", "n", "left", hot_rows=100, buckets=8)
     assert nulls_kept.filter(F.col("key").isNull()).count() == rows.filter(F.col("key").isNull()).count() > 0
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 2)),
+                          st.one_of(st.none(), st.lists(st.sampled_from(["x", "y"]), max_size=2))),
+                min_size=1, max_size=30))
+def test_dedup_keeps_the_first_of_each_equal_set(spark, rows):
+    from hitlens.operators.prepare import dedup_events
+    data = [(i + 1, f"f{i % 3}", ip, bot, authors) for i, (ip, bot, authors) in enumerate(rows)]
+    df = spark.createDataFrame(data, "row_seq long, src_file string, ip string, ua_is_bot int, "
+                                     "content_author_ids array<string>")
+    got = sorted(tuple(r) for r in dedup_events(df, ["ip", "ua_is_bot", "content_author_ids"])
+                 .select("row_seq", "src_file").collect())
+    seen, want = set(), []
+    for seq, src, ip, bot, authors in data:
+        key = (ip, bot, None if authors is None else tuple(authors))
+        if key not in seen:
+            seen.add(key)
+            want.append((seq, src))
+    assert got == sorted(want)
+    twice = dedup_events(dedup_events(df, ["ip", "ua_is_bot", "content_author_ids"]),
+                         ["ip", "ua_is_bot", "content_author_ids"])
+    assert twice.count() == len(want)
