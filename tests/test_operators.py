@@ -166,3 +166,11 @@ def test_null_device_only_without_filling(spark):
 def test_empty_string_counts_as_content_evidence(spark):
     df = log_frame(spark, [{"url": ""}, {}])
     assert [r.row_seq for r in N.missing_node_ids(df).collect()] == [1]
+
+
+def test_popular_types_exact_text_and_first_listing_wins_ties(spark):
+    rows = [(1, "Теннис"), (2, "Футбол"), (3, "Футбол "), (4, "Теннис"), (5, "Футбол"),
+            (6, "Прочее"), (7, "Прочее"), (8, "Прочее"), (9, None), (10, None), (11, None)]
+    sched = _schedule(spark, [(seq, T0, 60, f"t{seq}", kind, 1) for seq, kind in rows])
+    got = [(r.event_type, r.programs) for r in K.popular_program_types(sched, top_k=2).collect()]
+    assert got == [("Теннис", 2), ("Футбол", 2)]
