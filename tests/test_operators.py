@@ -174,3 +174,15 @@ def test_popular_types_exact_text_and_first_listing_wins_ties(spark):
     sched = _schedule(spark, [(seq, T0, 60, f"t{seq}", kind, 1) for seq, kind in rows])
     got = [(r.event_type, r.programs) for r in K.popular_program_types(sched, top_k=2).collect()]
     assert got == [("Теннис", 2), ("Футбол", 2)]
+
+
+def test_top_bots_total_counts_all_rows_but_times_only_bot_rows(spark):
+    rows = ([{"ip": "a", "ua_is_bot": 1, "ts": T0 + timedelta(minutes=m)} for m in (5, 9)]
+            + [{"ip": "a", "ua_is_bot": 0, "ts": T0 + timedelta(minutes=m)} for m in (1, 20)]
+            + [{"ip": "b", "ua_is_bot": 0, "ts": T0}])
+    top = B.top_bots(B.detect_hidden_bots(log_frame(spark, rows))).collect()
+    assert len(top) == 1
+    row = top[0]
+    assert (row.ip, row.total_requests, row.is_hidden) == ("a", 4, False)
+    assert (row.first_seen.replace(tzinfo=None), row.last_seen.replace(tzinfo=None)) == \
+        ((T0 + timedelta(minutes=5)).replace(tzinfo=None), (T0 + timedelta(minutes=9)).replace(tzinfo=None))
