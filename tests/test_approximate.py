@@ -43,3 +43,14 @@ def test_bucket_scores_respect_the_flag_bounds(spark, sf001):
     assert math.isclose(mix.bot_share + mix.human_share, 1.0)
     top = outliers.top_anomalous_intervals(spark, sf001).collect()
     assert [r.requests for r in top] == sorted((r.requests for r in flagged), reverse=True)[:5]
+
+
+def test_bot_breakdown_parts_add_up_on_both_layouts(spark, sf001):
+    from hitlens.operators.bots import bot_breakdown, detect_hidden_bots
+    from hitlens.plans import bots
+    from hitlens.plans.tables import whole_log
+    for row in (bots.bot_traffic_breakdown(spark, sf001).first(),
+                bot_breakdown(detect_hidden_bots(whole_log(
+                    spark, sf001, ["row_seq", "ts", "ip", "ua_header", "ua_is_bot"]))).first()):
+        assert row.human_requests + row.declared_requests + row.hidden_requests == row.total_requests
+        assert math.isclose(row.bot_share, (row.declared_requests + row.hidden_requests) / row.total_requests)
