@@ -1,0 +1,42 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hitlens.session import materialize
+
+
+def _to_smallest(edges: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """``neighbours`` (a, b) with the smallest node of each ``a``'s star, itself included."""
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return neighbours.join(smallest, "a")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Smallest node reachable from each node of ``edges`` (a, b): ``node, component``.
+
+    Alternates the large-star and small-star steps of Kiveris et al. (SoCC
+    2014), which need few rounds even for long chains. Each round is written to
+    the checkpoint folder. Nodes without an edge to another node aren't returned.
+    """
+    links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()
+    links = materialize(links, "links")
+    before = None
+    while True:
+        summary = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if summary == before or summary[0] == 0:
+            break
+        before = summary
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        # Large star: the larger neighbours of a node move to its smallest neighbour.
+        large = _to_smallest(both, both.filter("b > a")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        # Small star: a node and its smaller neighbours move to the smallest of them.
+        small = _to_smallest(large, large)
+        links = materialize(small.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+                            .filter("a <> b").distinct(), "links")
+    # Now every node links straight to the smallest one.
+    roots = links.select("b").distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        roots.select(F.col("b").alias("node"), F.col("b").alias("component")))
