@@ -28,21 +28,19 @@ def _chunks(docs: DataFrame) -> DataFrame:
                        F.regexp_extract_all(text, F.lit(CHUNK), F.lit(0)).alias("chunks"))
 
 
-def shared_fingerprints(docs: DataFrame, fingerprint: Fingerprint = F.xxhash64) -> DataFrame:
-    """Different chunks with one fingerprint: ``fingerprint, chunk, version``, numbered from 1.
+def distinct_chunks(docs: DataFrame, fingerprint: Fingerprint = F.xxhash64) -> DataFrame:
+    """Each different chunk once, compared as whole texts: ``fingerprint, chunk``.
 
-    Chunks are compared as whole texts. Copies meet before the shuffle, so each
-    task sends a distinct chunk once.
+    Copies meet before the shuffle, so a task sends a chunk at most once.
     """
-    distinct = (_chunks(docs).select(F.explode("chunks").alias("chunk"))
-                .select(fingerprint(F.col("chunk")).alias("fingerprint"), "chunk")
-                .groupBy("fingerprint", "chunk").agg(F.count(F.lit(1)).alias("n")))
-    # Only chunks that share their fingerprint with another one get a version; a
-    # fingerprint's group holds one row per different chunk.
-    by_fingerprint = Window.partitionBy("fingerprint")
-    return (distinct.select("fingerprint", "chunk", F.count(F.lit(1)).over(by_fingerprint).alias("sharing"))
-            .filter("sharing > 1")
-            .select("fingerprint", "chunk", F.row_number().over(by_fingerprint.orderBy("chunk")).alias("version")))
+    return (_chunks(docs).select(F.explode("chunks").alias("chunk"))
+            .select(fingerprint(F.col("chunk")).alias("fingerprint"), "chunk").distinct())
+
+
+def shared_fingerprints(docs: DataFrame, fingerprint: Fingerprint = F.xxhash64) -> DataFrame:
+    """Fingerprints that several different chunks have: ``fingerprint``. Only fingerprints move on to be counted."""
+    return (distinct_chunks(docs, fingerprint).select("fingerprint").groupBy("fingerprint")
+            .agg(F.count(F.lit(1)).alias("chunks")).filter("chunks > 1").select("fingerprint"))
 
 
 def chunk_recipes(docs: DataFrame, fingerprint: Fingerprint = F.xxhash64) -> DataFrame:
@@ -58,10 +56,13 @@ def chunk_recipes(docs: DataFrame, fingerprint: Fingerprint = F.xxhash64) -> Dat
             fingerprint(c).alias("fingerprint"), F.lit(0).alias("version")))
         return _chunks(docs).select("doc_id", sha, identify.alias("recipe"))
     row = F.monotonically_increasing_id().alias("row")
+    by_fingerprint = Window.partitionBy("fingerprint").orderBy("chunk")
+    versions = distinct_chunks(docs, fingerprint).join(shared, "fingerprint").withColumn(
+        "version", F.row_number().over(by_fingerprint))
     numbered = materialize(_chunks(docs).select(row, "doc_id", sha, "chunks"), "chunks")
     placed = numbered.select("row", F.posexplode("chunks").alias("place", "chunk")) \
         .withColumn("fingerprint", fingerprint(F.col("chunk")))
-    versioned = placed.join(shared, ["fingerprint", "chunk"], "left").groupBy("row").agg(F.array_sort(F.collect_list(
+    versioned = placed.join(versions, ["fingerprint", "chunk"], "left").groupBy("row").agg(F.array_sort(F.collect_list(
         F.struct("place", "fingerprint", F.coalesce("version", F.lit(0)).alias("version")))).alias("parts"))
     recipe = F.transform(F.coalesce("parts", F.array()), lambda p: F.struct(p["fingerprint"], p["version"]))
     return numbered.drop("chunks").join(versioned, "row", "left").select("doc_id", "text_sha256", recipe.alias("recipe"))
