@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import os
 import sys
 
+from pyspark.errors import AnalysisException
+
 from hitlens.plans import (bots, content, counters, devices, ingest, outliers, quality,
                            reports, spikes, traffic)
 
@@ -58,9 +59,13 @@ def main(argv=None) -> int:
     kwargs = {"out_dir": args.out} if args.out and "out_dir" in inspect.signature(fn).parameters else {}
     df = fn(spark, args.folder, **kwargs)
     if args.out:
-        already = os.path.exists(os.path.join(args.out, args.job))
-        print(os.path.join(args.out, args.job) if already
-              else write_csv_report(df, args.out, args.job))
+        try:
+            print(write_csv_report(df, args.out, args.job))
+        except AnalysisException as e:
+            # Some jobs write their own result as a report of this name.
+            if not kwargs or e.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            print(f"{args.out.rstrip('/')}/{args.job}")
     else:
         df.show(args.show, truncate=False)
     return 0

@@ -61,10 +61,10 @@ def detect_hidden_bots(df: DataFrame, threshold: int = DEFAULT_BUSY_THRESHOLD,
     suspicious agent), and ``is_bot`` = declared or hidden. Rows with a null
     address are dropped, as the count needs one.
     """
-    counted = add_ip_request_counts(df)
     field = bot_field(df)
     declared = declared_positive(field) if field else F.lit(False)
-    flagged = flag_suspicious_agents(counted.withColumn("declared", declared), words)
+    # Both row signals come first, so that a job that doesn't return the agent's text doesn't shuffle it.
+    flagged = add_ip_request_counts(flag_suspicious_agents(df.withColumn("declared", declared), words))
     hidden = ~F.col("declared") & ((F.col("request_count") > threshold) | F.col("suspicious_ua"))
     return (flagged.withColumn("is_hidden_bot", hidden)
             .withColumn("is_bot", F.col("declared") | F.col("is_hidden_bot")))
@@ -112,6 +112,48 @@ def bot_breakdown(flagged: DataFrame) -> DataFrame:
     })
 
 
+def bot_use_per_ip(df: DataFrame, threshold: int = DEFAULT_BUSY_THRESHOLD,
+                   words=SUSPICIOUS_AGENT_WORDS) -> DataFrame:
+    """What ``detect_hidden_bots`` finds, summed per address without a join to rows.
+
+    ``ip, total_requests, declared_requests, hidden_requests, first_seen,
+    last_seen``; the times cover bot rows and are null without any. In a busy
+    address every row is a bot.
+    """
+    field = bot_field(df)
+    signals = flag_suspicious_agents(df.filter(F.col("ip").isNotNull()).withColumn(
+        "declared", declared_positive(field) if field else F.lit(False)), words)
+    shown = F.when(F.col("declared") | F.col("suspicious_ua"), F.col("ts"))
+    per_ip = signals.select("ip", "ts", "declared", "suspicious_ua").groupBy("ip").agg(
+        F.count(F.lit(1)).alias("total_requests"), count_true(F.col("declared")).alias("declared_requests"),
+        count_true(~F.col("declared") & F.col("suspicious_ua")).alias("_suspicious"),
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+        F.min(shown).alias("_first_shown"), F.max(shown).alias("_last_shown"))
+    busy = F.col("total_requests") > threshold
+    return per_ip.select(
+        "ip", "total_requests", "declared_requests",
+        F.when(busy, F.col("total_requests") - F.col("declared_requests")).otherwise(F.col("_suspicious")).alias("hidden_requests"),
+        F.when(busy, F.col("_first")).otherwise(F.col("_first_shown")).alias("first_seen"),
+        F.when(busy, F.col("_last")).otherwise(F.col("_last_shown")).alias("last_seen"))
+
+
+def top_bots_of(per_ip: DataFrame, n: int = 10) -> DataFrame:
+    """``top_bots`` from ``bot_use_per_ip``."""
+    bots = per_ip.filter("declared_requests + hidden_requests > 0").select(
+        "ip", "total_requests", "first_seen", "last_seen", (F.col("hidden_requests") > 0).alias("is_hidden"))
+    return top_k(bots, n, [F.desc("total_requests"), F.asc("ip")])
+
+
+def bot_breakdown_of(per_ip: DataFrame) -> DataFrame:
+    """``bot_breakdown`` from ``bot_use_per_ip``."""
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    sums = per_ip.agg(total("total_requests"), total("declared_requests"), total("hidden_requests"))
+    bots = F.col("declared_requests") + F.col("hidden_requests")
+    return sums.select("total_requests", (F.col("total_requests") - bots).alias("human_requests"),
+                       "declared_requests", "hidden_requests", ratio(bots, F.col("total_requests")).alias("bot_share"),
+                       ratio(F.col("hidden_requests"), F.col("total_requests")).alias("hidden_share"))
+
+
 def hourly_bot_activity(flagged: DataFrame) -> DataFrame:
     """Per UTC hour of day: all rows and the human, declared and hidden rows."""
     from hitlens.functions.timeparts import utc_hour

@@ -32,24 +32,22 @@ def count_true(condition: Column) -> Column:
 
 
 HOT_KEY_ROWS = 1_000_000
-MAX_HOT_KEYS = 1_000
-SALT_BUCKETS = 64
 NULL_KEY_SPREAD = 1 << 20
 
 
 def join_key_aggregate(rows: DataFrame, per_key: DataFrame, key: str, size_col: str,
                        how: str = "inner", salt_col: str = "row_seq",
-                       hot_rows: int = HOT_KEY_ROWS, max_hot_keys: int = MAX_HOT_KEYS,
-                       buckets: int = SALT_BUCKETS) -> DataFrame:
+                       part_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Join rows to a one-row-per-key aggregate, splitting hot keys.
 
-    ``per_key[size_col]`` is the number of rows each key has. Keys above
-    ``hot_rows`` rows, at most ``max_hot_keys`` of the largest, form a
-    broadcast set whose size is bounded by construction. Their rows are spread
-    over ``buckets`` salt values by a hash of ``salt_col``, and their aggregate
-    row is repeated once per salt, so no reducer receives all rows of one key.
-    Other keys join on ``(key, 0)`` like a plain equi-join. In a left join,
-    rows with a null key match nothing; they get a salt spread over
+    ``per_key[size_col]`` is the number of rows each key has. A key above
+    ``part_rows`` rows is split into as many parts as it holds that number, by
+    a hash of ``salt_col``, and its aggregate row is repeated once per part. So
+    no reducer receives much more than ``part_rows`` rows of a key, whatever
+    their number. At most one key per ``part_rows`` rows of input is hot, and
+    the hot ones travel with their part counts only; Spark broadcasts them if
+    that is small. Other keys join on ``(key, 0)`` like a plain equi-join. In a
+    left join, rows with a null key match nothing; they get a salt spread over
     ``NULL_KEY_SPREAD`` values so that they scatter over all reducers instead
     of meeting in one. The aggregate is written below the checkpoint folder
     first (one row per key), so the rows it was computed from are not read
@@ -58,17 +56,13 @@ def join_key_aggregate(rows: DataFrame, per_key: DataFrame, key: str, size_col:
     # The aggregate is read three times (hot set, salted copy, join); writing it
     # once keeps the log from being scanned again for each read.
     per_key = materialize(per_key, "key-aggregate")
-    hot = (per_key.filter(F.col(size_col) > hot_rows)
-           .orderBy(F.desc(size_col), F.asc(key)).limit(max_hot_keys)
-           .select(key, F.lit(True).alias("_hot")))
-    marked = rows.join(F.broadcast(hot), key, "left")
+    parts = F.ceil(F.col(size_col) / F.lit(part_rows)).cast("long")
+    hot = materialize(per_key.filter(F.col(size_col) > part_rows).select(key, parts.alias("_parts")), "hot-keys")
     spread = F.xxhash64(F.col(salt_col))
-    salted_rows = marked.withColumn(
+    salted_rows = rows.join(hot, key, "left").withColumn(
         "_salt", F.when(F.col(key).isNull(), F.pmod(spread, F.lit(NULL_KEY_SPREAD)))
-        .when(F.col("_hot"), F.pmod(spread, F.lit(buckets)))
-        .otherwise(F.lit(0)).cast("long")).drop("_hot")
-    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))) \
-        .otherwise(F.array(F.lit(0))).cast("array<bigint>")
-    salted_keys = (per_key.join(F.broadcast(hot), key, "left")
-                   .withColumn("_salt", F.explode(salts)).drop("_hot"))
+        .when(F.col("_parts").isNotNull(), F.pmod(spread, F.col("_parts")))
+        .otherwise(F.lit(0)).cast("long")).drop("_parts")
+    salted_keys = per_key.withColumn("_salt", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.greatest(parts, F.lit(1)) - 1)))
     return salted_rows.join(salted_keys, [key, "_salt"], how).drop("_salt")

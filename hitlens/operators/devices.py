@@ -69,6 +69,14 @@ def multi_device_counts(flagged: DataFrame) -> DataFrame:
                        count_true(~F.col("is_multi_device_session")).alias("single_device_rows"))
 
 
+def multi_device_row_totals(df: DataFrame, session: str = SESSION) -> DataFrame:
+    """``multi_device_counts`` under the ``flag_total`` rule, from session totals without a join to rows."""
+    inside = F.coalesce(F.sum(F.when(F.col("flag_total") > 1, F.col("rows"))), F.lit(0)).alias("multi_device_rows")
+    counted = session_device_use(df, session).agg(inside)
+    return counted.crossJoin(df.agg(F.count(F.lit(1)).alias("_all"))).select(
+        "multi_device_rows", (F.col("_all") - F.col("multi_device_rows")).alias("single_device_rows"))
+
+
 def multi_device_sessions(df: DataFrame, session: str = SESSION) -> DataFrame:
     """Sessions that used two or more device types, with the types used."""
     return (session_device_use(df, session).filter(F.col("device_count") >= 2)

@@ -2,10 +2,9 @@
 
 Fitting:
 
-1. Sampling is by hash, so it does not depend on partitioning. A pool of at
-   most ``trees * sample_size`` rows with the lowest ``xxhash64(seed, key)`` is
-   taken as a bounded top-k. Each tree then takes the ``sample_size`` pool rows
-   with the lowest ``xxhash64(seed, tree, key)``.
+1. Sampling is by hash, so it does not depend on partitioning. Each tree takes
+   the ``sample_size`` rows of the whole input with the lowest
+   ``xxhash64(seed, tree, key)``.
 2. Trees grow in ``groupBy("tree").applyInPandas``, one task per tree, from
    rows sorted by key and a generator seeded by ``(seed, tree)``. Each node
    picks a feature that is not constant on its rows and a uniform cut between
@@ -188,13 +187,16 @@ class IsolationForest:
         self.seed = seed
 
     def _samples(self, df: DataFrame, key: str, psi: int) -> DataFrame:
-        key_long = F.xxhash64(F.col(key))
-        pool = (df.select(key, *self.features)
-                .withColumn("_key", key_long)
-                .withColumn("_h", F.xxhash64(F.lit(self.seed), F.col(key)))
-                .orderBy("_h", "_key").limit(self.trees * psi))
-        per_tree = (pool.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))))
-                    .withColumn("_th", F.xxhash64(F.lit(self.seed), F.col("tree"), F.col(key))))
+        # Each tree takes the ``psi`` rows with its lowest hashes among all rows. A row
+        # is only ranked for trees where its hash lies in the lowest part, which holds
+        # four times the wanted rows on average and so always enough.
+        rows = df.select(F.xxhash64(F.col(key)).alias("_key"), key, *self.features)
+        lowest = min(1.0, 4.0 * max(psi, 64) / max(df.count(), 1))
+        draw = lambda tree: F.xxhash64(F.lit(self.seed), tree, F.col(key))
+        low = F.lit(int(-(1 << 63) + lowest * ((1 << 64) - 1)) if lowest < 1 else (1 << 63) - 1)
+        trees = F.filter(F.sequence(F.lit(0), F.lit(self.trees - 1)), lambda t: draw(t) <= low)
+        per_tree = (rows.withColumn("tree", F.explode(trees))
+                    .withColumn("_th", draw(F.col("tree"))))
         rank = F.row_number().over(Window.partitionBy("tree").orderBy("_th", "_key"))
         return (per_tree.withColumn("_rank", rank).filter(F.col("_rank") <= psi)
                 .select("tree", "_key", *self.features))

@@ -20,7 +20,6 @@ PAGE_VIEW = "page_view"
 NEIGHBOUR_ROWS = 10
 # Programme type meaning "Other", left out of the popular types.
 OTHER_PROGRAMME_TYPE = "Прочее"
-MAX_BROADCAST_SCHEDULE_ROWS = 2_000_000
 
 SHOW_FIELDS = ("title", "event_type", "channel_id")
 
@@ -139,21 +138,14 @@ def explain_peaks(peaks: DataFrame, schedule: DataFrame, popular: DataFrame | No
                          ).drop("_matches", "_first")
 
 
-def _broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows."""
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
-def airing_traffic(views: DataFrame, schedule: DataFrame,
-                   max_broadcast_rows: int = MAX_BROADCAST_SCHEDULE_ROWS) -> DataFrame:
+def airing_traffic(views: DataFrame, schedule: DataFrame) -> DataFrame:
     """Page views and distinct addresses during each airing.
 
     ``views`` holds one row per page view with ``ts`` and ``ip``. A view counts
     for every airing whose closed interval holds it. Each airing is expanded to
     the UTC minutes it touches. Minutes it covers completely join views that
     were first aggregated per (minute, address); only the partly covered first
-    and last minutes join raw views and test the exact bounds. Work therefore
+    and last minutes join views per exact time and test the bounds. Work therefore
     grows with the aggregated views, not with views times airings.
     """
     airings = (_airings(schedule).filter(F.col("dur").isNotNull())
@@ -166,15 +158,15 @@ def airing_traffic(views: DataFrame, schedule: DataFrame,
     minute_end = F.timestamp_micros(F.unix_micros("minute") + F.lit(MICROS_PER_MINUTE - 1))
     full = (F.col("minute") >= F.col("start_ts")) & (minute_end <= F.col("end_ts"))
     bins = minute_bins.withColumn("_full", full)
-    bins = _broadcast_if_small(bins, max_broadcast_rows)
 
     stamped = views.select(floor_time("ts", 60).alias("minute"), "ts", "ip")
     per_minute_ip = stamped.groupBy("minute", "ip").agg(F.count(F.lit(1)).alias("n"))
     whole = (bins.filter("_full").join(per_minute_ip, "minute")
              .select("sched_seq", "ip", "n"))
-    edges = (bins.filter(~F.col("_full")).join(stamped, "minute")
+    per_time_ip = stamped.groupBy("minute", "ts", "ip").agg(F.count(F.lit(1)).alias("n"))
+    edges = (bins.filter(~F.col("_full")).join(per_time_ip, "minute")
              .filter((F.col("ts") >= F.col("start_ts")) & (F.col("ts") <= F.col("end_ts")))
-             .select("sched_seq", "ip", F.lit(1).cast("long").alias("n")))
+             .select("sched_seq", "ip", "n"))
     per_airing = (whole.unionByName(edges).groupBy("sched_seq")
                   .agg(F.sum("n").alias("requests"), F.count_distinct("ip").alias("unique_ips")))
     out = airings.drop("end_ts").join(per_airing, "sched_seq", "left")

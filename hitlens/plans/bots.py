@@ -43,12 +43,12 @@ def hidden_bot_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_bot_ips(spark: SparkSession, folder: str) -> DataFrame:
     """The ten bot addresses with most requests, with when their bot rows started and ended."""
-    return B.top_bots(_flagged(spark, folder))
+    return B.top_bots_of(B.bot_use_per_ip(hits(spark, folder, BOT_COLUMNS)))
 
 
 def bot_traffic_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Human, declared-bot and hidden-bot requests with their shares of all rows."""
-    return B.bot_breakdown(_flagged(spark, folder))
+    return B.bot_breakdown_of(B.bot_use_per_ip(hits(spark, folder, BOT_COLUMNS)))
 
 
 def hourly_bot_activity(spark: SparkSession, folder: str) -> DataFrame:

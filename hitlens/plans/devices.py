@@ -45,7 +45,7 @@ def multi_device_session_flags_by_type(spark: SparkSession, folder: str) -> Data
 
 def multi_device_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows inside and outside multi-device sessions (set flags totalling above one)."""
-    return D.multi_device_counts(D.flag_multi_device_sessions(_devices(spark, folder)))
+    return D.multi_device_row_totals(_devices(spark, folder))
 
 
 def multi_device_sessions(spark: SparkSession, folder: str) -> DataFrame:

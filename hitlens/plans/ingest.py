@@ -1,8 +1,12 @@
 """Ingest daily log files of both layouts into one typed table partitioned by day.
 
-Rows whose time cannot be read go to a quarantine table with their raw time
-text. Writes use dynamic partition overwrite, so a rerun after a stop
-rewrites whole days and never duplicates rows.
+Late hits bring earlier days into later files, so a day's rows come from several
+files. The table is therefore partitioned by day and, within it, by daily file.
+Writes use dynamic partition overwrite: a rerun rewrites what its own files
+brought and neither duplicates rows nor touches those of other files. Files may
+be ingested one by one, in any order and repeatedly.
+
+Rows whose time cannot be read go to a quarantine table with the row as it came.
 """
 
 from __future__ import annotations
@@ -13,16 +17,16 @@ from pyspark.sql import types as T
 
 from hitlens.functions.timeparts import utc_date
 from hitlens.session import scratch_folder
-from hitlens.sources.log import (LOG_COLUMNS, LOG_SCHEMA, LogTables, read_daily_files,
+from hitlens.sources.log import (LOG_COLUMNS, LOG_SCHEMA, RAW_ROW, LogTables, read_daily_files,
                                 read_log_files)
 
 TYPED_COLUMNS = ["row_seq", "src_file", "ts", "date",
                  *[c for c in LOG_COLUMNS if c not in ("row_seq", "src_file", "ts")]]
 
-# Quarantined rows: the typed columns without a date, plus the raw time text.
+# Quarantined rows: the typed columns without a date, the raw time text and the raw row.
 QUARANTINE_SCHEMA = T.StructType(
     [f for f in LOG_SCHEMA.fields if f.name != "src_file"]
-    + [T.StructField("ts_text", T.StringType()), T.StructField("src_file", T.StringType())])
+    + [T.StructField("ts_text", T.StringType()), T.StructField(RAW_ROW, T.StringType()), T.StructField("src_file", T.StringType())])
 
 
 def normalize_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,20 +38,26 @@ def normalize_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_log(good: DataFrame, bad: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write readable rows by date and quarantined rows, by daily file, to their
-    own table.
+    """Write readable rows by date and daily file, and quarantined rows by daily
+    file to their own table.
 
     Both writes replace only the partitions they produce (dynamic partition
-    overwrite), so rerunning a day rewrites that day and leaves the others.
+    overwrite), so ingesting a file again rewrites that file's rows alone.
     """
     log_path, quarantine_path = f"{out_dir.rstrip('/')}/log", f"{out_dir.rstrip('/')}/quarantine"
     (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(log_path))
+     .partitionBy("date", "src_file").parquet(log_path))
     (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("src_file").parquet(quarantine_path))
     return log_path, quarantine_path
 
 
+def read_ingested(spark: SparkSession, log_path: str) -> DataFrame:
+    """The written log; its schema is declared, so file names never read as numbers or dates."""
+    schema = T.StructType([*LOG_SCHEMA.fields, T.StructField("date", T.DateType())])
+    return spark.read.schema(schema).parquet(log_path).select(*TYPED_COLUMNS)
+
+
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantined rows written by an ingest into ``out_dir``; empty, with
     its columns, when no row needed quarantine (no data file is written then)."""
@@ -58,7 +68,7 @@ def ingest_files(spark: SparkSession, paths, out_dir: str) -> DataFrame:
     """Ingest the given daily files and return the written log table."""
     good, bad = normalize_log(read_log_files(spark, paths, keep_ts_text=True))
     log_path, _ = write_log(good, bad, out_dir)
-    return spark.read.parquet(log_path).select(*TYPED_COLUMNS)
+    return read_ingested(spark, log_path)
 
 
 def ingest_daily_folder(spark: SparkSession, landing: str, out_dir: str,
@@ -69,7 +79,7 @@ def ingest_daily_folder(spark: SparkSession, landing: str, out_dir: str,
     """
     good, bad = normalize_log(read_daily_files(spark, landing, pattern, keep_ts_text=True))
     log_path, _ = write_log(good, bad, out_dir)
-    return spark.read.parquet(log_path).select(*TYPED_COLUMNS)
+    return read_ingested(spark, log_path)
 
 
 def ingest_daily_logs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -1,22 +1,39 @@
-"""Reading the tables of a folder for the jobs."""
+"""Reading the tables of a folder for the jobs.
+
+A folder holds the log either as the tables ``hits.parquet`` and
+``hits_legacy.parquet`` or as daily files of any layout, ``data_*.parquet``.
+"""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from hitlens.sources.log import LogTables, read_hits, read_log
+from hitlens.sources.log import BOT_VALUE, LOG_COLUMNS, LogTables, read_daily_files, read_hits, read_log
 from hitlens.sources.schedule import read_schedule
 
 
 def hits(spark: SparkSession, folder: str, columns=None) -> DataFrame:
-    """The current-layout table of the folder."""
-    return read_hits(spark, LogTables.in_folder(folder).hits, columns)
+    """The current-layout table of the folder, or its daily files."""
+    try:
+        return read_hits(spark, LogTables.in_folder(folder).hits, columns)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_daily_files(spark, folder, fallback_pattern=None).select(*(columns or LOG_COLUMNS))
 
 
 def whole_log(spark: SparkSession, folder: str, columns=None) -> DataFrame:
     """Both layouts of the folder as one typed log."""
     tables = LogTables.in_folder(folder)
-    return read_log(spark, tables.hits, tables.hits_legacy, columns)
+    try:
+        return read_log(spark, tables.hits, tables.hits_legacy, columns)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    columns = list(columns or LOG_COLUMNS)
+    bot = [BOT_VALUE] if "ua_is_bot" in columns else []
+    return read_daily_files(spark, folder, fallback_pattern=None, with_bot_value=True).select(*columns, *bot)
 
 
 def schedule(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,8 @@ reaches the Parquet reader.
 
 from __future__ import annotations
 
+import logging
+
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,6 +75,10 @@ LEGACY_SCHEMA = T.StructType([
 LEGACY_SESSION_COLUMN = "randPASS_session_id"
 
 
+#: A row as it came, as JSON text.
+RAW_ROW = "raw_row"
+
+
 @dataclass(frozen=True)
 class LogTables:
     """Where the tables of one log live: current layout, old layout, schedule."""
@@ -139,6 +145,8 @@ def legacy_to_typed(raw: DataFrame) -> DataFrame:
     cols.append(F.col("ts").cast("string").alias("ts_text"))
     value = bot_number("ua_is_bot") if "ua_is_bot" in present else F.lit(None).cast("double")
     cols.append(value.alias(BOT_VALUE))
+    if RAW_ROW in present:
+        cols.append(F.col(RAW_ROW))
     return raw.select(*cols)
 
 
@@ -197,50 +205,70 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(r.path for r in listing.collect())
 
 
-def read_log_files(spark: SparkSession, paths, keep_ts_text: bool = False) -> DataFrame:
-    """Read log files of either layout as one typed log.
+#: What Spark says of a file that is no readable Parquet file. Other errors, such as storage failures, are raised.
+UNREADABLE = ("is not a Parquet file", "Could not read footer", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
 
-    A file whose footer cannot be read is skipped. The other files are grouped
-    by layout, each group is read in one scan and converted, and the groups
-    are unioned by column name. Raises when no file can be read. The footer
-    checks touch only file metadata.
-    """
-    current, legacy = [], []
+
+def sort_by_layout(spark: SparkSession, paths) -> tuple[list[str], list[str], list[str]]:
+    """Split log files into (current layout, older layout, unreadable) by their footers."""
+    current, legacy, unreadable = [], [], []
     for path in paths:
         try:
             schema = spark.read.parquet(path).schema
-        except Exception:
-            continue
-        (legacy if _is_legacy_schema(schema) else current).append(path)
+        except Exception as e:
+            if not any(sign in str(e) for sign in UNREADABLE):
+                raise
+            unreadable.append(path)
+        else:
+            (legacy if _is_legacy_schema(schema) else current).append(path)
+    return current, legacy, unreadable
+
+
+def read_log_files(spark: SparkSession, paths, keep_ts_text: bool = False,
+                   with_bot_value: bool = False) -> DataFrame:
+    """Read log files of either layout as one typed log.
+
+    A file that is no readable Parquet file is skipped with a warning that names
+    it (``sort_by_layout`` returns such files); any other error is raised, also
+    damage met while reading rows. The other files are grouped by layout, each
+    group is read in one scan and converted, and the groups are unioned by
+    column name. Raises when no file can be read.
+
+    ``keep_ts_text`` adds the raw time text and ``raw_row``, the row as it came,
+    as JSON. ``with_bot_value`` adds ``ua_is_bot_value`` (see ``read_log``).
+    """
+    current, legacy, unreadable = sort_by_layout(spark, paths)
+    if unreadable:
+        logging.getLogger(__name__).warning("skipped unreadable log files: %s", ", ".join(unreadable))
     if not current and not legacy:
         raise FileNotFoundError(f"no readable log file among {list(paths)!r}")
     parts = []
-    reader = spark.read.option("ignoreCorruptFiles", "true")
-    if current:
-        df = reader.option("mergeSchema", "true").parquet(*current)
-        cols = []
-        for field in LOG_SCHEMA.fields:
-            if field.name in df.columns:
-                cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-            else:
-                cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        if keep_ts_text:
-            cols.append(F.col("ts").cast("string").alias("ts_text"))
-        parts.append(df.select(*cols))
-    if legacy:
-        df = legacy_to_typed(reader.option("mergeSchema", "true").parquet(*legacy))
-        df = df.drop(BOT_VALUE)
-        parts.append(df if keep_ts_text else df.drop("ts_text"))
+    reader = spark.read.option("mergeSchema", "true")
+    for files, convert in ((current, _current_to_typed), (legacy, legacy_to_typed)):
+        if files:
+            raw = reader.parquet(*files)
+            typed = convert(raw.withColumn(RAW_ROW, F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))
+            parts.append(typed.select(*LOG_COLUMNS, *(["ts_text", RAW_ROW] if keep_ts_text else []),
+                                      *([BOT_VALUE] if with_bot_value else [])))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def _current_to_typed(raw: DataFrame) -> DataFrame:
+    """Rows of the current layout with every column of the log; absent ones are null."""
+    cols = [(F.col(f.name) if f.name in raw.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in LOG_SCHEMA.fields]
+    bot = F.col("ua_is_bot") if "ua_is_bot" in raw.columns else F.lit(None)
+    return raw.select(*cols, F.col("ts").cast("string").alias("ts_text"), bot.cast("double").alias(BOT_VALUE),
+                      *([RAW_ROW] if RAW_ROW in raw.columns else []))
+
+
 def read_daily_files(spark: SparkSession, folder: str,
                      pattern: str = "data_*.parquet",
                      fallback_pattern: str | None = "*.parquet",
-                     keep_ts_text: bool = False) -> DataFrame:
+                     keep_ts_text: bool = False, with_bot_value: bool = False) -> DataFrame:
     """Read a folder of daily log files of either layout as one typed log.
 
     Files matching ``pattern`` are read, or, when none does, every file
@@ -251,4 +279,4 @@ def read_daily_files(spark: SparkSession, folder: str,
         paths = list_files(spark, folder, fallback_pattern)
     if not paths:
         raise FileNotFoundError(f"no log file in {folder!r}")
-    return read_log_files(spark, paths, keep_ts_text)
+    return read_log_files(spark, paths, keep_ts_text, with_bot_value)

@@ -38,11 +38,14 @@ def write_csv_report(df: DataFrame, folder: str, name: str, stamp: str | None =
     An existing report folder is an error unless ``mode`` says otherwise, so
     a report never replaces files it did not write. With ``skip_empty`` an
     empty result is not written and None is returned; the emptiness test
-    reads at most one row.
+    reads at most one row. Values are written exactly: white space around text
+    stays, and times have microseconds.
     """
     if skip_empty and df.isEmpty():
         return None
     target = f"{folder.rstrip('/')}/{name}" + (f"_{stamp}" if stamp else "")
     (nested_as_text(df).write.mode(mode).option("header", "true")
-     .option("escape", '"').csv(target))
+     .option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(target))
     return target

@@ -9,6 +9,8 @@ the current value.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +50,11 @@ class Changelog:
         return log.groupBy(*self.keys).agg(newest).select(*self.keys, "_v.*")
 
     def last_batch(self, spark: SparkSession) -> DataFrame:
-        """All rows of the newest batch, for sinks that write a full state per batch."""
+        """All rows of the newest batch, for sinks that write a full state per batch.
+
+        The newest batch is found by its files, which a batch without rows has too.
+        """
         log = self._read(spark)
-        top = log.agg(F.max(BATCH)).first()[0]
-        return log.filter(F.col(BATCH) == top).drop(BATCH)
+        batches = (re.search(rf"/{BATCH}=(\d+)/", path) for path in log.inputFiles())
+        newest = max((int(m[1]) for m in batches if m), default=-1)
+        return log.filter(F.col(BATCH) == newest).drop(BATCH)

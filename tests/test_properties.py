@@ -97,9 +97,9 @@ def test_salted_join_of_hot_keys_equals_plain_join(spark):
     per_key = rows.filter(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     for how in ("inner", "left"):
         plain = sorted(rows.join(per_key, "key", how).select("row_seq", "key", "n").collect())
-        salted = join_key_aggregate(rows, per_key, "key", "n", how, hot_rows=100, buckets=8)
+        salted = join_key_aggregate(rows, per_key, "key", "n", how, part_rows=100)
         assert sorted(salted.select("row_seq", "key", "n").collect()) == plain
-    nulls_kept = join_key_aggregate(rows, per_key, "key", "n", "left", hot_rows=100, buckets=8)
+    nulls_kept = join_key_aggregate(rows, per_key, "key", "n", "left", part_rows=100)
     assert nulls_kept.filter(F.col("key").isNull()).count() == rows.filter(F.col("key").isNull()).count() > 0
 
 
