@@ -27,7 +27,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     off. Of entries with the same time, one that lists wins. ``valid_to`` is null
     while the last one holds. Entries without domain, time or ``listed`` are void.
     """
-    domain = F.lower(F.trim(F.lit("."), F.trim(F.col("domain"))))
+    domain = F.lower(F.trim(F.trim(F.col("domain")), F.lit(".")))
     dated = (entries.select(domain.alias("domain"), "since", "listed").filter("domain <> '' and since is not null")
              .groupBy("domain", "since").agg(F.max("listed").alias("listed")).filter("listed is not null"))
     following = F.lead("since").over(Window.partitionBy("domain").orderBy("since"))
