@@ -2,6 +2,7 @@
 
     python -m hitlens list
     python -m hitlens run spike_attribution_report /data/traffic [--out /reports] [--show 20]
+    python -m hitlens run hour_summary /data/traffic --set day=2025-03-08 --set hour=3
 
 ``--out`` writes the job's result as CSV into ``out/<job>``; report jobs also
 write their extra reports there.
@@ -15,10 +16,10 @@ import sys
 
 from pyspark.errors import AnalysisException
 
-from hitlens.plans import (bots, content, counters, devices, ingest, outliers, quality,
+from hitlens.plans import (bots, content, counters, devices, ingest, outliers, patterns, quality,
                            reports, spikes, traffic)
 
-MODULES = (traffic, bots, devices, content, counters, spikes, outliers, quality, reports, ingest)
+MODULES = (traffic, bots, devices, content, counters, spikes, outliers, patterns, quality, reports, ingest)
 
 
 def jobs() -> dict:
@@ -34,6 +35,20 @@ def jobs() -> dict:
     return found
 
 
+def job_parameters(fn, settings: list[str]) -> dict:
+    """Keyword arguments of a job from ``name=value`` texts, with the types of its defaults."""
+    known = {name: p.default for name, p in inspect.signature(fn).parameters.items()
+             if name not in ("spark", "folder", "out_dir")}
+    found = {}
+    for setting in settings:
+        name, _, value = setting.partition("=")
+        if name not in known:
+            raise ValueError(f"{fn.__name__} has no parameter {name!r}; it has {sorted(known) or 'none'}")
+        kind = type(known[name])
+        found[name] = kind(value) if kind in (int, float) else value
+    return found
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="hitlens")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -43,6 +58,8 @@ def main(argv=None) -> int:
     run.add_argument("folder")
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                     help="a parameter of the job, such as day=2025-03-08 or hour=3")
     args = parser.parse_args(argv)
     table = jobs()
     if args.command == "list":
@@ -52,12 +69,16 @@ def main(argv=None) -> int:
         return 0
     if args.job not in table:
         parser.error(f"unknown job {args.job!r}; see 'python -m hitlens list'")
+    try:
+        parameters = job_parameters(table[args.job], args.set)
+    except ValueError as e:
+        parser.error(str(e))
     from hitlens.session import build_session
     from hitlens.sources.sinks import write_csv_report
     spark = build_session()
     fn = table[args.job]
     kwargs = {"out_dir": args.out} if args.out and "out_dir" in inspect.signature(fn).parameters else {}
-    df = fn(spark, args.folder, **kwargs)
+    df = fn(spark, args.folder, **kwargs, **parameters)
     if args.out:
         try:
             print(write_csv_report(df, args.out, args.job))

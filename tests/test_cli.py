@@ -30,3 +30,12 @@ def test_unknown_job_is_an_error():
 def test_run_does_not_write_a_job_folder_twice(spark, tiny, scratch):
     assert main(["run", "missing_node_rows", tiny, "--out", scratch]) == 0
     assert os.listdir(scratch) == ["missing_node_rows"]
+
+
+def test_job_parameters_take_the_types_of_their_defaults():
+    from hitlens.__main__ import job_parameters
+    from hitlens.plans import traffic
+
+    assert job_parameters(traffic.hour_summary, ["day=2025-03-05", "hour=7"]) == {"day": "2025-03-05", "hour": 7}
+    with pytest.raises(ValueError):
+        job_parameters(traffic.hour_summary, ["minute=7"])
