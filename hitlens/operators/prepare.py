@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hitlens.functions.flags import bot_field, declared_bot, declared_exactly_one
 from hitlens.functions.timeparts import utc_date, utc_hour, utc_minute_of_hour
 from hitlens.operators.common import require_columns
-from hitlens.sources.log import DATA_COLUMNS
+from hitlens.sources.log import BOT_VALUE, DATA_COLUMNS
 
 DEVICE_FLAGS = ("ua_is_pc", "ua_is_mobile", "ua_is_tablet")
 
@@ -52,13 +52,14 @@ def normalize_devices(df: DataFrame) -> DataFrame:
 def dedup_events(df: DataFrame, data_columns=DATA_COLUMNS, order: str = "row_seq") -> DataFrame:
     """Drop rows equal to an earlier row (by ``order``) in every data column.
 
-    Equality is exact: null equals null and lists compare element by element.
+    Equality is exact: null equals null and lists compare element by element. The
+    exact reading of the bot text counts as data where the log carries it.
     One aggregation groups the rows by their data columns and keeps the
     smallest ``order`` with its locating columns; it combines map-side, so a
     group of copies holding a large share of the log is reduced before the
     shuffle.
     """
-    data = [c for c in data_columns if c in df.columns]
+    data = [c for c in (*data_columns, BOT_VALUE) if c in df.columns]
     require_columns(df, [order])
     locators = [c for c in df.columns if c not in data and c != order]
     first = F.min(F.struct(F.col(order), *[F.col(c) for c in locators])).alias("_first")
@@ -69,7 +70,7 @@ def dedup_events(df: DataFrame, data_columns=DATA_COLUMNS, order: str = "row_seq
 
 def resent_copies(df: DataFrame, data_columns=DATA_COLUMNS) -> DataFrame:
     """Groups of equal rows with more than one member: data columns and ``copies``."""
-    data = [c for c in data_columns if c in df.columns]
+    data = [c for c in (*data_columns, BOT_VALUE) if c in df.columns]
     return (df.groupBy(*data).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1))
 

@@ -56,3 +56,11 @@ def test_reports(spark, tiny, scratch):
     assert spark.read.csv(f"{scratch}/heavy_rows", header=True, multiLine=True, escape='"').count() == heavy > 0
     with pytest.raises(ValueError):
         jobs.hour_activity_report(spark, tiny, "2025-03-04", 24)
+
+
+def test_rows_that_differ_in_fractional_bot_text_are_no_copies(spark):
+    from hitlens.operators.prepare import dedup_events
+
+    rows = spark.createDataFrame([(1, "a", None, 0.5), (2, "a", None, 0.7), (3, "a", None, 0.5)],
+                                 "row_seq long, ip string, ua_is_bot int, ua_is_bot_value double")
+    assert sorted(r.row_seq for r in dedup_events(rows).collect()) == [1, 2]
