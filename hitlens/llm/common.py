@@ -6,7 +6,8 @@ import os
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Functions of this module run in Python workers; see ``ship``.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,6 +45,17 @@ def fresh_name(df: DataFrame, base: str) -> str:
     return name
 
 
+def text_key() -> Column:
+    """Tells documents apart by id and text, as an id may be missing or repeated."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` less the documents whose ``text_key`` is in the only column of ``dropped``."""
+    gone = fresh_name(docs, "gone")
+    return docs.join(dropped.distinct().toDF(gone), text_key().eqNullSafe(F.col(gone)), "left_anti")
+
+
 def text_slices(batches, column: int = 1):
     """Cut Arrow batches so that each slice holds about ``SLICE_CHARS`` of text.
 

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitlens.llm.common import fresh_name
 from hitlens.session import materialize
 
 #: A chunk ends at the first sentence or line end after 1,024 characters; without one in 16,384, there.
@@ -90,6 +91,19 @@ def find_exact_copies(docs: DataFrame, fingerprint: Fingerprint = F.xxhash64) ->
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns (see ``find_exact_copies``)."""
-    dropped = find_exact_copies(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped.distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One document of each distinct text, with all its columns: the one with the largest ``doc_id``.
+
+    Of rows that repeat id and text, any one stays.
+    """
+    known_as = F.struct("doc_id", "text_sha256")
+    of_groups = find_exact_copies(docs).filter("group_size > 1").groupBy(known_as.alias("document")).agg(
+        F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    changed = materialize(of_groups.filter("not kept or rows > 1"), "dropped-copies")
+    name = fresh_name(docs, "document")
+    same = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+                    .alias("text_sha256")).eqNullSafe(F.col(name))
+    rest = docs.join(changed.select(F.col("document").alias(name)), same, "left_anti")
+    repeated = docs.join(changed.filter("kept").select(F.col("document").alias(name)), same, "left_semi")
+    text = fresh_name(docs, "whole_text")
+    once = repeated.withColumn(text, F.coalesce("text", F.lit(""))).dropDuplicates(["doc_id", text]).drop(text)
+    return rest.union(once)

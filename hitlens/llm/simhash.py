@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitlens.llm.common import ship, text_slices
+from hitlens.llm.common import ship, text_slices, without
 from hitlens.llm.components import connected_components
 from hitlens.session import materialize
 
@@ -75,7 +75,7 @@ def majority_bits(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id, fingerprint`` (the 64 bits as a long) of every whole text."""
+    """``doc_id, fingerprint, text_hash`` of every whole text: the 64 bits as a long, and XXH64 to tell texts apart."""
 
     def hash_texts(batches):
         import pyarrow as pa
@@ -85,10 +85,11 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
             lengths = np.fromiter(map(len, each), np.int64, len(each))
             flat = np.fromiter((h for hashes in each for h in hashes), np.uint64, int(lengths.sum()))
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(majority_bits(flat, lengths).view(np.int64))], names=["doc_id", "fingerprint"])
+                [rows.column(0), pa.array(majority_bits(flat, lengths).view(np.int64)), rows.column(2)],
+                names=["doc_id", "fingerprint", "text_hash"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        hash_texts, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.xxhash64("text").alias("text_hash")) \
+        .mapInArrow(hash_texts, "doc_id long, fingerprint long, text_hash long")
 
 
 def ball(radius: int, region_bits: int) -> dict[int, np.ndarray]:
@@ -161,7 +162,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 4) -> DataFrame:
 
 
 def find_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
-    """Group near-duplicates: ``doc_id, fingerprint, component_id``, one row per input row.
+    """Group near-duplicates: ``doc_id, fingerprint, component_id, text_hash``, one row per input row.
 
     ``fingerprint`` is 16 lowercase hex digits; it is zero for a text without
     words (null, empty or white space), and such texts link like any other.
@@ -182,10 +183,14 @@ def find_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int =
     # A fingerprint may belong to a third of all rows; both sides are plain tables, so
     # adaptive execution can split its partition.
     return rows.join(of_print, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
-    """One document of each group, the one with the smallest id, with all columns."""
-    dropped = find_near_duplicates(docs, shingle, max_distance).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped.distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group, the one with the smallest id, with all columns.
+
+    Documents without an id stay only in groups where none has one. Rows that
+    repeat the smallest id all stay.
+    """
+    found = find_near_duplicates(docs, shingle, max_distance)
+    return without(docs, found.filter("not doc_id <=> component_id").select(F.struct("doc_id", "text_hash")))

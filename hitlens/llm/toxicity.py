@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitlens.llm.common import ship, text_slices
+from hitlens.llm.common import ship, text_key, text_slices, without
 from hitlens.session import materialize
 
 ship(__name__)
@@ -44,7 +44,7 @@ _DISGUISED_WORD = re.compile(rf"[^\W\d_][{_signs}*._-]+[^\W\d_]|(?:^|\s)[{_signs
                              rf"|[^\W\d_]{{2}}[{_signs}](?:\s|$)")
 _letter = rf"(?:[^\W\d_]|[{_signs}])"
 _SPACED_WORD = re.compile(rf"(?<!\S){_letter}([ ._-]){_letter}(?:\1{_letter})+(?!\S)")
-_SIGN_TAIL = re.compile(r"(\W)\1+$")
+_INSIDE_SIGNS = re.compile(r"(?s)[^\W_](?:.*[^\W_])?")
 
 
 def letter_number(c: str) -> int:
@@ -82,15 +82,16 @@ def restore_word(word: str, model: np.ndarray) -> str:
     """The most likely reading of a disguised word: a Viterbi search over its character lattice.
 
     The state is the last two letters read. A sign may stand for a letter or be
-    filling; a letter of a run may be a repetition.
+    filling; a letter of a run may be a repetition. A reading is a chain of its
+    last letter and the reading before it, so long words take linear time.
     """
-    paths = {(0, 0): (0.0, "")}
+    paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     for i, c in enumerate(word):
         ways = [(c, 0.0)] if c.isalpha() else [(x, DISGUISED) for x in STANDS_FOR.get(c, "")] + \
             [("", DIGIT_ADDED if c.isdigit() else SIGN_ADDED)]
         if i and c == word[i - 1] and c.isalpha():
             ways.append(("", REPEATED))
-        following: dict[tuple[int, int], tuple[float, str]] = {}
+        following: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (score, read) in paths.items():
             for letter, cost in ways:
                 if letter:
@@ -99,9 +100,20 @@ def restore_word(word: str, model: np.ndarray) -> str:
                 else:
                     state, value = (a, b), score + cost
                 if state not in following or value > following[state][0]:
-                    following[state] = (value, read + letter)
+                    following[state] = (value, (letter, read) if letter else read)
         paths = following
-    return max(((score + float(model[a, b, 0]), read) for (a, b), (score, read) in paths.items()))[1]
+    (a, b), (_, read) = max(paths.items(), key=lambda p: p[1][0] + float(model[p[0][0], p[0][1], 0]))
+    letters = []
+    while read:
+        letter, read = read
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
+def without_sign_tail(word: str) -> str:
+    """The word without a repeated sign at its end, as in ``what!!!``."""
+    last = word[-1:]
+    return word.rstrip(last) if word[-2:] == 2 * last and not (last.isalnum() or last == "_") else word
 
 
 class Restorer:
@@ -114,9 +126,12 @@ class Restorer:
         if word not in self.known:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
-            bare = _SIGN_TAIL.sub("", word)
-            plain = not _DISGUISED_WORD.search(bare)
-            self.known[word] = re.sub(r"^[\W_]+|[\W_]+$", "", bare) if plain else restore_word(bare, self.model)
+            bare = without_sign_tail(word)
+            if _DISGUISED_WORD.search(bare):
+                self.known[word] = restore_word(bare, self.model)
+            else:
+                inside = _INSIDE_SIGNS.search(bare)
+                self.known[word] = inside[0] if inside else ""
         return self.known[word]
 
     def words(self, text: str) -> set[str]:
@@ -227,6 +242,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, least
     return ToxicityModel(letters, evidence, slope, middle)
 
 
+def toxicity_score(model: ToxicityModel) -> Column:
+    """The model's logistic curve over ``evidence``."""
+    return 1 / (1 + F.exp(-F.lit(model.slope) * (F.col("evidence") - F.lit(model.middle))))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score, predicted`` of every whole text, one row per input row.
 
@@ -234,11 +254,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     and empty texts have the lowest score.
     """
     weighed = text_evidence(docs.select(F.col("doc_id").cast("long"), "text"), model.letters, model.evidence)
-    score = 1 / (1 + F.exp(-F.lit(model.slope) * (F.col("evidence") - F.lit(model.middle))))
-    return weighed.select("doc_id", score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return weighed.select("doc_id", toxicity_score(model).alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents not predicted toxic, with all their columns."""
-    dropped = score_toxicity(docs, fit_toxicity(docs, labels)).filter("predicted = 1").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Documents not predicted toxic by what ``labels`` marks, with all their columns."""
+    return drop_by_model(docs, fit_toxicity(docs, labels))
+
+
+def drop_by_model(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Documents not predicted toxic. Each text is judged for itself, also where an id is null or repeated."""
+    weighed = text_evidence(docs.select(text_key().alias("key"), "text"), model.letters, model.evidence)
+    return without(docs, weighed.filter(toxicity_score(model) >= 0.5).select("key"))

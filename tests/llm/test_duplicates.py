@@ -28,10 +28,21 @@ def test_exact_copies(odd_docs, fingerprint):
 def test_drop_exact_copies_keeps_columns(odd_docs, no_docs):
     kept = drop_exact_copies(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert kept.filter("text = 'same' and doc_id is not null").count() == 1
+    texts = [r.text or "" for r in kept.collect()]
+    assert sorted(texts) == sorted({r.text or "" for r in odd_docs.collect()})
     assert find_exact_copies(no_docs).isEmpty() and drop_exact_copies(no_docs).isEmpty()
 
 
+def test_repeated_ids_lose_only_their_copies(spark):
+    long = "the quick brown fox jumps over the lazy dog near the old river bank "
+    docs = spark.createDataFrame([(5, "a"), (5, "only here"), (9, "a"), (9, "a"), (None, "a"), (None, long), (None, long)],
+                                 "doc_id long, text string")
+    assert sorted(map(tuple, drop_exact_copies(docs).collect()), key=str) == [(5, "only here"), (9, "a"), (None, long)]
+    near = spark.createDataFrame([(1, long), (2, long), (2, "something else altogether stands in this text"), (None, long)],
+                                 "doc_id long, text string")
+    assert sorted(r.doc_id for r in drop_near_duplicates(near).collect()) == [1, 2]
+
+
 def simhash(text, k=4) -> int:
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i:i + k]) for i in range(max(1, len(words) - k + 1))] if words else []

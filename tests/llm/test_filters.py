@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +22,6 @@ def test_language_of_switching_and_odd_texts(spark, odd_docs, no_docs):
     passages = [("en", "the cat and the dog went home".split()), ("de", "der hund und die katze gehen heim".split())] * 60
     model = language.fit_model(passages)
     scores = language.word_scores("the cat and der hund und die katze".split(), model.weights)
-    import numpy as np
     best = language.posteriors(scores, np.array([8]), model.transitions).argmax(axis=1)
     assert [model.languages[i] for i in best] == ["en"] * 3 + ["de"] * 5
     got = {r.doc_id: r for r in language.predict_language(odd_docs, model).collect()}
@@ -74,6 +74,22 @@ def test_disguised_words_are_restored(spark, odd_docs, no_docs):
     assert toxicity.drop_toxic(no_docs, labels).isEmpty()
 
 
+def test_very_long_words_take_linear_time():
+    """Made-up words of 200,000 characters, which a quadratic search wouldn't finish."""
+    restorer = toxicity.Restorer(np.zeros((toxicity.LETTERS,) * 3, np.float32))
+    assert restorer.word("a" + "-" * 200_000 + "=b") and restorer.word("-" * 200_000 + "=") == ""
+    assert len(restorer.word("ab0c+" * 40_000)) >= 120_000
+
+
+def test_clean_texts_stay_beside_toxic_ones_of_their_id(spark):
+    # Made-up insults; every id has a clean text too.
+    rows = [(i // 2, "you are a stupid idiot and a loser" if i % 2 else f"we saw {i} birds at the lake") for i in range(40)]
+    docs = spark.createDataFrame([*rows, (None, "what an idiot , stupid loser")], "doc_id long, text string")
+    model = toxicity.ToxicityModel(toxicity.count_letters(docs), {"idiot": 3.0, "stupi": 3.0}, 2.0, 2.0)
+    assert toxicity.drop_by_model(docs, model).filter("text rlike 'idiot'").isEmpty()
+    assert toxicity.drop_by_model(docs, model).count() == 20
+
+
 def test_captures_meet_the_list_as_it_stood(spark):
     day = lambda m, d=1: datetime(2024, m, d)
     entries = spark.createDataFrame([
