@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hitlens.functions.flags import bot_field, declared_bot
 from hitlens.functions.text import mentions_any
 from hitlens.functions.timeparts import utc_date, utc_hour, utc_minute_of_hour
-from hitlens.operators.common import count_true, ratio, require_columns, top_k
+from hitlens.operators.common import count_true, join_key_aggregate, ratio, require_columns, top_k
 
 NIGHT_START_HOUR = 0
 NIGHT_END_HOUR = 7
@@ -155,8 +155,8 @@ def heavy_hitter_summary(hitters: DataFrame) -> DataFrame:
 
 def heavy_hitter_events(period: DataFrame, hitters: DataFrame) -> DataFrame:
     """The slice's rows of every heavy-hitter address, whatever their own bot flag."""
-    addresses = hitters.select("ip").distinct()
-    rows = period.join(addresses, "ip", "left_semi")
+    addresses = hitters.groupBy("ip").agg(F.sum("requests").alias("_requests"))
+    rows = join_key_aggregate(period, addresses, "ip", "_requests")
     agent = F.col("ua_header") if "ua_header" in rows.columns else F.lit(None).cast("string")
     return rows.select("row_seq", "ts", "ip", "is_bot", F.col("hour"),
                        utc_minute_of_hour("ts").alias("minute"), agent.alias("ua_header"))

@@ -9,12 +9,13 @@ adaptive execution can split when one address holds a large share of rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlens.functions.flags import (bot_field, bot_number, declared_exactly_one,
                                     declared_positive)
 from hitlens.functions.text import SUSPICIOUS_AGENT_WORDS, mentions_any
+from hitlens.functions.timeparts import utc_hour
 from hitlens.operators.common import count_true, join_key_aggregate, ratio, require_columns, top_k
 
 DEFAULT_BUSY_THRESHOLD = 100
@@ -154,14 +155,31 @@ def bot_breakdown_of(per_ip: DataFrame) -> DataFrame:
                        ratio(F.col("hidden_requests"), F.col("total_requests")).alias("hidden_share"))
 
 
-def hourly_bot_activity(flagged: DataFrame) -> DataFrame:
+def bot_use_by_period(df: DataFrame, period: Column, name: str, threshold: int = DEFAULT_BUSY_THRESHOLD,
+                      words=SUSPICIOUS_AGENT_WORDS) -> DataFrame:
+    """What ``detect_hidden_bots`` finds, summed per ``period`` of non-null time.
+
+    ``name, requests, human_requests, declared_requests, hidden_requests``. Rows
+    are first summed per address and period, so an address has few rows left
+    when its total decides whether it is busy.
+    """
+    field = bot_field(df)
+    signals = flag_suspicious_agents(df.filter(F.col("ip").isNotNull()).withColumn(
+        "declared", declared_positive(field) if field else F.lit(False)), words)
+    per_ip = signals.select("ip", period.alias(name), "declared", "suspicious_ua").groupBy("ip", name).agg(
+        F.count(F.lit(1)).alias("requests"), count_true(F.col("declared")).alias("declared"),
+        count_true(~F.col("declared") & F.col("suspicious_ua")).alias("suspicious"))
+    busy = F.sum("requests").over(Window.partitionBy("ip")) > threshold
+    hidden = F.when(busy, F.col("requests") - F.col("declared")).otherwise(F.col("suspicious"))
+    return (per_ip.withColumn("hidden", hidden).filter(F.col(name).isNotNull()).groupBy(name)
+            .agg(F.sum("requests").alias("requests"),
+                 F.sum(F.col("requests") - F.col("declared") - F.col("hidden")).alias("human_requests"),
+                 F.sum("declared").alias("declared_requests"), F.sum("hidden").alias("hidden_requests")))
+
+
+def hourly_bot_activity(df: DataFrame, threshold: int = DEFAULT_BUSY_THRESHOLD) -> DataFrame:
     """Per UTC hour of day: all rows and the human, declared and hidden rows."""
-    from hitlens.functions.timeparts import utc_hour
-    return (flagged.filter(F.col("ts").isNotNull()).groupBy(utc_hour("ts").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("requests"),
-                 count_true(~F.col("is_bot")).alias("human_requests"),
-                 count_true(F.col("declared")).alias("declared_requests"),
-                 count_true(F.col("is_hidden_bot")).alias("hidden_requests")))
+    return bot_use_by_period(df, utc_hour("ts"), "hour", threshold)
 
 
 def bot_events(flagged: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hitlens.functions.flags import bot_field, declared_bot, declared_exactly_one
 from hitlens.functions.timeparts import utc_date, utc_hour, utc_minute_of_hour
 from hitlens.operators.common import require_columns
+from hitlens.session import materialize
 from hitlens.sources.log import BOT_VALUE, DATA_COLUMNS
 
 DEVICE_FLAGS = ("ua_is_pc", "ua_is_mobile", "ua_is_tablet")
@@ -49,23 +50,28 @@ def normalize_devices(df: DataFrame) -> DataFrame:
     return out.withColumns(fills)
 
 
-def dedup_events(df: DataFrame, data_columns=DATA_COLUMNS, order: str = "row_seq") -> DataFrame:
+def dedup_events(df: DataFrame, data_columns=DATA_COLUMNS, order: str = "row_seq",
+                 fingerprint=F.xxhash64) -> DataFrame:
     """Drop rows equal to an earlier row (by ``order``) in every data column.
 
     Equality is exact: null equals null and lists compare element by element. The
     exact reading of the bot text counts as data where the log carries it.
-    One aggregation groups the rows by their data columns and keeps the
-    smallest ``order`` with its locating columns; it combines map-side, so a
-    group of copies holding a large share of the log is reduced before the
-    shuffle.
+    Rows whose 64-bit fingerprint no other row has are proven unique and pass.
+    The few others are compared in full: grouped by their data columns, of which
+    each group keeps the smallest ``order`` with its locating columns. That
+    combines map-side, so a large group of copies is reduced before the shuffle.
     """
     data = [c for c in (*data_columns, BOT_VALUE) if c in df.columns]
     require_columns(df, [order])
     locators = [c for c in df.columns if c not in data and c != order]
     first = F.min(F.struct(F.col(order), *[F.col(c) for c in locators])).alias("_first")
-    kept = df.groupBy(*data).agg(first)
-    return kept.select(*[F.col(f"_first.{c}").alias(c) if c == order or c in locators
-                         else F.col(c) for c in df.columns])
+    marked = df.withColumn("_print", fingerprint(*[F.col(c) for c in data]))
+    shared = materialize(marked.groupBy("_print").agg(F.count(F.lit(1)).alias("_rows"))
+                         .filter("_rows > 1").select("_print"), "shared-row-prints")
+    kept = marked.join(shared, "_print", "left_semi").groupBy(*data).agg(first)
+    compared = kept.select(*[F.col(f"_first.{c}").alias(c) if c == order or c in locators
+                             else F.col(c) for c in df.columns])
+    return marked.join(shared, "_print", "left_anti").select(*df.columns).union(compared)
 
 
 def resent_copies(df: DataFrame, data_columns=DATA_COLUMNS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hitlens.functions.flags import declared_positive
 from hitlens.functions.timeparts import MICROS_PER_SECOND, utc_date
-from hitlens.operators.bots import detect_hidden_bots
+from hitlens.operators.bots import bot_use_by_period
 from hitlens.operators.common import count_true
 from hitlens.operators.completeness import CONTENT_COLUMNS
 from hitlens.operators.devices import _filled
@@ -91,11 +91,8 @@ def daily_anomaly_digest(df: DataFrame, threshold: int = 100) -> DataFrame:
         count_true(declared_positive("ua_is_bot")).alias("declared_bot_rows"),
         count_true(_missing_content(dated)).alias("missing_node_rows"),
         count_true(conflicting).alias("conflicting_device_rows")))
-    hidden = (detect_hidden_bots(df.select("row_seq", "ts", "ip", "ua_is_bot", "ua_header"),
-                                 threshold)
-              .filter(F.col("is_hidden_bot") & F.col("ts").isNotNull())
-              .groupBy(utc_date("ts").alias("date"))
-              .agg(F.count(F.lit(1)).alias("hidden_bot_rows")))
+    hidden = (bot_use_by_period(df, utc_date("ts"), "date", threshold)
+              .select("date", F.col("hidden_requests").alias("hidden_bot_rows")))
     resent = (resent_copies(df).filter(F.col("ts").isNotNull())
               .groupBy(utc_date("ts").alias("date"))
               .agg(F.sum(F.col("copies") - 1).alias("resent_rows")))

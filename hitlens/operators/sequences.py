@@ -2,12 +2,11 @@
 
 A plain ``Window.partitionBy(session).orderBy(row_seq)`` sends every row of a
 session to one task, and a crawler session can hold a large share of the log.
-``ordered_steps`` therefore splits each group into chunks of the order column
-(``order >> chunk_bits``). It numbers rows and takes the previous value inside
-each chunk, with at most ``2**chunk_bits`` rows per window partition because
-the order column is unique. It then stitches chunks together with a window
-over one summary row per (group, chunk). The result is exact and no task
-holds more than one chunk of rows.
+``ordered_steps`` therefore splits groups of more than ``2**chunk_bits`` rows
+into chunks of the order column (``order >> chunk_bits``), numbers rows and takes
+the previous value inside each chunk, and stitches the chunks together with one
+summary row each. All other groups stay whole, so their rows move once. The
+result is exact and no task holds more than ``2**chunk_bits`` rows of a group.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlens.operators.common import ratio, require_columns
+from hitlens.session import materialize
 
 DEFAULT_CHUNK_BITS = 20
 USER = "randPAS_user_agent_id"
@@ -28,41 +28,48 @@ def ordered_steps(df: DataFrame, keys, order: str, value: str,
     """Add ``event_index`` (0-based position within the group by ``order``) and
     ``previous_value`` (``value`` of the row before, null for the first row).
 
-    ``order`` must be a unique, non-null integer column.
+    ``order`` must be a unique, non-null integer column and the keys not null.
     """
     keys = list(keys)
     require_columns(df, [*keys, order, value])
-    chunked = df.withColumn("_chunk", F.shiftright(F.col(order), chunk_bits))
+    # At most one group per 2**chunk_bits rows of input is this large.
+    large = materialize(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+                        .filter(F.col("_rows") > 1 << chunk_bits).select(*keys, F.lit(True).alias("_large")), "large-groups")
+    chunk = F.shiftright(F.col(order), chunk_bits)
+    chunked = df.join(large, keys, "left").withColumn("_chunk", F.when(F.col("_large"), chunk)).drop("_large")
     local = Window.partitionBy(*keys, "_chunk").orderBy(order)
     stepped = chunked.withColumns({
-        "_local_index": F.row_number().over(local) - 1,
-        "_local_previous": F.lag(value).over(local),
-    })
-    # One row per (group, chunk), aggregated map-side from the input, so this
-    # branch shuffles partial aggregates, not rows.
-    summary = (chunked.groupBy(*keys, "_chunk")
-               .agg(F.count(F.lit(1)).alias("_rows"),
-                    F.max_by(value, order).alias("_last_value")))
+        "event_index": (F.row_number().over(local) - 1).cast("long"), "previous_value": F.lag(value).over(local)})
+    if large.isEmpty():
+        return stepped.drop("_chunk")
+    summary = (df.join(large, keys).groupBy(*keys, chunk.alias("_chunk"))
+               .agg(F.count(F.lit(1)).alias("_rows"), F.max_by(value, order).alias("_last_value")))
     across = Window.partitionBy(*keys).orderBy("_chunk")
-    # Only groups spanning several chunks need offsets; a group inside one
-    # chunk starts at 0 with no earlier value. The spanning set is small, so
-    # the join back is usually broadcast at run time and the rows are not
-    # shuffled again.
-    offsets = (summary.select(
-        *keys, "_chunk",
-        F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_chunks"),
-        F.coalesce(F.sum("_rows").over(across.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
+    offsets = summary.select(
+        *keys, "_chunk", F.sum("_rows").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
         F.lag("_last_value").over(across).alias("_previous_chunk_value"))
-        .filter(F.col("_chunks") > 1).drop("_chunks"))
-    joined = stepped.join(offsets, [*keys, "_chunk"], "left")
-    previous = F.when(F.col("_local_index") == 0, F.col("_previous_chunk_value")) \
-        .otherwise(F.col("_local_previous"))
-    return (joined.withColumns({
-        "event_index": F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local_index"),
-        "previous_value": previous})
-            .drop("_chunk", "_local_index", "_local_previous", "_offset",
-                  "_previous_chunk_value"))
+    previous = F.when(F.col("event_index") == 0, F.col("_previous_chunk_value")).otherwise(F.col("previous_value"))
+    return (stepped.join(offsets, [*keys, "_chunk"], "left")
+            .withColumn("previous_value", previous)
+            .withColumn("event_index", F.col("event_index") + F.coalesce("_offset", F.lit(0)))
+            .drop("_chunk", "_offset", "_previous_chunk_value"))
+
+
+def counter_rows(df: DataFrame, user_col: str = USER, session_col: str = SESSION, order: str = "row_seq",
+                 counter: str = COUNTER, carry=()) -> DataFrame:
+    """Rows that have a user, a session and a page counter, under their report names."""
+    return (df.filter(F.col(user_col).isNotNull() & F.col(session_col).isNotNull() & F.col(counter).isNotNull())
+            .select(F.col(user_col).alias("user_id"), F.col(session_col).alias("session_id"),
+                    F.col(order).alias("row_seq"), F.col(counter).cast("long").alias("page_view_order_number"), *carry))
+
+
+def counter_breaks(steps: DataFrame, carry=()) -> DataFrame:
+    """Rows whose counter falls below ``previous_value`` (``reset``) or jumps by more than 1 (``skip``)."""
+    delta = F.col("page_view_order_number") - F.col("previous_value")
+    kind = F.when(delta < 0, F.lit("reset")).when(delta > 1, F.lit("skip"))
+    return steps.withColumn("anomaly_type", kind).filter(F.col("anomaly_type").isNotNull()).select(
+        "user_id", "session_id", "row_seq", "event_index", "page_view_order_number",
+        F.col("previous_value").alias("previous_number"), delta.alias("delta"), "anomaly_type", *carry)
 
 
 def page_order_anomalies(df: DataFrame, user_col: str = USER, session_col: str = SESSION,
@@ -75,23 +82,9 @@ def page_order_anomalies(df: DataFrame, user_col: str = USER, session_col: str =
     ``reset`` when the delta is negative, ``skip`` when it is above 1. Extra
     columns in ``carry`` are passed through.
     """
-    rows = (df.filter(F.col(user_col).isNotNull() & F.col(session_col).isNotNull()
-                      & F.col(counter).isNotNull())
-            .select(F.col(user_col).alias("user_id"), F.col(session_col).alias("session_id"),
-                    F.col(order).alias("row_seq"),
-                    F.col(counter).cast("long").alias("page_view_order_number"), *carry))
-    stepped = ordered_steps(rows, ["user_id", "session_id"], "row_seq",
-                            "page_view_order_number", chunk_bits)
-    delta = F.col("page_view_order_number") - F.col("previous_number")
-    kind = F.when(F.col("delta") < 0, F.lit("reset")).when(F.col("delta") > 1, F.lit("skip"))
-    return (stepped.withColumnRenamed("previous_value", "previous_number")
-            .filter(F.col("previous_number").isNotNull())
-            .withColumn("delta", delta)
-            .withColumn("anomaly_type", kind)
-            .filter(F.col("anomaly_type").isNotNull())
-            .select("user_id", "session_id", "row_seq", "event_index",
-                    "page_view_order_number", "previous_number", "delta", "anomaly_type",
-                    *carry))
+    rows = counter_rows(df, user_col, session_col, order, counter, carry)
+    return counter_breaks(ordered_steps(rows, ["user_id", "session_id"], "row_seq", "page_view_order_number", chunk_bits),
+                          carry)
 
 
 def page_anomaly_types(anomalies: DataFrame) -> DataFrame:

@@ -70,13 +70,13 @@ def _airings(schedule: DataFrame) -> DataFrame:
 def _on_air(peaks: DataFrame, schedule: DataFrame) -> DataFrame:
     """Pairs of (peak, airing) with the peak inside the airing's closed interval.
 
-    The peaks side is a bounded top-n, so it is the broadcast side and the
-    schedule streams past it.
+    Both sides meet by the clock hour, so work grows with the airings of an hour.
     """
-    airings = _airings(schedule).select("sched_seq", "start_ts", "end_ts", *SHOW_FIELDS)
-    p = F.broadcast(peaks.select(F.col("ts").alias("_peak_ts")))
-    cond = (F.col("start_ts") <= F.col("_peak_ts")) & (F.col("_peak_ts") <= F.col("end_ts"))
-    return airings.join(p, cond, "inner")
+    hour = lambda c: F.floor(F.unix_seconds(c) / 3600)
+    airings = (_airings(schedule).select("sched_seq", "start_ts", "end_ts", *SHOW_FIELDS).filter("start_ts <= end_ts")
+               .withColumn("_hour", F.explode(F.sequence(hour("start_ts"), hour("end_ts")))))
+    p = peaks.select(F.col("ts").alias("_peak_ts"), hour("ts").alias("_hour"))
+    return airings.join(p, "_hour").filter(F.col("_peak_ts").between(F.col("start_ts"), F.col("end_ts")))
 
 
 def match_schedule(peaks: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def match_schedule(peaks: DataFrame, schedule: DataFrame) -> DataFrame:
     listed = matches.select(F.col("_peak_ts").alias("ts"),
                             F.transform("_m", lambda m: m["show"]).alias("matched_shows"))
     empty = F.array().cast(listed.schema["matched_shows"].dataType)
-    return (peaks.join(F.broadcast(listed), "ts", "left")
+    return (peaks.join(listed, "ts", "left")
             .withColumn("matched_shows", F.coalesce("matched_shows", empty)))
 
 
@@ -129,7 +129,7 @@ def explain_peaks(peaks: DataFrame, schedule: DataFrame, popular: DataFrame | No
     first_popular = F.min(F.when(F.col("_popular"), F.struct("sched_seq", *SHOW_FIELDS)))
     per_peak = (on_air.groupBy("_peak_ts")
                 .agg(F.count(F.lit(1)).alias("_matches"), first_popular.alias("_first")))
-    judged = peaks.join(F.broadcast(per_peak.withColumnRenamed("_peak_ts", "ts")), "ts", "left")
+    judged = peaks.join(per_peak.withColumnRenamed("_peak_ts", "ts"), "ts", "left")
     verdict = (F.when(F.col("_first").isNotNull(), F.lit("explained"))
                .when(F.col("_matches") > 0, F.lit("unexplained"))
                .otherwise(F.lit("no_match")))

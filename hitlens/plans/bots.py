@@ -53,7 +53,7 @@ def bot_traffic_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_bot_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per UTC hour of day split into human, declared and hidden bots."""
-    return B.hourly_bot_activity(_flagged(spark, folder))
+    return B.hourly_bot_activity(hits(spark, folder, BOT_COLUMNS))
 
 
 def bot_event_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

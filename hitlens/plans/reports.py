@@ -105,7 +105,7 @@ def hidden_bot_report(spark: SparkSession, folder: str, out_dir: str | None = No
             _write(out_dir, {"bot_events": B.bot_events(kept).select(*columns),
                              "top_bots": B.top_bots(kept),
                              "bot_breakdown": B.bot_breakdown(kept),
-                             "requests_per_hour": B.hourly_bot_activity(kept)})
+                             "requests_per_hour": B.hourly_bot_activity(kept, threshold)})
     return B.bot_events(flagged).select(*columns)
 
 

@@ -11,9 +11,8 @@ State and late rows: running aggregates keep one state row per minute or per
 late still update their minute. That state grows with the time span, not
 with traffic; pass ``lateness`` (for example ``"3 days"``) to bound it.
 Per-session and per-address state grows with the number of keys; on a
-cluster use the RocksDB state store provider. Per-key functions see only
-one micro-batch of a key's rows at a time, so a hot address or session is
-bounded by the trigger size, never by its total rows.
+cluster use the RocksDB state store provider. No job holds all of a key's rows
+of a micro-batch in memory.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +30,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hitlens.functions.flags import declared_positive
 from hitlens.functions.timeparts import utc_date
+from hitlens.operators import sequences as S
 from hitlens.operators import spikes as K
 from hitlens.operators.common import count_true, ratio
 from hitlens.operators.iforest import IsolationForestModel
@@ -190,111 +189,98 @@ COUNTER_OUTPUT = T.StructType([
     T.StructField("previous_number", T.LongType()), T.StructField("delta", T.LongType()),
     T.StructField("anomaly_type", T.StringType()),
 ])
-COUNTER_STATE = T.StructType([
+SESSION_END = T.StructType([
+    T.StructField("user_id", T.StringType()), T.StructField("session_id", T.StringType()),
     T.StructField("last_number", T.LongType()), T.StructField("rows", T.LongType()),
 ])
 
 
-def _counter_steps(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("row_seq", kind="mergesort")
-    last, seen = state.get if state.exists else (None, 0)
-    numbers = pdf["page_view_order_number"].to_numpy(dtype=np.int64)
-    previous = np.concatenate([[last if last is not None else 0], numbers[:-1]])
-    has_previous = np.ones(len(numbers), dtype=bool)
-    if last is None:
-        has_previous[0] = False
-    delta = numbers - previous
-    kind = np.where(delta < 0, "reset", np.where(delta > 1, "skip", ""))
-    keep = has_previous & (kind != "")
-    state.update((int(numbers[-1]), int(seen + len(numbers))))
-    yield pd.DataFrame({
-        "user_id": key[0], "session_id": key[1],
-        "row_seq": pdf["row_seq"].to_numpy(dtype=np.int64)[keep],
-        "event_index": (seen + np.arange(len(numbers)))[keep],
-        "page_view_order_number": numbers[keep], "previous_number": previous[keep],
-        "delta": delta[keep], "anomaly_type": kind[keep],
-    })
-
-
-def page_counter_anomaly_stream(stream: DataFrame) -> DataFrame:
-    """Counter resets and skips per (user, session) with per-session state.
-
-    Each session keeps its last counter and its number of rows. Rows must
-    arrive in ``row_seq`` order across micro-batches; within a micro-batch
-    they are sorted.
-    """
-    rows = (stream.filter(F.col("randPAS_user_agent_id").isNotNull()
-                          & F.col("randPAS_session_id").isNotNull()
-                          & F.col("page_view_order_number").isNotNull())
-            .select(F.col("randPAS_user_agent_id").alias("user_id"),
-                    F.col("randPAS_session_id").alias("session_id"),
-                    "row_seq", "page_view_order_number"))
-    return rows.groupBy("user_id", "session_id").applyInPandasWithState(
-        _counter_steps, COUNTER_OUTPUT, COUNTER_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
 def start_page_counter_anomalies(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                                  trigger=None) -> list[StreamingQuery]:
-    """Append each anomaly once to the Parquet table ``out_dir``."""
-    q = (_writer(page_counter_anomaly_stream(stream), checkpoint_dir, trigger).format("parquet")
-         .option("path", out_dir).start())
-    return [q]
+    """Write each counter reset and skip once to the table ``out_dir``.
+
+    A micro-batch goes through the batch check, which splits large sessions. Each
+    session's last counter and number of rows are kept in the checkpoint folder,
+    and the next micro-batch goes on from there. Rows must arrive in ``row_seq``
+    order across micro-batches; within one they are sorted.
+    """
+    keys = ["user_id", "session_id"]
+    found = Changelog(out_dir, ["row_seq"], COUNTER_OUTPUT)
+    ends = Changelog(f"{checkpoint_dir.rstrip('/')}/session-ends", keys, SESSION_END)
+
+    def check(rows: DataFrame, batch_id: int) -> None:
+        before = ends.latest(rows.sparkSession, before=batch_id)
+        last = F.max_by("page_view_order_number", "row_seq").alias("last_number")
+        now = rows.groupBy(*keys).agg(last, F.count(F.lit(1)).alias("new_rows"))
+        earlier = before.withColumnRenamed("last_number", "earlier_number")
+        ends.write_batch(now.join(earlier, keys, "left").select(
+            *keys, "last_number", (F.col("new_rows") + F.coalesce("rows", F.lit(0))).alias("rows")), batch_id)
+        steps = S.ordered_steps(rows, keys, "row_seq", "page_view_order_number")
+        # Only the first row of a session and its breaks need to know what came before the batch.
+        delta = F.col("page_view_order_number") - F.col("previous_value")
+        some = steps.filter((F.col("event_index") == 0) | (delta < 0) | (delta > 1)).join(earlier, keys, "left")
+        found.write_batch(S.counter_breaks(some.withColumns({
+            "previous_value": F.coalesce("previous_value", "earlier_number"),
+            "event_index": F.col("event_index") + F.coalesce("rows", F.lit(0))})), batch_id)
+
+    return [_writer(S.counter_rows(stream), checkpoint_dir, trigger).foreachBatch(check).start()]
 
 
 ALERT_OUTPUT = T.StructType([
     T.StructField("ip", T.StringType()), T.StructField("alert_row_seq", T.LongType()),
-    T.StructField("alert_ts", T.TimestampType()), T.StructField("requests", T.LongType()),
-])
-ALERT_STATE = T.StructType([
-    T.StructField("rows", T.LongType()), T.StructField("alert_row_seq", T.LongType()),
     T.StructField("alert_ts", T.TimestampType()),
 ])
+ALERT_STATE = T.StructType([T.StructField("rows", T.LongType())])
+ADDRESS_TOTAL = T.StructType([T.StructField("ip", T.StringType()), T.StructField("requests", T.LongType())])
 
 
 def _address_counter(threshold: int):
     def count_rows(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("row_seq", kind="mergesort")
-        seen, alert_seq, alert_ts = state.get if state.exists else (0, None, None)
-        total = seen + len(pdf)
-        if alert_seq is None and total > threshold:
-            row = pdf.iloc[threshold - seen]
-            alert_seq = int(row["row_seq"])
-            alert_ts = None if pd.isna(row["ts"]) else pd.Timestamp(row["ts"]).to_pydatetime()
-        state.update((int(total), alert_seq, alert_ts))
-        if alert_seq is not None:
-            yield pd.DataFrame({"ip": [key[0]], "alert_row_seq": [alert_seq],
-                                "alert_ts": pd.Series([alert_ts], dtype="object"),
-                                "requests": [int(total)]})
+        total = seen = state.get[0] if state.exists else 0
+        first = None  # the address's earliest rows, no more than it needs for an alert
+        for pdf in batches:
+            total += len(pdf)
+            if seen <= threshold:
+                first = pd.concat([first, pdf]).nsmallest(threshold + 1 - seen, "row_seq")
+        state.update((total,))
+        if seen <= threshold < total:
+            row = first.iloc[[-1]]
+            yield pd.DataFrame({"ip": [key[0]], "alert_row_seq": row["row_seq"].array, "alert_ts": row["ts"].array})
     return count_rows
 
 
 def hidden_bot_alert_stream(stream: DataFrame, threshold: int = 100) -> DataFrame:
-    """One alert per address when its row count passes ``threshold``.
-
-    Output rows are updates: the alert fields never change once set, and
-    ``requests`` is the address's running total after each micro-batch.
-    """
+    """One alert per address, on the row with which its count passes ``threshold``."""
     rows = stream.filter(F.col("ip").isNotNull()).select("ip", "row_seq", "ts")
     return rows.groupBy("ip").applyInPandasWithState(
         _address_counter(threshold), ALERT_OUTPUT, ALERT_STATE, "append",
         GroupStateTimeout.NoTimeout)
 
 
+def _alert_tables(out_dir: str) -> tuple[Changelog, Changelog]:
+    out = out_dir.rstrip("/")
+    return Changelog(f"{out}/alerts", ["ip"], ALERT_OUTPUT), Changelog(f"{out}/totals", ["ip"], ADDRESS_TOTAL)
+
+
 def start_hidden_bot_alerts(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                             threshold: int = 100, trigger=None) -> list[StreamingQuery]:
-    q = (_writer(hidden_bot_alert_stream(stream, threshold), checkpoint_dir, trigger)
-         .format("parquet").option("path", out_dir).start())
-    return [q]
+    """Write each address's alert once to ``out_dir/alerts``, and keep all
+    addresses' running totals in ``out_dir/totals``."""
+    ckpt = checkpoint_dir.rstrip("/")
+    found, running = _alert_tables(out_dir)
+    alerts = (_writer(hidden_bot_alert_stream(stream, threshold), f"{ckpt}/alerts", trigger)
+              .foreachBatch(found.write_batch).start())
+    counts = stream.filter(F.col("ip").isNotNull()).groupBy("ip").agg(F.count(F.lit(1)).alias("requests"))
+    totals = _writer(counts, f"{ckpt}/totals", trigger, "update").foreachBatch(running.write_batch).start()
+    return [alerts, totals]
 
 
 def read_counter_anomalies(spark: SparkSession, out_dir: str) -> DataFrame:
     """The anomalies a counter stream has written; empty before the first one."""
-    return spark.read.schema(COUNTER_OUTPUT).parquet(out_dir)
+    return Changelog(out_dir, ["row_seq"], COUNTER_OUTPUT).rows(spark)
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per alerted address with its alert row and latest total."""
-    updates = spark.read.schema(ALERT_OUTPUT).parquet(out_dir)
-    return updates.groupBy("ip").agg(F.min("alert_row_seq").alias("alert_row_seq"),
-                                     F.min_by("alert_ts", "alert_row_seq").alias("alert_ts"),
-                                     F.max("requests").alias("requests"))
+    alerts, totals = _alert_tables(out_dir)
+    return alerts.rows(spark).join(totals.latest(spark), "ip")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,12 @@ class Changelog:
             return spark.read.parquet(self.path)
         from pyspark.sql import types as T
         with_batch = T.StructType(list(self.schema.fields) + [T.StructField(BATCH, T.LongType())])
-        return spark.read.schema(with_batch).parquet(self.path)
+        try:
+            return spark.read.schema(with_batch).parquet(self.path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], with_batch)
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH}={batch_id}"
@@ -42,9 +48,15 @@ class Changelog:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.batch_path(batch_id))
 
-    def latest(self, spark: SparkSession) -> DataFrame:
-        """The newest row of every key over all written batches."""
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """All rows of all written batches."""
+        return self._read(spark).drop(BATCH)
+
+    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest row of every key over all written batches, or over those ``before`` one."""
         log = self._read(spark)
+        if before is not None:
+            log = log.filter(F.col(BATCH) < before)
         values = [c for c in log.columns if c not in self.keys and c != BATCH]
         newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH)).alias("_v")
         return log.groupBy(*self.keys).agg(newest).select(*self.keys, "_v.*")

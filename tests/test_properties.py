@@ -88,6 +88,36 @@ def test_hot_session_is_not_one_window_partition(spark):
         S.page_order_anomalies(df, chunk_bits=40).count()
 
 
+def test_small_sessions_stay_whole_across_chunks(spark):
+    df = spark.range(0, 4000).selectExpr("'u' AS randPAS_user_agent_id", "concat('s', id % 50) AS randPAS_session_id",
+                                         "id * 1000 AS row_seq", "id % 7 AS page_view_order_number")
+    plan = S.page_order_anomalies(df, chunk_bits=10)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1 and plan.count("Join ") == 1
+
+
+def test_rows_that_share_a_fingerprint_are_compared(spark):
+    from hitlens.operators.prepare import dedup_events
+    df = spark.createDataFrame([(i, i % 7, "x" * (i % 3)) for i in range(60)], "row_seq long, a long, b string")
+    for fingerprint in (F.xxhash64, lambda *c: c[0] % 2):
+        got = dedup_events(df, ["a", "b"], fingerprint=fingerprint).collect()
+        assert sorted(map(tuple, got)) == [(i, i % 7, "x" * (i % 3)) for i in range(21)]
+
+
+def test_bots_per_hour_match_row_flags(spark):
+    from datetime import datetime
+    from hitlens.operators import bots as B
+    rows = [(i, None if i % 17 == 0 else datetime(2025, 3, 3, i % 5), None if i % 11 == 0 else f"ip{i * i % 9}", i % 4 == 0,
+             "SomeBot" if i % 6 == 0 else "Mozilla") for i in range(300)]
+    df = spark.createDataFrame(rows, "row_seq long, ts timestamp, ip string, bot boolean, ua_header string") \
+        .selectExpr("row_seq", "ts", "ip", "CAST(bot AS int) AS ua_is_bot", "ua_header")
+    want = {}
+    for r in B.detect_hidden_bots(df, 40).filter("ts is not null").collect():
+        n = want.setdefault(r.ts.hour, [0, 0, 0, 0])
+        for k, true in enumerate((True, not r.is_bot, r.declared, r.is_hidden_bot)):
+            n[k] += true
+    assert {r[0]: list(r[1:]) for r in B.hourly_bot_activity(df, 40).collect()} == want
+
+
 def test_salted_join_of_hot_keys_equals_plain_join(spark):
     from hitlens.operators.common import join_key_aggregate
     rows = spark.range(0, 3000).select(

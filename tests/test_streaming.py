@@ -58,7 +58,7 @@ def test_counter_stream_equals_batch(spark):
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
     batch_input = _run_two_phases(spark, lambda s: jobs.start_page_counter_anomalies(
         s, f"{out}/t", ckpt))
-    streamed = sorted(spark.read.parquet(f"{out}/t").collect())
+    streamed = sorted(jobs.read_counter_anomalies(spark, f"{out}/t").collect())
     batch = sorted(S.page_order_anomalies(batch_input).collect())
     assert streamed == batch and streamed
 
@@ -89,6 +89,8 @@ def test_alert_stream_fires_once_at_the_threshold(spark):
             want[r.ip] = r.row_seq
     assert {ip: seq for ip, (seq, _) in got.items()} == want
     assert {ip: n for ip, (_, n) in got.items()} == {ip: counts[ip] for ip in want}
+    written = [r.ip for r in spark.read.parquet(f"{out}/alerts").collect()]
+    assert sorted(written) == sorted(want)
 
 
 
