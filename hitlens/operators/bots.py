@@ -78,12 +78,13 @@ def any_bot_signal(df: DataFrame, threshold: int = DEFAULT_BUSY_THRESHOLD,
     A row is a bot if declared (value > 0), if its agent is suspicious, or if
     its non-null address has more than ``threshold`` rows in the input.
     """
-    counted = add_ip_request_counts(df, keep_null_ip=True)
     field = bot_field(df)
     declared = declared_positive(field) if field else F.lit(False)
     agent = mentions_any("ua_header", words) if "ua_header" in df.columns else F.lit(False)
+    # The row signals come first, so that a job that doesn't return the agent's text doesn't shuffle it.
+    counted = add_ip_request_counts(df.withColumn(out, declared | agent), keep_null_ip=True)
     busy = F.coalesce(F.col("request_count") > threshold, F.lit(False))
-    return counted.withColumn(out, declared | agent | busy).drop("request_count")
+    return counted.withColumn(out, F.col(out) | busy).drop("request_count")
 
 
 def top_bots(flagged: DataFrame, n: int = 10) -> DataFrame:
