@@ -104,7 +104,8 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[Pattern]:
                     del by_room[room]
             else:
                 lengths, times, room = (), left, capacity
-            more = min(room // w, max(1, left // times)) if times <= left else 1
+            # With one more document a sequence is fuller, so it takes the next one too while there is room.
+            more = min(room // w, left)
             used = min(times, left // more)
             if used < times and lengths:
                 by_room.setdefault(room, []).append((lengths, times - used))

@@ -5,7 +5,7 @@ import zlib
 
 import numpy as np
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -80,6 +80,30 @@ def test_plan_places_everything_and_dominance_loses_nothing(capacity, lengths):
     assert sum(t for _, t in patterns) <= sum(t for _, t in best_fit(counts, capacity)) + 1
 
 
+def one_at_a_time(lengths, capacity) -> int:
+    """Number of sequences when each document, longest first, goes into the fullest sequence with room."""
+    rooms = []
+    for x in sorted(lengths, reverse=True):
+        room = min((r for r in rooms if r >= x), default=None)
+        if room is None:
+            room = capacity
+        else:
+            rooms.remove(room)
+        rooms.append(room - x)
+    return len(rooms)
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.integers(4, 60), st.lists(st.integers(1, 60), max_size=60), st.integers(1, 60), st.integers(0, 120))
+@example(1024, [], 100, 1000)
+@example(1024, [], 100, 4)
+@example(1024, [900, 700, 350, 350, 40], 130, 500)
+def test_best_fit_equals_packing_one_at_a_time(capacity, lengths, hot, copies):
+    lengths = [min(x, capacity) for x in lengths + [hot] * copies]
+    patterns = best_fit(np.bincount(lengths, minlength=capacity + 1), capacity)
+    assert sum(times for _, times in patterns) == one_at_a_time(lengths, capacity)
+
+
 def test_dominating_pairs_are_fixed_first():
     # 6+4 and 5+5 fill a sequence exactly, so no other use of these lengths can be better.
     counts = np.bincount([6, 4, 5, 5, 3], minlength=11)
