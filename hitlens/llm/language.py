@@ -30,6 +30,8 @@ FEATURES = 1 << 17
 NGRAMS = 4
 #: Words in a passage, and passages in a training sequence.
 PASSAGE_WORDS, PASSAGES = 30, 3
+#: Passages that a rare language has in the training sample, if it has as many texts.
+LEAST_PASSAGES = 100
 #: Words of a text handled by one step of the block-wise forward-backward pass.
 BLOCK = 64
 REMEMBERED_WORDS = 1_000_000
@@ -156,18 +158,33 @@ def fit_model(passages: list[tuple[str, list[str]]], rounds: int = 40, rate: flo
 
 
 def sample_passages(labelled: DataFrame, most: int, seed: int = 0) -> list[tuple[str, list[str]]]:
-    """At most ``most`` passages of 30 words from random places of labelled texts, by hash of the id."""
+    """Passages of 30 words from random places of labelled texts, by hash of the id.
+
+    Each language has its part of ``most`` by its number of texts, but at least
+    ``LEAST_PASSAGES``, or all its texts if there are fewer.
+    """
     chance = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
-    known = labelled.filter("lang is not null and text is not null")
-    n = known.count()
-    # A share of all rows first, so that only about as many as needed are split and ranked.
-    share = F.pmod(chance, F.lit(1 << 30)) < int((1 << 30) * min(1.0, 1.5 * most / max(n, 1)))
+    known = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\S"))
+    # One row per language. Repeated rows share a hash and count once, here and below.
+    sizes = dict(map(tuple, known.groupBy("lang").agg(F.approx_count_distinct(chance)).collect()))
+    if not sizes:
+        return []
+    wanted = {lang: max(LEAST_PASSAGES, most * n // sum(sizes.values())) for lang, n in sizes.items()}
+    # A share of each language's rows first, so that only about as many as needed are split and ranked.
+    shares = F.create_map(*(F.lit(x) for lang, n in sizes.items()
+                            for x in (lang, int((1 << 30) * min(1.0, 1.5 * wanted[lang] / n)))))
     words = F.array_remove(F.split(F.lower("text"), r"\s+"), "")
     begin = F.pmod(F.shiftright("chance", 20), F.greatest(F.size("words") - PASSAGE_WORDS, F.lit(0)) + 1) + 1
-    rows = (known.filter(share).select("lang", words.alias("words"), chance.alias("chance"))
+    rows = (known.filter(F.pmod(chance, F.lit(1 << 30)) < shares[F.col("lang")])
+            .select("lang", words.alias("words"), chance.alias("chance"))
             .select("lang", "chance", F.slice("words", begin.cast("int"), F.lit(PASSAGE_WORDS)).alias("words"))
-            .orderBy("chance", "lang").limit(most).collect())
-    return [(r["lang"], r["words"]) for r in rows]
+            .distinct().collect())
+    passages = []
+    for r in sorted(rows, key=lambda r: (r["chance"], r["lang"])):
+        if wanted[r["lang"]]:
+            wanted[r["lang"]] -= 1
+            passages.append((r["lang"], r["words"]))
+    return passages
 
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -212,8 +229,9 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def identify_languages(docs: DataFrame, held_out: Column, passages: int = 6_000) -> DataFrame:
     """Fit on rows that aren't ``held_out`` and predict all: ``doc_id, held_out, lang_pred, score``.
 
-    ``passages`` bounds the training sample. Rows with a null language teach
-    nothing; a null id counts as not held out.
+    ``passages`` bounds the training sample, apart from the least number that
+    every labelled language has in it. Rows with a null language teach nothing; a
+    null id counts as not held out.
     """
     out = F.coalesce(held_out, F.lit(False))
     model = fit_model(sample_passages(docs.filter(~out), passages))

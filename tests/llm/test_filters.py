@@ -30,6 +30,18 @@ def test_language_of_switching_and_odd_texts(spark, odd_docs, no_docs):
     assert language.predict_language(odd_docs, language.fit_model([])).filter("lang_pred <> 'und'").isEmpty()
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up texts: 5 of 20,005 are German.
+    docs = spark.range(20_005).select(F.col("id").alias("doc_id"), *(
+        F.when(F.col("id") % 4_001 == 7, german).otherwise(english).alias(name) for name, german, english in [
+            ("lang", F.lit("de"), F.lit("en")),
+            ("text", F.lit("der hund und die katze gehen heim"), F.lit("the cat and the dog went home"))]))
+    sample = Counter(lang for lang, _ in language.sample_passages(docs, 200))
+    assert sample["de"] == 5 and 190 <= sample["en"] <= 200
+    got = language.identify_languages(docs, F.lit(False), passages=200).groupBy("lang_pred").count().collect()
+    assert dict(map(tuple, got)) == {"de": 5, "en": 20_000}
+
+
 def test_quality_counts(spark, odd_docs, no_docs):
     word = re.compile(r"[^\x20\x09-\x0D]+")
 
