@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlens.llm import exact_dedup, language, mixing, packing, quality, simhash, token_counts, token_files, toxicity
+from hitlens.llm import (exact_dedup, importance, language, manifest, mixing, neighbours, packing, quality, simhash, token_counts,
+                         token_files, toxicity)
 from hitlens.llm.common import tokenizer_path
 
 
@@ -67,3 +68,35 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     sized = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("n_tokens"))
     return mixing.mix_sources(sized, F.col("n_tokens"), max_epochs=4.0)
+
+
+def proved_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest of all documents, checked against a copy in which a fifth of the texts was lower-cased.
+
+    ``folded_root`` follows from the copy's row and the original proof; it equals
+    ``root`` exactly where the row is unchanged.
+    """
+    docs, fields = _documents(spark, folder), ("doc_id", "source", "lang", "n_chars")
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    copied = F.when(_fold(5) == 0, F.translate("text", upper, lower)).otherwise(F.col("text"))
+    leaf = manifest.row_digest(*fields, "text")
+    leaves = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(
+        copied.eqNullSafe(F.col("text")), leaf).otherwise(manifest.row_digest(*fields, copied)).alias("copied_leaf"))
+    proved = manifest.prove_rows(leaves)
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level["before"], level["after"])), "")
+    return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         manifest.fold(F.col("copied_leaf"), F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents drawn by importance for the benchmark's texts, by single words."""
+    target = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return importance.resample(_documents(spark, folder), target, percent=10, ngram=1, n_buckets=10_000, min_words=20, seed=2024).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    found = neighbours.nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 100 == 0, k=10)
+    return found.withColumnRenamed("distance", "score")
