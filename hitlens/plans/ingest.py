@@ -1,74 +1,36 @@
 """Ingest daily log files of both layouts into one typed table partitioned by day.
 
-Late hits bring earlier days into later files, so a day's rows come from several
-files. The table is therefore partitioned by day and, within it, by daily file.
-Writes use dynamic partition overwrite: a rerun rewrites what its own files
-brought and neither duplicates rows nor touches those of other files. Files may
-be ingested one by one, in any order and repeatedly.
-
-Rows whose time cannot be read go to a quarantine table with the row as it came.
+Files may be ingested one by one, in any order and repeatedly: each delivery of a
+file replaces all rows of its earlier ones (see ``hitlens.sources.store``). Rows whose
+time cannot be read go to a quarantine table with the row as it came.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from hitlens.functions.timeparts import utc_date
 from hitlens.session import scratch_folder
-from hitlens.sources.log import (LOG_COLUMNS, LOG_SCHEMA, RAW_ROW, LogTables, read_daily_files,
-                                read_log_files)
+from hitlens.sources.log import LOG_COLUMNS, list_files, read_daily_files, read_log_files
+from hitlens.sources.store import LogStore
 
 TYPED_COLUMNS = ["row_seq", "src_file", "ts", "date",
                  *[c for c in LOG_COLUMNS if c not in ("row_seq", "src_file", "ts")]]
 
-# Quarantined rows: the typed columns without a date, the raw time text and the raw row.
-QUARANTINE_SCHEMA = T.StructType(
-    [f for f in LOG_SCHEMA.fields if f.name != "src_file"]
-    + [T.StructField("ts_text", T.StringType()), T.StructField(RAW_ROW, T.StringType()), T.StructField("src_file", T.StringType())])
-
-
-def normalize_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a typed log that keeps ``ts_text`` into (readable, quarantined)."""
-    dated = raw.withColumn("date", utc_date("ts"))
-    good = dated.filter(F.col("ts").isNotNull()).select(*TYPED_COLUMNS)
-    bad = dated.filter(F.col("ts").isNull()).drop("date")
-    return good, bad
-
-
-def write_log(good: DataFrame, bad: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write readable rows by date and daily file, and quarantined rows by daily
-    file to their own table.
-
-    Both writes replace only the partitions they produce (dynamic partition
-    overwrite), so ingesting a file again rewrites that file's rows alone.
-    """
-    log_path, quarantine_path = f"{out_dir.rstrip('/')}/log", f"{out_dir.rstrip('/')}/quarantine"
-    (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "src_file").parquet(log_path))
-    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("src_file").parquet(quarantine_path))
-    return log_path, quarantine_path
-
 
-def read_ingested(spark: SparkSession, log_path: str) -> DataFrame:
-    """The written log; its schema is declared, so file names never read as numbers or dates."""
-    schema = T.StructType([*LOG_SCHEMA.fields, T.StructField("date", T.DateType())])
-    return spark.read.schema(schema).parquet(log_path).select(*TYPED_COLUMNS)
+def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The log that was ingested into ``out_dir``."""
+    return LogStore(spark, out_dir).log().select(*TYPED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The quarantined rows written by an ingest into ``out_dir``; empty, with
-    its columns, when no row needed quarantine (no data file is written then)."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out_dir.rstrip('/')}/quarantine")
+    """The quarantined rows of an ingest into ``out_dir``; empty, with its columns, when there are none."""
+    return LogStore(spark, out_dir).quarantine().drop("source", "load")
 
 
 def ingest_files(spark: SparkSession, paths, out_dir: str) -> DataFrame:
-    """Ingest the given daily files and return the written log table."""
-    good, bad = normalize_log(read_log_files(spark, paths, keep_ts_text=True))
-    log_path, _ = write_log(good, bad, out_dir)
-    return read_ingested(spark, log_path)
+    """Ingest the given daily files and return the whole ingested log."""
+    LogStore(spark, out_dir).load(read_log_files(spark, paths, keep_ts_text=True))
+    return read_ingested(spark, out_dir)
 
 
 def ingest_daily_folder(spark: SparkSession, landing: str, out_dir: str,
@@ -77,14 +39,13 @@ def ingest_daily_folder(spark: SparkSession, landing: str, out_dir: str,
 
     Unreadable files are skipped; the job fails when none can be read.
     """
-    good, bad = normalize_log(read_daily_files(spark, landing, pattern, keep_ts_text=True))
-    log_path, _ = write_log(good, bad, out_dir)
-    return read_ingested(spark, log_path)
+    LogStore(spark, out_dir).load(read_daily_files(spark, landing, pattern, keep_ts_text=True))
+    return read_ingested(spark, out_dir)
 
 
 def ingest_daily_logs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest both log tables of the folder into ``out_dir`` (by default a new
-    folder below the checkpoint root) and return the typed log."""
-    tables = LogTables.in_folder(folder)
+    """Ingest the log of the folder into ``out_dir`` (by default a new folder below
+    the checkpoint root) and return the typed log."""
     target = out_dir or scratch_folder(spark, "ingested-log")
-    return ingest_files(spark, [tables.hits, tables.hits_legacy], target)
+    tables = list_files(spark, folder, "hits*.parquet")
+    return ingest_files(spark, tables, target) if tables else ingest_daily_folder(spark, folder, target)

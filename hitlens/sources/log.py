@@ -11,9 +11,10 @@ reaches the Parquet reader.
 from __future__ import annotations
 
 import logging
-
+import re
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -164,15 +165,17 @@ def read_legacy_hits(spark: SparkSession, path: str, columns=None,
     return df.select(*base, *extra)
 
 
-def read_log(spark: SparkSession, hits_path: str, legacy_path: str | None,
+def read_log(spark: SparkSession, hits_path: str | None, legacy_path: str | None,
              columns=None) -> DataFrame:
-    """The whole log: both layouts unioned by column name.
+    """The whole log: both layouts unioned by column name, or one of them if the other has no path.
 
     ``columns`` limits the read; Catalyst prunes each scan to what the
     converted columns need. When the bot field is read, ``ua_is_bot_value``
     carries its exact numeric reading, so bot rules also see fractional
     legacy text that the whole-number ``ua_is_bot`` cannot hold.
     """
+    if hits_path is None:
+        return read_legacy_hits(spark, legacy_path, columns, with_bot_value=True)
     current = read_hits(spark, hits_path, columns)
     if legacy_path is None:
         return current
@@ -192,36 +195,52 @@ def _is_legacy_schema(schema: T.StructType) -> bool:
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Paths of the files in ``folder`` matching a glob, on any file system.
+    """Direct entries of ``folder`` matching a glob, on any file system.
 
-    Uses the binary-file source with only its path column, which lists files
-    without reading their contents.
+    An entry is a Parquet file, or a folder of part files as Spark writes one.
+    The binary-file source lists them without reading their contents.
     """
-    listing = (spark.read.format("binaryFile")
-               .option("pathGlobFilter", pattern)
-               .option("recursiveFileLookup", "false")
-               .load(folder)
-               .select("path"))
-    return sorted(r.path for r in listing.collect())
+    base = folder.rstrip("/")
+    try:
+        files = spark.read.format("binaryFile").load(f"{base}/{pattern}").select("path").collect()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    within = re.sub(r"^[a-z0-9]+:(//[^/]*)?", "", base) + "/"
+
+    def entry(path: str) -> str:
+        start = path.find(within)
+        end = path.find("/", start + len(within)) if start >= 0 else -1
+        return path if end < 0 else path[:end]
+
+    return sorted({entry(r.path) for r in files})
 
 
 #: What Spark says of a file that is no readable Parquet file. Other errors, such as storage failures, are raised.
 UNREADABLE = ("is not a Parquet file", "Could not read footer", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
+MIXED_LAYOUTS = "CANNOT_MERGE_SCHEMAS"
 
 
-def sort_by_layout(spark: SparkSession, paths) -> tuple[list[str], list[str], list[str]]:
-    """Split log files into (current layout, older layout, unreadable) by their footers."""
-    current, legacy, unreadable = [], [], []
-    for path in paths:
-        try:
-            schema = spark.read.parquet(path).schema
-        except Exception as e:
-            if not any(sign in str(e) for sign in UNREADABLE):
-                raise
-            unreadable.append(path)
-        else:
-            (legacy if _is_legacy_schema(schema) else current).append(path)
-    return current, legacy, unreadable
+def open_by_layout(spark: SparkSession, paths) -> tuple[list[DataFrame], list[str]]:
+    """Open log files in groups of one layout: a DataFrame for each group, and the unreadable files.
+
+    Spark reads the footers of a group in one job on the executors. A group that mixes
+    layouts or holds an unreadable file is halved, so a log that changed its layout
+    once takes a few jobs, however many files it has.
+    """
+    paths = list(paths)
+    if not paths:
+        return [], []
+    try:
+        return [spark.read.option("mergeSchema", "true").parquet(*paths)], []
+    except Exception as e:
+        if not any(sign in str(e) for sign in (*UNREADABLE, MIXED_LAYOUTS)):
+            raise
+    if len(paths) == 1:
+        return [], paths
+    halves = [open_by_layout(spark, part) for part in (paths[:len(paths) // 2], paths[len(paths) // 2:])]
+    return halves[0][0] + halves[1][0], halves[0][1] + halves[1][1]
 
 
 def read_log_files(spark: SparkSession, paths, keep_ts_text: bool = False,
@@ -229,7 +248,7 @@ def read_log_files(spark: SparkSession, paths, keep_ts_text: bool = False,
     """Read log files of either layout as one typed log.
 
     A file that is no readable Parquet file is skipped with a warning that names
-    it (``sort_by_layout`` returns such files); any other error is raised, also
+    it (``open_by_layout`` returns such files); any other error is raised, also
     damage met while reading rows. The other files are grouped by layout, each
     group is read in one scan and converted, and the groups are unioned by
     column name. Raises when no file can be read.
@@ -237,19 +256,17 @@ def read_log_files(spark: SparkSession, paths, keep_ts_text: bool = False,
     ``keep_ts_text`` adds the raw time text and ``raw_row``, the row as it came,
     as JSON. ``with_bot_value`` adds ``ua_is_bot_value`` (see ``read_log``).
     """
-    current, legacy, unreadable = sort_by_layout(spark, paths)
+    groups, unreadable = open_by_layout(spark, paths)
     if unreadable:
         logging.getLogger(__name__).warning("skipped unreadable log files: %s", ", ".join(unreadable))
-    if not current and not legacy:
+    if not groups:
         raise FileNotFoundError(f"no readable log file among {list(paths)!r}")
     parts = []
-    reader = spark.read.option("mergeSchema", "true")
-    for files, convert in ((current, _current_to_typed), (legacy, legacy_to_typed)):
-        if files:
-            raw = reader.parquet(*files)
-            typed = convert(raw.withColumn(RAW_ROW, F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))
-            parts.append(typed.select(*LOG_COLUMNS, *(["ts_text", RAW_ROW] if keep_ts_text else []),
-                                      *([BOT_VALUE] if with_bot_value else [])))
+    for raw in groups:
+        convert = legacy_to_typed if _is_legacy_schema(raw.schema) else _current_to_typed
+        typed = convert(raw.withColumn(RAW_ROW, F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))
+        parts.append(typed.select(*LOG_COLUMNS, *(["ts_text", RAW_ROW] if keep_ts_text else []),
+                                  *([BOT_VALUE] if with_bot_value else [])))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -61,12 +61,11 @@ class Changelog:
         newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH)).alias("_v")
         return log.groupBy(*self.keys).agg(newest).select(*self.keys, "_v.*")
 
-    def last_batch(self, spark: SparkSession) -> DataFrame:
-        """All rows of the newest batch, for sinks that write a full state per batch.
+    def newest(self, spark: SparkSession) -> int:
+        """Number of the newest batch, found by its files, which a batch without rows has too; -1 before the first."""
+        batches = (re.search(rf"/{BATCH}=(\d+)/", path) for path in self._read(spark).inputFiles())
+        return max((int(m[1]) for m in batches if m), default=-1)
 
-        The newest batch is found by its files, which a batch without rows has too.
-        """
-        log = self._read(spark)
-        batches = (re.search(rf"/{BATCH}=(\d+)/", path) for path in log.inputFiles())
-        newest = max((int(m[1]) for m in batches if m), default=-1)
-        return log.filter(F.col(BATCH) == newest).drop(BATCH)
+    def last_batch(self, spark: SparkSession) -> DataFrame:
+        """All rows of the newest batch, for sinks that write a full state per batch."""
+        return self._read(spark).filter(F.col(BATCH) == self.newest(spark)).drop(BATCH)
