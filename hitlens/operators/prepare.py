@@ -74,6 +74,21 @@ def dedup_events(df: DataFrame, data_columns=DATA_COLUMNS, order: str = "row_seq
     return marked.join(shared, "_print", "left_anti").select(*df.columns).union(compared)
 
 
+def resent_rows(df: DataFrame, data_columns=DATA_COLUMNS, order: str = "row_seq") -> DataFrame:
+    """The ``order`` values of rows equal to an earlier row in every data column.
+
+    ``order`` must be unique. The whole log moves only as 64-bit fingerprints; rows
+    that share one are written once and compared in full.
+    """
+    data = [c for c in data_columns if c in df.columns]
+    marked = df.select(order, *data, F.xxhash64(*data).alias("_print"))
+    shared = materialize(marked.groupBy("_print").agg(F.count(F.lit(1)).alias("_rows"))
+                         .filter("_rows > 1").select("_print"), "shared-row-prints")
+    compared = materialize(marked.join(shared, "_print", "left_semi").drop("_print"), "rows-with-copies")
+    first = compared.groupBy(*data).agg(F.min(order).alias(order)).select(order)
+    return compared.select(order).join(first, order, "left_anti")
+
+
 def resent_copies(df: DataFrame, data_columns=DATA_COLUMNS) -> DataFrame:
     """Groups of equal rows with more than one member: data columns and ``copies``."""
     data = [c for c in (*data_columns, BOT_VALUE) if c in df.columns]

@@ -188,7 +188,8 @@ def read_log(spark: SparkSession, hits_path: str | None, legacy_path: str | None
     return current.unionByName(legacy)
 
 
-def _is_legacy_schema(schema: T.StructType) -> bool:
+def is_legacy_schema(schema: T.StructType) -> bool:
+    """Whether rows of this schema come from the older exporter."""
     names = set(schema.fieldNames())
     ts_type = schema["ts"].dataType if "ts" in names else None
     return LEGACY_SESSION_COLUMN in names or isinstance(ts_type, T.StringType)
@@ -263,7 +264,7 @@ def read_log_files(spark: SparkSession, paths, keep_ts_text: bool = False,
         raise FileNotFoundError(f"no readable log file among {list(paths)!r}")
     parts = []
     for raw in groups:
-        convert = legacy_to_typed if _is_legacy_schema(raw.schema) else _current_to_typed
+        convert = legacy_to_typed if is_legacy_schema(raw.schema) else _current_to_typed
         typed = convert(raw.withColumn(RAW_ROW, F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))
         parts.append(typed.select(*LOG_COLUMNS, *(["ts_text", RAW_ROW] if keep_ts_text else []),
                                   *([BOT_VALUE] if with_bot_value else [])))

@@ -20,6 +20,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -275,6 +276,83 @@ def start_hidden_bot_alerts(stream: DataFrame, out_dir: str, checkpoint_dir: str
     return [alerts, totals]
 
 
+BURST_STATE = T.StructType([T.StructField("alerted", T.BooleanType()), T.StructField("times", T.BinaryType())])
+
+
+def _bursts(times: np.ndarray, limit: int, length: int) -> bool:
+    """Whether more than ``limit`` of the times lie within ``length``."""
+    times = np.sort(times)
+    return len(times) > limit and bool((times[limit:] - times[:-limit] < length).any())
+
+
+def _until_burst(rows: np.ndarray, limit: int, length: int) -> tuple[np.ndarray, bool]:
+    """The rows (file position, time) in file order, up to the one that makes them a burst, if any does."""
+    rows = rows[np.argsort(rows[:, 0], kind="stable")]
+    if not _bursts(rows[:, 1], limit, length):
+        return rows, False
+    calm, burst = limit, len(rows)
+    while burst - calm > 1:
+        middle = (calm + burst) // 2
+        calm, burst = (calm, middle) if _bursts(rows[:middle, 1], limit, length) else (middle, burst)
+    return rows[:burst], True
+
+
+def _burst_watcher(limit: int, seconds: int, with_timer: bool):
+    length = seconds * 1_000_000
+
+    def watch(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        alerted, kept = state.get if state.exists else (False, b"")
+        if state.hasTimedOut:
+            state.remove()
+            return
+        if alerted:
+            return
+        # Rows seen earlier come before all others. While an address is calm, it has few rows in any minute.
+        times = np.frombuffer(kept, np.int64)
+        rows = np.stack([np.full(len(times), -1), times], axis=1)
+        for pdf in batches:
+            at = pdf["at"].to_numpy(np.int64)
+            rows, alerted = _until_burst(np.concatenate([rows, np.stack([pdf["row_seq"].to_numpy(np.int64), at], axis=1)]), limit, length)
+        if alerted:
+            state.update((True, b""))
+            yield pd.DataFrame({"ip": [key[0]], "alert_row_seq": rows[-1:, 0], "alert_ts": pd.to_datetime(rows[-1:, 1], unit="us", utc=True)})
+            return
+        times = rows[:, 1]
+        if with_timer:
+            watermark = state.getCurrentWatermarkMs()
+            times = times[times > watermark * 1000 - length]
+            state.setTimeoutTimestamp(max(int(times.max(initial=0)) // 1000, watermark) + seconds * 1000)
+        state.update((False, times.tobytes()))
+    return watch
+
+
+def burst_alert_stream(stream: DataFrame, limit: int = 100, seconds: int = 60, lateness: str | None = None) -> DataFrame:
+    """One alert per address, on the row with which more than ``limit`` of its requests lie within ``seconds``.
+
+    Late rows count at their own time. The state has the times of an address's rows
+    until it alerts. With ``lateness``, rows later than that are dropped, and a timer
+    removes the times that no row can meet any more.
+    """
+    if limit < 1 or seconds < 1:
+        raise ValueError("limit and seconds must be positive")
+    rows = _with_lateness(stream.filter("ip is not null and ts is not null").select("ip", "row_seq", "ts"), lateness)
+    return rows.withColumn("at", F.unix_micros("ts")).groupBy("ip").applyInPandasWithState(
+        _burst_watcher(limit, seconds, lateness is not None), ALERT_OUTPUT, BURST_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout if lateness else GroupStateTimeout.NoTimeout)
+
+
+def start_burst_alerts(stream: DataFrame, out_dir: str, checkpoint_dir: str, limit: int = 100, seconds: int = 60,
+                       lateness: str | None = None, trigger=None) -> list[StreamingQuery]:
+    """Write each address's burst alert once to ``out_dir``; see ``burst_alert_stream``."""
+    alerts = burst_alert_stream(stream, limit, seconds, lateness)
+    return [_writer(alerts, checkpoint_dir, trigger).foreachBatch(Changelog(out_dir, ["ip"], ALERT_OUTPUT).write_batch).start()]
+
+
+def read_burst_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``ip, alert_row_seq, alert_ts`` of the addresses that have alerted."""
+    return Changelog(out_dir, ["ip"], ALERT_OUTPUT).rows(spark)
+
+
 def read_counter_anomalies(spark: SparkSession, out_dir: str) -> DataFrame:
     """The anomalies a counter stream has written; empty before the first one."""
     return Changelog(out_dir, ["row_seq"], COUNTER_OUTPUT).rows(spark)
