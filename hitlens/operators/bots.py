@@ -179,7 +179,7 @@ def bot_use_by_period(df: DataFrame, period: Column, name: str, threshold: int =
 
 
 def hourly_bot_activity(df: DataFrame, threshold: int = DEFAULT_BUSY_THRESHOLD) -> DataFrame:
-    """Per UTC hour of day: all rows and the human, declared and hidden rows."""
+    """Per UTC hour of day: all rows that have an address, and the human, declared and hidden ones among them."""
     return bot_use_by_period(df, utc_hour("ts"), "hour", threshold)
 
 

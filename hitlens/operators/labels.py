@@ -41,7 +41,7 @@ def label_hits(log: DataFrame, busy_threshold: int = DEFAULT_BUSY_THRESHOLD) ->
     counted = join_key_aggregate(log, busy, "ip", "request_count", "left")
     by_row = counted.select("row_seq", F.explode(_of_row(log, F.col("request_count").isNotNull())).alias("label"))
 
-    resent = materialize(resent_rows(log), "resent-hits")
+    resent = resent_rows(log)
     counters = (log.select("row_seq", USER, SESSION, COUNTER, "ua_is_bot").filter(~declared_exactly_one("ua_is_bot"))
                 .join(resent, "row_seq", "left_anti"))
     breaks = page_order_anomalies(materialize(counters, "checked-counters"))

@@ -50,43 +50,33 @@ def normalize_devices(df: DataFrame) -> DataFrame:
     return out.withColumns(fills)
 
 
-def dedup_events(df: DataFrame, data_columns=DATA_COLUMNS, order: str = "row_seq",
-                 fingerprint=F.xxhash64) -> DataFrame:
-    """Drop rows equal to an earlier row (by ``order``) in every data column.
-
-    Equality is exact: null equals null and lists compare element by element. The
-    exact reading of the bot text counts as data where the log carries it.
-    Rows whose 64-bit fingerprint no other row has are proven unique and pass.
-    The few others are compared in full: grouped by their data columns, of which
-    each group keeps the smallest ``order`` with its locating columns. That
-    combines map-side, so a large group of copies is reduced before the shuffle.
-    """
-    data = [c for c in (*data_columns, BOT_VALUE) if c in df.columns]
-    require_columns(df, [order])
-    locators = [c for c in df.columns if c not in data and c != order]
-    first = F.min(F.struct(F.col(order), *[F.col(c) for c in locators])).alias("_first")
-    marked = df.withColumn("_print", fingerprint(*[F.col(c) for c in data]))
-    shared = materialize(marked.groupBy("_print").agg(F.count(F.lit(1)).alias("_rows"))
-                         .filter("_rows > 1").select("_print"), "shared-row-prints")
-    kept = marked.join(shared, "_print", "left_semi").groupBy(*data).agg(first)
-    compared = kept.select(*[F.col(f"_first.{c}").alias(c) if c == order or c in locators
-                             else F.col(c) for c in df.columns])
-    return marked.join(shared, "_print", "left_anti").select(*df.columns).union(compared)
-
-
-def resent_rows(df: DataFrame, data_columns=DATA_COLUMNS, order: str = "row_seq") -> DataFrame:
+def resent_rows(df: DataFrame, data_columns=DATA_COLUMNS, order: str = "row_seq",
+                fingerprint=F.xxhash64) -> DataFrame:
     """The ``order`` values of rows equal to an earlier row in every data column.
 
-    ``order`` must be unique. The whole log moves only as 64-bit fingerprints; rows
-    that share one are written once and compared in full.
+    Equality is exact: null equals null and lists compare element by element. ``order``
+    must be unique. The whole log moves only as 64-bit fingerprints; rows that share
+    one are written once and compared in full.
     """
+    require_columns(df, [order])
     data = [c for c in data_columns if c in df.columns]
-    marked = df.select(order, *data, F.xxhash64(*data).alias("_print"))
+    marked = df.select(order, *data).withColumn("_print", fingerprint(*[F.col(c) for c in data]))
     shared = materialize(marked.groupBy("_print").agg(F.count(F.lit(1)).alias("_rows"))
                          .filter("_rows > 1").select("_print"), "shared-row-prints")
     compared = materialize(marked.join(shared, "_print", "left_semi").drop("_print"), "rows-with-copies")
     first = compared.groupBy(*data).agg(F.min(order).alias(order)).select(order)
-    return compared.select(order).join(first, order, "left_anti")
+    return materialize(compared.select(order).join(first, order, "left_anti"), "resent-rows")
+
+
+def dedup_events(df: DataFrame, data_columns=DATA_COLUMNS, order: str = "row_seq",
+                 fingerprint=F.xxhash64) -> DataFrame:
+    """Drop rows equal to an earlier row (by ``order``) in every data column (see ``resent_rows``).
+
+    The exact reading of the bot text counts as data where the log carries it. The log
+    moves in full once at most, when its copies are too many to be sent to every task.
+    """
+    copies = resent_rows(df, (*data_columns, BOT_VALUE), order, fingerprint)
+    return df.join(copies, order, "left_anti").select(*df.columns)
 
 
 def resent_copies(df: DataFrame, data_columns=DATA_COLUMNS) -> DataFrame:

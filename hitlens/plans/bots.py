@@ -8,7 +8,7 @@ from hitlens.functions.flags import declared_nonzero, declared_positive
 from hitlens.operators import bots as B
 from hitlens.plans.tables import hits
 from hitlens.sources.log import LogTables
-from hitlens.sources.sinks import write_csv_report
+from hitlens.plans.exports import export_rows
 
 BOT_COLUMNS = ["row_seq", "ts", "ip", "ua_header", "ua_is_bot"]
 
@@ -57,12 +57,10 @@ def hourly_bot_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bot_event_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Every declared or hidden bot row; with ``out_dir``, also written there as CSV."""
+    """Every declared or hidden bot row, also written as CSV (by default below the checkpoint folder)."""
     rows = B.bot_events(_flagged(spark, folder)).select(
         "row_seq", "ts", "ip", "ua_header", "ua_is_bot", "request_count", "is_hidden_bot")
-    if out_dir:
-        write_csv_report(rows, out_dir, "bot_events")
-    return rows
+    return export_rows(rows, "bot_events", out_dir)
 
 
 def bot_flag_value_profile(spark: SparkSession, folder: str) -> DataFrame:

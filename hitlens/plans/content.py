@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitlens.operators import completeness as N
 from hitlens.plans.tables import hits
-from hitlens.sources.sinks import write_csv_report
+from hitlens.plans.exports import export_rows
 
 MISSING_COLUMNS = ["row_seq", "ts", "node_id", *N.CONTENT_COLUMNS]
 
@@ -16,12 +16,10 @@ def _missing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_node_rows(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Rows lacking a content id with content evidence; with ``out_dir``, also
-    written there as CSV with the author lists as text."""
+    """Rows lacking a content id with content evidence, also written as CSV with
+    the author lists as text (by default below the checkpoint folder)."""
     rows = _missing(spark, folder).select("row_seq", "ts", *N.CONTENT_COLUMNS)
-    if out_dir:
-        write_csv_report(rows, out_dir, "missing_node_rows")
-    return rows
+    return export_rows(rows, "missing_node_rows", out_dir)
 
 
 def missing_node_reasons(spark: SparkSession, folder: str) -> DataFrame:

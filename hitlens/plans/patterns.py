@@ -59,6 +59,6 @@ def hour_activity_report(spark: SparkSession, folder: str, day: str = "2025-03-0
     target = out_dir or scratch_folder(spark, "hour-activity")
     write_csv_report(A.hour_summary(rows, day, int(hour)), target, "hour_summary")
     write_csv_report(A.hour_top_ips(rows, day, int(hour)), target, "hour_top_ips")
-    heavy = active.filter("is_heavy").select("ip", "is_bot")
-    write_csv_report(rows.join(heavy, ["ip", "is_bot"], "left_semi"), target, "heavy_rows")
+    # An address that is heavy under one bot flag is reviewed with all its rows.
+    write_csv_report(rows.join(active.filter("is_heavy").select("ip"), "ip", "left_semi"), target, "heavy_rows")
     return active

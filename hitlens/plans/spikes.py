@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitlens.functions.flags import bot_field, declared_positive
+from hitlens.functions.timeparts import floor_time
 from hitlens.operators import spikes as K
-from hitlens.operators.bots import any_bot_signal
-from hitlens.operators.prepare import dedup_events
+from hitlens.operators.bots import DEFAULT_BUSY_THRESHOLD, flag_suspicious_agents, ip_request_counts
+from hitlens.operators.prepare import resent_rows
 from hitlens.plans.tables import hits, schedule
 from hitlens.session import materialize
 
@@ -75,10 +77,14 @@ def programme_airing_traffic(spark: SparkSession, folder: str) -> DataFrame:
 def human_page_views_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Page views per minute without resent copies and without bot traffic.
 
-    Bots are judged on all rows first. Copies share every data column, so
-    they share the bot verdict, the event and the time; filtering to page
-    views before deduplicating gives the same result on fewer rows.
+    Busy addresses are judged on all rows. Copies share every data column, so they are
+    looked for among the remaining page views only. These are counted per minute and
+    address before they meet the busy addresses.
     """
-    people = any_bot_signal(hits(spark, folder)).filter(~F.col("is_bot")).drop("is_bot")
-    views = people.filter((F.col("event") == K.PAGE_VIEW) & F.col("ts").isNotNull())
-    return K.activity_by_minute(dedup_events(views))
+    log = hits(spark, folder)
+    busy = materialize(ip_request_counts(log).filter(F.col("request_count") > DEFAULT_BUSY_THRESHOLD).select("ip"), "busy-addresses")
+    views = flag_suspicious_agents(log.filter((F.col("event") == K.PAGE_VIEW) & F.col("ts").isNotNull()
+                                              & ~declared_positive(bot_field(log)))).filter("not suspicious_ua")
+    people = views.select("row_seq", "ts", "ip").join(resent_rows(views), "row_seq", "left_anti")
+    per_address = people.groupBy(floor_time("ts", 60).alias("ts"), "ip").agg(F.count(F.lit(1)).alias("requests"))
+    return per_address.join(busy, "ip", "left_anti").groupBy("ts").agg(F.sum("requests").alias("requests"))

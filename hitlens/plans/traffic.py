@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitlens.operators import activity as A
 from hitlens.operators.prepare import add_time_parts
 from hitlens.plans.tables import hits, whole_log
-from hitlens.sources.sinks import write_csv_report
+from hitlens.plans.exports import export_rows
 from hitlens.sources.log import LogTables, read_hits, read_legacy_hits
 
 PROFILE_COLUMNS = ["row_seq", "ts", "ip", "ua_is_bot"]
@@ -106,12 +106,10 @@ def _night_events(log: DataFrame, threshold: int) -> DataFrame:
 
 def heavy_hitter_events(spark: SparkSession, folder: str, threshold: int = 100,
                         out_dir: str | None = None) -> DataFrame:
-    """Every night row of the night heavy-hitter addresses, for review; with
-    ``out_dir``, also written there as CSV."""
+    """Every night row of the night heavy-hitter addresses, for review, also written
+    as CSV (by default below the checkpoint folder)."""
     rows = _night_events(hits(spark, folder, PROFILE_COLUMNS + ["ua_header"]), threshold)
-    if out_dir:
-        write_csv_report(rows, out_dir, "night_heavy_hitter_events")
-    return rows
+    return export_rows(rows, "night_heavy_hitter_events", out_dir)
 
 
 def hour_heavy_hitter_events(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,

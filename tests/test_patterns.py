@@ -8,6 +8,7 @@ import pytest
 from hitlens.operators import patterns as P
 from hitlens.plans import patterns as jobs
 from hitlens.plans.tables import whole_log
+from tests.rows import log_frame, utc
 
 START = datetime(2025, 3, 3, 12, 0)
 
@@ -58,6 +59,14 @@ def test_reports(spark, tiny, scratch):
         jobs.hour_activity_report(spark, tiny, "2025-03-04", 24)
 
 
+def test_a_heavy_address_is_reviewed_with_all_its_rows(spark, scratch):
+    rows = [{"ts": utc(2025, 3, 4, 3, i % 60), "ip": ip, "ua_is_bot": bot} for ip, bot, n in (("a", 0, 5), ("a", 1, 2), ("b", 0, 2)) for i in range(n)]
+    log_frame(spark, rows).write.parquet(f"{scratch}/hits.parquet")
+    got = jobs.hour_activity_report(spark, scratch, threshold=3, out_dir=f"{scratch}/out")
+    assert {(r.ip, r.is_bot, r.requests, r.is_heavy) for r in got.collect()} == {("a", False, 5, True), ("a", True, 2, False), ("b", False, 2, False)}
+    assert [r.ip for r in spark.read.csv(f"{scratch}/out/heavy_rows", header=True).collect()] == ["a"] * 7
+
+
 def test_rows_that_differ_in_fractional_bot_text_are_no_copies(spark):
     from hitlens.operators.prepare import dedup_events
 

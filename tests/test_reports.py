@@ -1,4 +1,4 @@
-"""Report jobs write their CSV folders; the forest report stamps its file names."""
+"""Report jobs write their CSV folders with the rows they return; the forest report stamps its file names."""
 
 import os
 import re
@@ -23,14 +23,37 @@ REPORTS = {
 }
 
 
+def _csv(spark, *path):
+    return spark.read.csv(os.path.join(*path), header=True, escape='"', multiLine=True)
+
+
 @pytest.mark.parametrize("job", list(REPORTS), ids=lambda j: j.__name__)
 def test_report_writes_its_folders(spark, tiny, scratch, job):
-    result = job(spark, tiny, out_dir=scratch)
-    assert result.columns
-    written = set(os.listdir(scratch))
-    assert set(REPORTS[job]) <= written
-    for name in REPORTS[job]:
-        assert any(f.endswith(".csv") for f in os.listdir(os.path.join(scratch, name)))
+    # The small log has no address with a hundred hits at night.
+    result = job(spark, tiny, out_dir=scratch, **({"threshold": 5} if job is reports.night_activity_report else {}))
+    assert set(os.listdir(scratch)) == set(REPORTS[job])
+    sizes = {name: _csv(spark, scratch, name).count() for name in REPORTS[job]}
+    # One of the reports holds the rows that the job returns.
+    assert result.count() in sizes.values() and all(sizes.values())
+
+
+def test_reports_hold_what_single_jobs_return(spark, tiny, scratch):
+    from hitlens.operators import bots as B
+    from hitlens.plans.tables import whole_log
+    reports.hidden_bot_report(spark, tiny, out_dir=scratch)
+    flagged = B.detect_hidden_bots(whole_log(spark, tiny, ["row_seq", "ts", "ip", "ua_header", "ua_is_bot"]))
+    top = [(r.ip, str(r.total_requests), str(r.is_hidden).lower()) for r in B.top_bots(flagged).collect()]
+    assert [(r.ip, r.total_requests, r.is_hidden) for r in _csv(spark, scratch, "top_bots").collect()] == top
+    split = _csv(spark, scratch, "bot_breakdown").first().asDict()
+    assert {k: float(v) for k, v in split.items()} == pytest.approx(B.bot_breakdown(flagged).first().asDict())
+
+
+def test_files_go_to_a_new_folder_by_default(spark, tiny, caplog):
+    with caplog.at_level("INFO", "hitlens.reports"):
+        reports.missing_content_report(spark, tiny)
+        reports.missing_content_report(spark, tiny)
+    folders = {r.getMessage().removeprefix("reports written to ") for r in caplog.records}
+    assert len(folders) == 2 and all(_csv(spark, f, "missing_node_rows").count() for f in folders)
 
 
 def test_outlier_report_stamps_names_and_writes_flagged_buckets(spark, tiny, scratch):
