@@ -10,6 +10,7 @@ earlier stage again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitlens.llm import exact_dedup, mixing, packing, simhash, toxicity
 from hitlens.llm.common import tokenizer_path
@@ -35,8 +36,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of small sources; no document is dropped."""
-    return mixing.mix_sources(docs, max_epochs=MAX_EPOCHS).select(docs.columns)
+    """Repeat documents of small sources and put all in the order of the mixture; no document is dropped."""
+    tokens = mixing.count_tokens(F.col("text"), tokenizer_path("byte_bpe_50k.json"))
+    mixed = mixing.mix_sources(docs, tokens, max_epochs=MAX_EPOCHS)
+    position = F.col(f"`{mixed.columns[-2]}`")
+    return mixed.repartitionByRange(position).sortWithinPartitions(position).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,25 +7,43 @@ is repeated more often than allowed, or the least changed one of a wanted
 entropy. The budget shows every document at least once.
 
 The weights are then realised as block permutations. Each source's documents are
-dealt into blocks, the blocks are put in random order, and passes over them are
-cut where the source's budget of tokens ends.
+dealt into blocks, each pass shows the blocks in a random order of its own, and the
+last pass is cut where the source's budget of tokens ends.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitlens.llm.common import fresh_name
+from hitlens.llm.bpe import BpeEncoder
+from hitlens.llm.common import fresh_name, read_small_file, ship
 from hitlens.session import materialize
 
+ship(__name__)
+
 #: Exponents tried at once in each step of the bisection.
 TRIES = 32
 STEPS = 4
 
 
+def count_tokens(text: Column, tokenizer_file: str) -> Column:
+    """Tokens of a text by a byte-level BPE vocabulary; 0 for a null text."""
+    definition = read_small_file(tokenizer_file)
+
+    @F.pandas_udf("long")
+    def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = BpeEncoder(definition)
+        for batch in texts:
+            yield pd.Series([len(encoder.encode(t)) if t else 0 for t in batch], dtype="int64")
+
+    return count(text)
+
+
 def count_words(text: Column) -> Column:
     """Tokens of a text, counted as words between white space."""
     return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")).cast("long")
@@ -113,15 +131,18 @@ def mix_sources(docs: DataFrame, n_tokens: Column | None = None, max_epochs: flo
               .withColumn("block", F.pmod("key", "n_blocks"))
               .groupBy("source", "block").agg(F.sum("n_tokens").alias("size"), *(
                   F.first(c).alias(c) for c in ("tokens", "weight", "epochs", "n_blocks"))))
-    shuffled = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "block"), "block")
+    # Every pass over a source shows its blocks in another order. The last one ends at the block boundary nearest to the budget.
+    passes = blocks.withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("epochs") - 1e-9))))
+    shuffled = Window.partitionBy("source", "epoch").orderBy(F.xxhash64(F.lit(seed), "epoch", "block"), "block")
     before = F.coalesce(F.sum("size").over(shuffled.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    whole = F.floor("epochs")
-    # The last pass ends at the block boundary nearest to the budget.
-    last = (before + F.col("size") / 2 < (F.col("epochs") - whole) * F.col("tokens")).cast("long")
-    tokens_ = F.greatest("tokens", F.lit(1))
-    blocks = materialize(blocks.select(
-        F.struct("source", "block").alias("of_block"), "n_blocks", "weight", "epochs", (whole + last).alias("times"),
-        (before / tokens_).alias("begin"), (F.col("size") / tokens_).alias("part")), "source-blocks")
+    left = F.col("epochs") - F.col("epoch") + 1
+    shown = passes.withColumn("before", before).filter(
+        (left > 1 - 1e-9) | (F.col("before") + F.col("size") / 2 < left * F.col("tokens")))
+    budget = F.sum("size").over(Window.partitionBy("source"))
+    blocks = materialize(shown.select(
+        F.struct("source", "block").alias("of_block"), "epoch", "weight",
+        F.try_divide((F.col("epoch") - 1) * F.col("tokens") + F.col("before"), budget).alias("begin"),
+        F.try_divide("size", budget).alias("part")), "source-blocks")
     return _repeat(docs, totals, blocks, key)
 
 
@@ -131,10 +152,10 @@ def _repeat(docs: DataFrame, totals: DataFrame, blocks: DataFrame, key: Column)
     of = totals.select(F.col("source").alias("of_source"), "n_blocks")
     placed = row.join(of, F.col("source").eqNullSafe(F.col("of_source"))).withColumn(
         "at", F.struct("source", F.pmod("key", "n_blocks").alias("block"))).drop("n_blocks")
-    shown = placed.join(blocks, F.col("at").eqNullSafe(F.col("of_block"))).withColumn(
-        "epoch", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
+    shown = placed.join(blocks, F.col("at").eqNullSafe(F.col("of_block")))
     in_block = F.pmod(F.xxhash64("key", "epoch"), F.lit(1 << 20)) / float(1 << 20)
-    position = (F.col("epoch") - 1 + F.col("begin") + F.col("part") * in_block) / F.greatest("epochs", "times")
+    # A source without tokens has no budget; its documents lie anywhere.
+    position = F.coalesce(F.col("begin") + F.col("part") * in_block, in_block)
     names = [fresh_name(docs, n) for n in ("epoch", "position", "source_weight")]
     return shown.select(*(F.col("row").getField(c).alias(c) for c in docs.columns), F.col("epoch").cast("int").alias(names[0]),
                         position.alias(names[1]), F.col("weight").alias(names[2]))

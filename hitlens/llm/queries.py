@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hitlens.llm import (exact_dedup, importance, language, manifest, mixing, neighbours, packing, quality, simhash, token_counts,
                          token_files, toxicity)
 from hitlens.llm.common import tokenizer_path
+from hitlens.session import materialize
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +67,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus mixed so that small sources are shown up to four times."""
     docs = _documents(spark, folder)
-    sized = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("n_tokens"))
+    tokens = mixing.count_tokens(F.col("text"), tokenizer_path("byte_bpe_50k.json"))
+    sized = materialize(docs.select("doc_id", "source", tokens.alias("n_tokens")), "document-sizes")
     return mixing.mix_sources(sized, F.col("n_tokens"), max_epochs=4.0)
 
 

@@ -132,8 +132,21 @@ def test_mixture_meets_its_limit_and_weights(spark):
     assert shown["big"][3] == 1 and shown["small"][3] == 4
     total = sum(v[0] for v in shown.values())
     assert all(v[0] / total == pytest.approx(v[2], rel=0.05) for v in shown.values())
-    half = mixed.filter("position < 0.5").groupBy("source").agg(F.sum("n_tokens").alias("t")).collect()
-    assert all(r.t == pytest.approx(shown[r.source][0] / 2, rel=0.15) for r in half)
+
+
+@pytest.mark.parametrize("max_epochs", [1.0, 2.5, 4.0])
+def test_every_tenth_of_the_mixture_holds_the_weights(spark, max_epochs):
+    rows = spark.range(26_000).selectExpr(
+        "id AS doc_id", "CASE WHEN id < 20000 THEN 'big' WHEN id < 24000 THEN 'mid' ELSE 'small' END AS source", "10 + id % 7 AS n_tokens")
+    mixed = mixing.mix_sources(rows, F.col("n_tokens"), max_epochs=max_epochs).withColumn("tenth", F.floor(F.col("position") * 10))
+    weights = {r.source: r.w for r in mixed.groupBy("source").agg(F.first("source_weight").alias("w")).collect()}
+    parts: dict = {}
+    for r in mixed.groupBy("tenth", "source").agg(F.sum("n_tokens").alias("t")).collect():
+        parts.setdefault(r.tenth, {})[r.source] = r.t
+    assert sorted(parts) == list(range(10))
+    for held in parts.values():
+        assert all(held[s] / sum(held.values()) == pytest.approx(w, rel=0.12) for s, w in weights.items())
+    assert mixed.groupBy("doc_id", "epoch").count().filter("count > 1").isEmpty()
 
 
 def test_entropy_target_and_odd_rows(spark, odd_docs, no_docs):
