@@ -16,7 +16,7 @@ from hitlens.functions.flags import declared_nonzero
 from hitlens.operators.common import count_true
 from hitlens.plans.tables import daily_files
 from hitlens.session import scratch_folder
-from hitlens.sources.store import LogStore
+from hitlens.sources.store import LogStore, load_number, newest
 from hitlens.streaming.sinks import Changelog
 
 COUNTS = ("requests", "bots", "late_requests")
@@ -50,22 +50,19 @@ class DailyStatistics:
 
     def refresh(self) -> None:
         """Add up the dates touched by loads since the last refresh, also those of a run that stopped in between."""
-        last = self.store.last_load()
-        done = max(self._days.newest(self.spark), 0)
+        entries = self.store.entries()
+        last, done = load_number(entries), max(self._days.newest(self.spark), 0)
         if done >= last:
             return
-        history = self.store.history()
-        changed = history.filter(F.split("load", "-")[0].cast("long") > done).select("source", "src_file").distinct()
+        changed = {(e.source, e.src_file) for e in entries if load_number([e]) > done}
         # A corrected file also touches the dates that only its earlier version had.
-        dates = history.join(changed, ["source", "src_file"], "left_semi").select(F.explode("dates").alias("date")).distinct()
-        touched = [r.date for r in dates.collect()]
+        touched = sorted({d for e in entries if (e.source, e.src_file) in changed for d in e.dates})
+        files = {d: len({e.src_file for e in newest(entries) if d in e.dates}) for d in touched}
         parts = self.store.derived_rows("day_parts", PARTS).filter(F.col("date").isin(touched))
-        new = parts.groupBy("date").agg(
-            *(F.sum(c).alias(c) for c in COUNTS), F.count_distinct("ip").alias("unique_ips"),
-            F.count_distinct("src_file").alias("source_files"))
+        new = parts.groupBy("date").agg(*(F.sum(c).alias(c) for c in COUNTS), F.count_distinct("ip").alias("unique_ips"))
         # A date without rows is written with zeros, which takes back what it had.
-        new = self.spark.createDataFrame([(d,) for d in touched], "date date").join(new, "date", "left").fillna(0)
-        self._days.write_batch(new.select(*DAYS.names).coalesce(1), last)
+        dates = self.spark.createDataFrame(list(files.items()), "date date, source_files long")
+        self._days.write_batch(dates.join(new, "date", "left").fillna(0).select(*DAYS.names).coalesce(1), last)
 
     def days(self) -> DataFrame:
         """``date, requests, unique_ips, bots, source_files, late_requests`` of every date with rows."""

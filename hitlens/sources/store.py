@@ -17,7 +17,7 @@ import os
 from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,20 @@ FILES = T.StructType([
     T.StructField("rows", T.LongType()), T.StructField("quarantined_rows", T.LongType()),
     T.StructField("dates", T.ArrayType(T.DateType()))])
 
+def newest(entries: list[Row]) -> list[Row]:
+    """Of entries sorted by load, the one of each daily file that counts."""
+    held: dict = {}
+    for e in entries:
+        if e.version >= held.get((e.source, e.src_file), e).version:
+            held[e.source, e.src_file] = e
+    return list(held.values())
+
+
+def load_number(entries: list[Row]) -> int:
+    """Number of the last finished load; 0 before the first."""
+    return max((int(e.load.split("-")[0]) for e in entries), default=0)
+
+
 #: Makes a table of partial results, with a column ``date``, from the new log rows of a load.
 Derive = Callable[[DataFrame], DataFrame]
 
@@ -52,7 +66,7 @@ class LogStore:
         """A table of the store, empty if nothing was written yet."""
         path = f"{self.folder}/{name}"
         try:
-            return self.spark.read.schema(schema).option("basePath", path).parquet(path + part)
+            return self.spark.read.schema(schema).option("basePath", path).parquet(path + part).select(*schema.names)
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -62,11 +76,13 @@ class LogStore:
         """Every version of every daily file that was loaded, with its rows and their dates."""
         return self._read("files", FILES)
 
+    def entries(self) -> list[Row]:
+        """The rows of ``history``, sorted by load. They are few: one for each delivery of a daily file."""
+        return sorted(self.history().collect(), key=lambda e: e.load)
+
     def files(self) -> DataFrame:
         """The version of each daily file that counts: the newest, and of equal ones the last loaded."""
-        rest = [F.col(c) for c in FILES.names if c not in ("source", "src_file")]
-        return self.history().groupBy("source", "src_file").agg(
-            F.max_by(F.struct(*rest), F.struct("version", "load")).alias("_newest")).select("source", "src_file", "_newest.*")
+        return self.spark.createDataFrame(newest(self.entries()), FILES)
 
     def current(self, rows: DataFrame) -> DataFrame:
         """The rows of a table of the store whose daily file still stands in the version they came with."""
@@ -100,8 +116,8 @@ class LogStore:
         """
         if "source" not in rows.columns:
             rows = rows.withColumn("source", F.lit(""))
-        # One entry for each daily file; the files of a log are few.
-        held = {(r.source, r.src_file): r.version for r in self.files().select("source", "src_file", "version").collect()}
+        entries = self.entries()
+        held = {(e.source, e.src_file): e.version for e in newest(entries)}
         if delivered is None:
             delivered = [tuple(r) for r in rows.select("source", "src_file").distinct().collect()]
         wanted = [f for f in delivered if version is None or held.get(f, 0) < version]
@@ -110,7 +126,7 @@ class LogStore:
         if len(wanted) < len(set(delivered)):
             new = self.spark.createDataFrame(wanted, "_source string, _src_file string")
             rows = rows.join(new, F.col("source").eqNullSafe(F.col("_source")) & F.col("src_file").eqNullSafe(F.col("_src_file")), "left_semi")
-        load = f"{self.last_load() + 1:08d}-{os.urandom(4).hex()}"
+        load = f"{load_number(entries) + 1:08d}-{os.urandom(4).hex()}"
         dated = rows.withColumn("load", F.lit(load)).withColumn("date", utc_date("ts"))
         self._append("log", dated.filter("ts is not null").select(*LOG_ROWS.names), "date", "load")
         self._append("quarantine", dated.filter("ts is null").select(*QUARANTINE_ROWS.names), "load")
@@ -129,9 +145,5 @@ class LogStore:
         self._append("files", self.spark.createDataFrame(entries, FILES).coalesce(1), "load")
         return load
 
-    def last_load(self) -> int:
-        """Number of the last finished load; 0 before the first."""
-        return int((self.history().agg(F.max("load")).first()[0] or "0").split("-")[0])
-
     def _append(self, name: str, rows: DataFrame, *parts: str) -> None:
         rows.write.mode("append").partitionBy(*parts).parquet(f"{self.folder}/{name}")

@@ -49,7 +49,7 @@ def test_a_load_that_stopped_halfway_is_not_seen(spark, scratch):
     with pytest.raises(RuntimeError):
         LogStore(spark, scratch, {"extra": fails}).load(rows)
     store = LogStore(spark, scratch)
-    assert store.log().isEmpty() and store.last_load() == 0
+    assert store.log().isEmpty() and store.entries() == []
     store.load(rows)
     assert store.log().count() == 2
 
