@@ -16,10 +16,11 @@ import sys
 
 from pyspark.errors import AnalysisException
 
-from hitlens.plans import (bots, content, counters, devices, ingest, outliers, patterns, quality,
-                           reports, spikes, traffic)
+from hitlens.plans import (addresses, baselines, bots, content, counters, daily, devices, ingest, outliers, patterns,
+                           quality, reports, revisions, spikes, traffic)
 
-MODULES = (traffic, bots, devices, content, counters, spikes, outliers, patterns, quality, reports, ingest)
+MODULES = (traffic, bots, addresses, devices, content, counters, spikes, baselines, revisions, outliers, patterns, quality,
+           daily, reports, ingest)
 
 
 def jobs() -> dict:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hitlens.operators import baselines as C
+from hitlens.operators.prepare import DEVICE_FLAGS
+from hitlens.operators.segments import segment_anomalies
 from hitlens.operators.spikes import PAGE_VIEW
 from hitlens.plans.tables import log_days, schedule, whole_log
 from hitlens.session import materialize
@@ -31,3 +33,9 @@ def airing_spike_lift(spark: SparkSession, folder: str) -> DataFrame:
 def spike_content_report(spark: SparkSession, folder: str) -> DataFrame:
     """Content items that drew the crowd in each of the ten busiest minutes."""
     return C.peak_content(_views(spark, folder, "node_id"))
+
+
+def segment_anomaly_scan(spark: SparkSession, folder: str, threshold: float = 5.0) -> DataFrame:
+    """Hours in which an event type, section, device or bot value departs from what is usual at that hour."""
+    log = whole_log(spark, folder, ["ts", "event", "main_rubric_id", "ua_is_bot", *DEVICE_FLAGS])
+    return segment_anomalies(log, _days(spark, folder), threshold=float(threshold))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hitlens.operators import completeness as N
-from hitlens.plans.tables import hits
+from hitlens.operators.repair import repair_node_ids
 from hitlens.plans.exports import export_rows
+from hitlens.plans.tables import hits, whole_log
 
 MISSING_COLUMNS = ["row_seq", "ts", "node_id", *N.CONTENT_COLUMNS]
 
@@ -30,3 +31,8 @@ def missing_node_reasons(spark: SparkSession, folder: str) -> DataFrame:
 def missing_node_top_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The five URLs most often logged without a content id."""
     return N.missing_node_top_urls(_missing(spark, folder))
+
+
+def missing_content_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hit of the whole log that lacks a content id, the id that other hits on its page or of its title have."""
+    return repair_node_ids(whole_log(spark, folder, ["row_seq", "node_id", *N.CONTENT_COLUMNS]))
