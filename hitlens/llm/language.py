@@ -6,8 +6,8 @@ each part right, and the whole text's language is the one with most of it.
 - Features of a word are its n-grams of 1 to 4 letters, with its ends marked (so
   they include prefixes and suffixes), and the word itself, which makes the
   training words a lexicon. They are hashed into a table of fixed size.
-- Transitions between the languages of neighbouring words are learned from
-  sequences spliced together from passages in different languages.
+- Transitions between the languages of neighbouring words are trained together
+  with the feature weights, on sequences spliced from passages in different languages.
 - The forward-backward algorithm gives each word's probabilities, in which its
   neighbours count.
 
@@ -41,7 +41,7 @@ REMEMBERED_WORDS = 1_000_000
 class LanguageModel:
     languages: tuple[str, ...]
     weights: np.ndarray  # feature, language
-    transitions: np.ndarray  # from, to; rows add up to 1 after the exponential
+    transitions: np.ndarray  # from, to
 
 
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +74,14 @@ def word_scores(words: list[str], weights: np.ndarray) -> np.ndarray:
 
 
 def posteriors(emissions: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Forward-backward over several word sequences, which follow each other in ``emissions``.
+    """Probabilities of each word's languages, given all words of its sequence (see ``forward_backward``)."""
+    return forward_backward(emissions, lengths, transitions)[1]
+
+
+def forward_backward(emissions: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's probabilities given the words up to it, and given all words of its sequence.
+
+    The sequences follow each other in ``emissions``.
 
     Sequences are cut into blocks. All blocks are passed at once to get what each
     does to any distribution before it, a short pass over each sequence's blocks
@@ -112,14 +119,27 @@ def posteriors(emissions: np.ndarray, lengths: np.ndarray, transitions: np.ndarr
         before = (before @ move) * each[:, t]
         before /= before.sum(axis=1, keepdims=True)
         forward[:, t] = before
+    inside = np.arange(BLOCK) < size[:, None]
+    so_far = forward[inside]
     for t in range(BLOCK - 1, -1, -1):
         on = size > t
         forward[:, t] *= after
         back = (after * each[:, t]) @ move.T
         after = np.where(on[:, None], back / back.sum(axis=1, keepdims=True), after)
-    inside = np.arange(BLOCK) < size[:, None]
     result = forward[inside]
-    return result / result.sum(axis=1, keepdims=True)
+    return so_far, result / result.sum(axis=1, keepdims=True)
+
+
+def count_moves(so_far: np.ndarray, states: np.ndarray, begins: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Expected number of moves from each language to each.
+
+    ``states`` are the words' probabilities given all words, ``so_far`` those given the words up
+    to each. ``begins`` marks first words, before which a uniform distribution stands.
+    """
+    before = np.roll(so_far, 1, axis=0)
+    before[begins] = 1 / so_far.shape[1]
+    move = np.exp(transitions)
+    return move * (before.T @ (states / (before @ move)))
 
 
 def fit_model(passages: list[tuple[str, list[str]]], rounds: int = 40, rate: float = 0.3, decay: float = 1e-3,
@@ -136,19 +156,22 @@ def fit_model(passages: list[tuple[str, list[str]]], rounds: int = 40, rate: flo
     truth = np.array([number[passages[i][0]] for i in order for _ in passages[i][1]])
     sizes = np.array([len(passages[i][1]) for i in order])
     lengths = np.add.reduceat(sizes, np.arange(0, len(sizes), PASSAGES))
-    follows = np.ones(len(word), bool)
-    follows[np.cumsum(lengths) - lengths] = False
+    begins = np.cumsum(lengths) - lengths
     k = len(languages)
-    # Neighbours' languages are fully observed, so their frequencies are the likeliest transitions.
-    pairs = np.bincount(truth[:-1][follows[1:]] * k + truth[1:][follows[1:]], minlength=k * k).reshape(k, k) + 1.0
-    transitions = np.log(pairs / pairs.sum(axis=1, keepdims=True))
+    known = np.eye(k)[truth]
+    transitions, move_squares = np.zeros((k, k)), np.full((k, k), 1e-8)
     feature, owner = word_features(list(vocabulary))
     starts = np.searchsorted(owner, np.arange(len(vocabulary)))
     weights, squares = np.zeros((FEATURES, k)), np.full((FEATURES, k), 1e-8)
     for _ in range(rounds):
         scores = np.add.reduceat(weights[feature], starts, axis=0)
-        error = -posteriors(scores[word], lengths, transitions)
-        error[np.arange(len(word)), truth] += 1
+        so_far, states = forward_backward(scores[word], lengths, transitions)
+        # For both kinds of weights the slope is what was observed less what the model expects.
+        error = known - states
+        slope = (count_moves(known, known, begins, transitions) - count_moves(so_far, states, begins, transitions)
+                 - decay * transitions)
+        move_squares += slope ** 2
+        transitions = transitions + rate * slope / np.sqrt(move_squares)
         for i in range(k):
             by_word = np.bincount(word, error[:, i], len(vocabulary))
             slope = np.bincount(feature, by_word[owner], FEATURES) - decay * weights[:, i]

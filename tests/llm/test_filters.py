@@ -1,5 +1,6 @@
 """Language, quality, toxicity, URL filter and mixing on held-out data and hand-made cases."""
 
+import itertools
 import re
 from collections import Counter
 from datetime import datetime
@@ -30,6 +31,52 @@ def test_language_of_switching_and_odd_texts(spark, odd_docs, no_docs):
     assert language.predict_language(odd_docs, language.fit_model([])).filter("lang_pred <> 'und'").isEmpty()
 
 
+def test_forward_backward_equals_the_sum_over_all_labellings():
+    rng = np.random.default_rng(4)
+    lengths, k = np.array([1, 4, 6]), 3
+    emissions, transitions = rng.normal(0, 2, (lengths.sum(), k)), rng.normal(0, 1, (k, k))
+    words, moves = np.zeros((lengths.sum(), k)), np.zeros((k, k))
+    for begin, n in zip(np.cumsum(lengths) - lengths, lengths):
+        weights = {}
+        for labels in itertools.product(range(k), repeat=n + 1):  # the first label stands before the first word
+            weights[labels] = np.exp(sum(emissions[begin + i, labels[i + 1]] + transitions[labels[i], labels[i + 1]] for i in range(n)))
+        for labels, weight in weights.items():
+            for i in range(n):
+                words[begin + i, labels[i + 1]] += weight / sum(weights.values())
+                moves[labels[i], labels[i + 1]] += weight / sum(weights.values())
+    so_far, states = language.forward_backward(emissions, lengths, transitions)
+    assert np.allclose(states, words)
+    # Before a first word every language is equally likely, whatever follows, in both counts.
+    assert np.allclose(language.count_moves(so_far, states, np.cumsum(lengths) - lengths, transitions), moves)
+
+
+def test_long_sequences_equal_the_plain_recursion():
+    rng = np.random.default_rng(5)
+    lengths = np.array([language.BLOCK * 3 + 5, 1, language.BLOCK])
+    emissions, transitions = rng.normal(0, 2, (lengths.sum(), 4)), rng.normal(0, 1, (4, 4))
+    move, expected = np.exp(transitions), []
+    for part in np.split(emissions, np.cumsum(lengths)[:-1]):
+        ahead, behind = [np.full(4, 0.25)], [np.full(4, 0.25)]
+        for row in part:
+            ahead.append((ahead[-1] @ move) * np.exp(row))
+            ahead[-1] /= ahead[-1].sum()
+        for row in part[:0:-1]:
+            behind.append(move @ (np.exp(row) * behind[-1]))
+            behind[-1] /= behind[-1].sum()
+        both = np.array(ahead[1:]) * np.array(behind[::-1])
+        expected.append(both / both.sum(axis=1, keepdims=True))
+    assert np.allclose(language.posteriors(emissions, lengths, transitions), np.concatenate(expected))
+
+
+def test_transitions_are_trained():
+    # Made-up passages: the two languages share all their words but one, so only neighbours tell the shared ones apart.
+    passages = [("en", "tag hand ring with".split()), ("de", "tag hand ring mit".split())] * 60
+    model = language.fit_model(passages)
+    assert (np.diag(model.transitions) > model.transitions[::-1].diagonal()).all()
+    best = language.posteriors(language.word_scores("hand ring mit tag".split(), model.weights), np.array([4]), model.transitions)
+    assert {model.languages[i] for i in best.argmax(axis=1)} == {"de"}
+
+
 def test_rare_languages_are_learned(spark):
     # Made-up texts: 5 of 20,005 are German.
     docs = spark.range(20_005).select(F.col("id").alias("doc_id"), *(
