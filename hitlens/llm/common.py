@@ -9,6 +9,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitlens.session import materialize
+
 # Functions of this module run in Python workers; see ``ship``.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -51,9 +53,13 @@ def text_key() -> Column:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the documents whose ``text_key`` is in the only column of ``dropped``."""
+    """``docs`` less the documents whose ``text_key`` is in the only column of ``dropped``.
+
+    The dropped keys are written first. Spark then knows their size, and moves the
+    documents only where the keys are too many to broadcast.
+    """
     gone = fresh_name(docs, "gone")
-    return docs.join(dropped.distinct().toDF(gone), text_key().eqNullSafe(F.col(gone)), "left_anti")
+    return docs.join(materialize(dropped.distinct().toDF(gone), "dropped-keys"), text_key().eqNullSafe(F.col(gone)), "left_anti")
 
 
 def text_slices(batches, column: int = 1):

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitlens.llm.common import ship, text_slices, without
-from hitlens.llm.components import connected_components
+from hitlens.operators.networks import connected_components
 from hitlens.session import materialize
 
 ship(__name__)

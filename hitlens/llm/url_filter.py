@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitlens.session import materialize
+
 #: Intervals are cut at multiples of so many days, and captures meet only those of their own period.
 PERIOD_DAYS = 30
 
@@ -53,6 +55,9 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
                  .filter(F.col("valid_to").isNull() | (F.col("valid_to") > span(first)))
                  .withColumn("period", F.explode(F.sequence(
                      period(F.greatest("valid_from", span(first))), period(F.least("valid_to", span(last)))))))
+    # Written first: a list of a size to broadcast is broadcast, and with a longer one adaptive execution
+    # can split the partition in which nearly all captures meet at a last label such as "com".
+    intervals = materialize(intervals, "list-intervals")
     labels = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size("labels")),
                           lambda i: F.array_join(F.slice("labels", i, F.size("labels")), "."))

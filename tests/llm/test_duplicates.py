@@ -6,7 +6,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from hitlens.llm.components import connected_components
+from hitlens.operators.networks import connected_components
 from hitlens.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from hitlens.llm.simhash import drop_near_duplicates, find_near_duplicates, link_fingerprints
 
