@@ -1,5 +1,6 @@
 """Exact copies and near-duplicates against brute force."""
 
+import hashlib
 from collections import Counter
 
 import pytest
@@ -23,6 +24,8 @@ def test_exact_copies(odd_docs, fingerprint):
     assert sorted((key(r), r.keep_id, r.group_size) for r in got) == sorted(
         (key(r), keep[r.text or ""], size[r.text or ""]) for r in rows)
     assert all(r.kept == (r.doc_id == r.keep_id) for r in got)
+    assert sorted((key(r), r.text_sha256) for r in got) == sorted(
+        (key(r), hashlib.sha256((r.text or "").encode()).hexdigest()) for r in rows)
 
 
 def test_drop_exact_copies_keeps_columns(odd_docs, no_docs):

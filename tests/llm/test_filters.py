@@ -1,6 +1,7 @@
 """Language, quality, toxicity, URL filter and mixing on held-out data and hand-made cases."""
 
 import itertools
+import math
 import re
 from collections import Counter
 from datetime import datetime
@@ -113,6 +114,30 @@ def test_quality_limits_follow_the_group(spark):
     assert [r.doc_id for r in judged.filter("not kept").collect()] == [100]
 
 
+def test_quality_limits_equal_sorted_quartiles(spark):
+    # Made-up texts in groups of different sizes, with a share of signs and repeated lines that varies.
+    rng = np.random.default_rng(8)
+    docs = [(i, "\n".join(" ".join("#" * int(rng.integers(0, 4) ** 2 * (i % 7 == 0)) + "w" * int(rng.integers(1, 9 + 9 * (i % 11 == 0)))
+                                   for _ in range(12)) for _ in range(3)) + "\nagain" * int(rng.integers(0, 2 + 9 * (i % 13 == 0))),
+             ["en", "de", None][i % 3], [None, "a"][i % 5 == 0]) for i in range(400)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")
+    verdicts = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
+    values, groups = {}, {}
+    for r in quality.measure_texts(docs).collect():
+        values[r.doc_id] = (r.n_symbols / r.n_words, r.word_chars / r.n_words, r.n_repeat_words / r.n_words, r.n_dup_lines / r.n_lines)
+        groups.setdefault((r.lang, r.source), []).append(r.doc_id)
+    kept = set()
+    for ids in groups.values():
+        counted, within = [i for i in ids if not verdicts[i].base_failed], set(ids)
+        for k, slack in enumerate((0.25, 4.0, 0.15, 0.25)):
+            column = sorted(values[i][k] for i in counted)
+            low, high = (column[math.ceil(q * len(column)) - 1] for q in (0.25, 0.75))
+            margin = 3 * (high - low) + slack
+            within = {i for i in within if low - margin <= values[i][k] <= high + margin}
+        kept |= within.intersection(counted)
+    assert {i for i, r in verdicts.items() if r.kept} == kept and 0 < len(kept) < 400
+
+
 def test_toxicity_on_held_out_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     got = queries.document_toxicity(spark, sf001).join(labels, "doc_id").filter("held_out and toxic is not null")
@@ -133,6 +158,29 @@ def test_disguised_words_are_restored(spark, odd_docs, no_docs):
     assert toxicity.drop_toxic(no_docs, labels).isEmpty()
 
 
+def test_restored_words_equal_a_search_over_all_readings():
+    rng = np.random.default_rng(9)
+    model = rng.normal(-3, 2, (toxicity.LETTERS,) * 3).astype(np.float32)
+
+    def readings(word):
+        """Every reading of the word with its log probability."""
+        found = [("", 0.0)]
+        for i, c in enumerate(word):
+            ways = [(c, 0.0)] if c.isalpha() else [(x, toxicity.DISGUISED) for x in toxicity.STANDS_FOR.get(c, "")]
+            if not c.isalpha():
+                ways.append(("", toxicity.DIGIT_ADDED if c.isdigit() else toxicity.SIGN_ADDED))
+            elif word[i - 1:i] == c:
+                ways.append(("", toxicity.REPEATED))
+            found = [(read + letter, score + cost) for read, score in found for letter, cost in ways]
+        for read, score in found:
+            n = [0, 0, *map(toxicity.letter_number, read), 0]
+            yield score + sum(float(model[n[k], n[k + 1], n[k + 2]]) for k in range(len(n) - 2)), read
+
+    for _ in range(300):
+        word = "".join(rng.choice(list("aabiloé01!$|-*"), rng.integers(1, 8)))
+        assert toxicity.restore_word(word, model) == max(readings(word))[1], word
+
+
 def test_very_long_words_take_linear_time():
     """Made-up words of 200,000 characters, which a quadratic search wouldn't finish."""
     restorer = toxicity.Restorer(np.zeros((toxicity.LETTERS,) * 3, np.float32))
