@@ -17,6 +17,16 @@ from pyspark.sql import types as T
 _MARK = "complete"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made, on any file system."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def snapshot_number(name: str) -> int:
+    return int(name.split("-")[1])
+
+
 class Snapshots:
     """Snapshots below ``folder`` with the tables named in ``schemas``.
 
@@ -47,13 +57,23 @@ class Snapshots:
         newest = self.complete()[-1:]
         if not newest:
             return {name: self.spark.createDataFrame([], schema) for name, schema in self.schemas.items()}
-        return {name: self.spark.read.schema(schema).parquet(f"{self.folder}/{newest[0]}/{name}")
+        return self.tables_of(newest[0])
+
+    def tables_of(self, snapshot: str) -> dict[str, DataFrame]:
+        """The tables of one complete snapshot."""
+        return {name: self.spark.read.schema(schema).parquet(f"{self.folder}/{snapshot}/{name}")
                 for name, schema in self.schemas.items()}
 
-    def publish(self, tables: dict[str, DataFrame]) -> None:
-        """Write a new snapshot, let readers switch to it, then remove what this object no longer keeps."""
-        last = self.complete()[-1:]
-        number = int(last[0].split("-")[1]) + 1 if last else 1
+    def publish(self, tables: dict[str, DataFrame], number: int | None = None) -> None:
+        """Write a new snapshot, let readers switch to it, then remove what this object no longer keeps.
+
+        Snapshots are ordered by ``number``, by default one more than the newest one's.
+        """
+        last = max(map(snapshot_number, self.complete()), default=0)
+        if number is None:
+            number = last + 1
+        elif number <= last:
+            raise ValueError(f"snapshot {last} is published already, so {number} would never be read")
         name = f"snapshot-{number:08d}-{os.urandom(4).hex()}"
         for table, schema in self.schemas.items():
             tables[table].select(*schema.names).write.parquet(f"{self.folder}/{name}/{table}")
@@ -64,6 +84,5 @@ class Snapshots:
 
     def _remove(self, name: str) -> None:
         """Remove a snapshot of this object; its mark goes first, so that no reader picks it any more."""
-        for path in (f"{self.folder}/{name}/{_MARK}", f"{self.folder}/{name}"):
-            target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+        remove_folder(self.spark, f"{self.folder}/{name}/{_MARK}")
+        remove_folder(self.spark, f"{self.folder}/{name}")

@@ -39,6 +39,8 @@ from hitlens.plans.ingest import TYPED_COLUMNS
 from hitlens.streaming.sinks import Changelog
 
 DEFAULT_TRIGGER = {"availableNow": True}
+#: Earlier spike reports that stay for readers that have not finished.
+KEPT_REPORTS = 10
 
 # Functions of this module run in Python workers. Pickling them by value lets
 # executors run them even where the package is not installed.
@@ -166,7 +168,7 @@ def start_spike_matches(stream: DataFrame, schedule: DataFrame, out_dir: str, ch
     """
     base = out_dir.rstrip("/")
     minutes = Changelog(f"{base}/minutes", ["ts"])
-    spikes = Changelog(f"{base}/spikes", ["ts"])
+    spikes = Changelog(f"{base}/spikes", ["ts"], merge_every=None)
 
     def report(updates: DataFrame, batch_id: int) -> None:
         minutes.write_batch(updates, batch_id)
@@ -175,6 +177,7 @@ def start_spike_matches(stream: DataFrame, schedule: DataFrame, out_dir: str, ch
         peaks = series.filter(F.col("local_max").isNotNull())
         matched = K.match_schedule(peaks, schedule).select("ts", "requests", "matched_shows")
         spikes.write_batch(matched, batch_id)
+        spikes.remove_before(spark, batch_id - KEPT_REPORTS)
 
     q = (_writer(minute_page_views(stream), checkpoint_dir, trigger, "update")
          .foreachBatch(report).start())
@@ -206,7 +209,7 @@ def start_page_counter_anomalies(stream: DataFrame, out_dir: str, checkpoint_dir
     order across micro-batches; within one they are sorted.
     """
     keys = ["user_id", "session_id"]
-    found = Changelog(out_dir, ["row_seq"], COUNTER_OUTPUT)
+    found = Changelog(out_dir, schema=COUNTER_OUTPUT)
     ends = Changelog(f"{checkpoint_dir.rstrip('/')}/session-ends", keys, SESSION_END)
 
     def check(rows: DataFrame, batch_id: int) -> None:
@@ -260,7 +263,7 @@ def hidden_bot_alert_stream(stream: DataFrame, threshold: int = 100) -> DataFram
 
 def _alert_tables(out_dir: str) -> tuple[Changelog, Changelog]:
     out = out_dir.rstrip("/")
-    return Changelog(f"{out}/alerts", ["ip"], ALERT_OUTPUT), Changelog(f"{out}/totals", ["ip"], ADDRESS_TOTAL)
+    return Changelog(f"{out}/alerts", schema=ALERT_OUTPUT), Changelog(f"{out}/totals", ["ip"], ADDRESS_TOTAL)
 
 
 def start_hidden_bot_alerts(stream: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -345,17 +348,17 @@ def start_burst_alerts(stream: DataFrame, out_dir: str, checkpoint_dir: str, lim
                        lateness: str | None = None, trigger=None) -> list[StreamingQuery]:
     """Write each address's burst alert once to ``out_dir``; see ``burst_alert_stream``."""
     alerts = burst_alert_stream(stream, limit, seconds, lateness)
-    return [_writer(alerts, checkpoint_dir, trigger).foreachBatch(Changelog(out_dir, ["ip"], ALERT_OUTPUT).write_batch).start()]
+    return [_writer(alerts, checkpoint_dir, trigger).foreachBatch(Changelog(out_dir, schema=ALERT_OUTPUT).write_batch).start()]
 
 
 def read_burst_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """``ip, alert_row_seq, alert_ts`` of the addresses that have alerted."""
-    return Changelog(out_dir, ["ip"], ALERT_OUTPUT).rows(spark)
+    return Changelog(out_dir, schema=ALERT_OUTPUT).rows(spark)
 
 
 def read_counter_anomalies(spark: SparkSession, out_dir: str) -> DataFrame:
     """The anomalies a counter stream has written; empty before the first one."""
-    return Changelog(out_dir, ["row_seq"], COUNTER_OUTPUT).rows(spark)
+    return Changelog(out_dir, schema=COUNTER_OUTPUT).rows(spark)
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
