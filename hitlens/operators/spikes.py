@@ -9,12 +9,13 @@ checked first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitlens.functions.timeparts import MICROS_PER_MINUTE, floor_time
+from hitlens.functions.timeparts import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_time
 from hitlens.operators.common import require_columns
 from hitlens.operators.common import top_k as top_rows
+from hitlens.session import materialize
 
 PAGE_VIEW = "page_view"
 NEIGHBOUR_ROWS = 10
@@ -138,40 +139,62 @@ def explain_peaks(peaks: DataFrame, schedule: DataFrame, popular: DataFrame | No
                          ).drop("_matches", "_first")
 
 
+def _floor(at: Column, length: int) -> Column:
+    return at - F.pmod(at, F.lit(length))
+
+
+def _stretches(spans: DataFrame) -> DataFrame:
+    """Stretches of the time on air in which no span starts or ends: ``hour, begin, end``.
+
+    ``spans`` has a row ``start, until, hour`` for each hour that a span touches. Full
+    hours cut stretches too, so each hour is looked at by itself.
+    """
+    changes = F.array(F.struct(F.greatest("start", "hour").alias("begin"), F.lit(1).alias("change")),
+                      F.struct(F.least("until", F.col("hour") + MICROS_PER_HOUR).alias("begin"), F.lit(-1).alias("change")))
+    per_time = spans.select("hour", F.inline(changes)).groupBy("hour", "begin").agg(F.sum("change").alias("change"))
+    in_hour = Window.partitionBy("hour").orderBy("begin")
+    return (per_time.withColumns({"end": F.lead("begin").over(in_hour), "on_air": F.sum("change").over(in_hour)})
+            .filter("on_air > 0").select("hour", "begin", "end"))
+
+
 def airing_traffic(views: DataFrame, schedule: DataFrame) -> DataFrame:
     """Page views and distinct addresses during each airing.
 
     ``views`` holds one row per page view with ``ts`` and ``ip``. A view counts
-    for every airing whose closed interval holds it. Each airing is expanded to
-    the UTC minutes it touches. Minutes it covers completely join views that
-    were first aggregated per (minute, address); only the partly covered first
-    and last minutes join views per exact time and test the bounds. Work therefore
-    grows with the aggregated views, not with views times airings.
+    for every airing whose closed interval holds it. Time is cut into stretches in
+    which no airing starts or ends, and views are summed per stretch and address. An
+    address is new to an airing in the stretch before which it was last seen earlier
+    than the airing's start. So addresses are counted per stretch and last sight, and
+    never meet the airings one by one.
     """
     airings = (_airings(schedule).filter(F.col("dur").isNotNull())
-               .select("sched_seq", "channel_id", "title", "event_type", "start_ts", "dur", "end_ts"))
-    usable = airings.filter(F.col("end_ts") >= F.col("start_ts"))
-    minute_bins = usable.select(
-        "sched_seq", "start_ts", "end_ts",
-        F.explode(F.sequence(floor_time("start_ts", 60), floor_time("end_ts", 60),
-                             F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
-    minute_end = F.timestamp_micros(F.unix_micros("minute") + F.lit(MICROS_PER_MINUTE - 1))
-    full = (F.col("minute") >= F.col("start_ts")) & (minute_end <= F.col("end_ts"))
-    bins = minute_bins.withColumn("_full", full)
-
-    stamped = views.select(floor_time("ts", 60).alias("minute"), "ts", "ip")
-    per_minute_ip = stamped.groupBy("minute", "ip").agg(F.count(F.lit(1)).alias("n"))
-    whole = (bins.filter("_full").join(per_minute_ip, "minute")
-             .select("sched_seq", "ip", "n"))
-    per_time_ip = stamped.groupBy("minute", "ts", "ip").agg(F.count(F.lit(1)).alias("n"))
-    edges = (bins.filter(~F.col("_full")).join(per_time_ip, "minute")
-             .filter((F.col("ts") >= F.col("start_ts")) & (F.col("ts") <= F.col("end_ts")))
-             .select("sched_seq", "ip", "n"))
-    per_airing = (whole.unionByName(edges).groupBy("sched_seq")
-                  .agg(F.sum("n").alias("requests"), F.count_distinct("ip").alias("unique_ips")))
-    out = airings.drop("end_ts").join(per_airing, "sched_seq", "left")
+               .select("sched_seq", "channel_id", "title", "event_type", "start_ts", "dur",
+                       F.unix_micros("start_ts").alias("start"), (F.unix_micros("end_ts") + 1).alias("until")))
+    spans = airings.filter("start < until").select("start", "until").distinct().withColumn("hour", F.explode(F.sequence(
+        _floor(F.col("start"), MICROS_PER_HOUR), _floor(F.col("until") - 1, MICROS_PER_HOUR), F.lit(MICROS_PER_HOUR))))
+    # Written first, so that Spark knows its size and moves the views only if it is large.
+    stretches = materialize(_stretches(spans), "airing-stretches")
+
+    minutes = stretches.select("begin", "end", F.explode(F.sequence(
+        _floor(F.col("begin"), MICROS_PER_MINUTE), _floor(F.col("end") - 1, MICROS_PER_MINUTE), F.lit(MICROS_PER_MINUTE))).alias("minute"))
+    at = F.unix_micros("ts")
+    seen = (views.select("ip", at.alias("at"), _floor(at, MICROS_PER_MINUTE).alias("minute"))
+            .join(minutes, "minute").filter("at >= begin and at < end")
+            .groupBy("begin", "ip").agg(F.count(F.lit(1)).alias("n")))
+    last_seen = F.lag("begin").over(Window.partitionBy("ip").orderBy("begin"))
+    per_stretch = (seen.withColumn("last_seen", last_seen).groupBy("begin", "last_seen")
+                   .agg(F.sum("n").alias("n"), F.count("ip").alias("addresses")))
+
+    aired = spans.join(stretches, "hour").filter("begin >= start and begin < until").select(
+        "begin", F.col("start").alias("last_seen"), "start", "until")
+    stretch = Window.partitionBy("begin")
+    earlier = stretch.orderBy("last_seen").rangeBetween(Window.unboundedPreceding, -1)
+    per_span = (per_stretch.unionByName(aired, allowMissingColumns=True)
+                .withColumns({"n": F.sum("n").over(stretch), "addresses": F.sum("addresses").over(earlier)})
+                .filter("start is not null").groupBy("start", "until")
+                .agg(F.sum("n").alias("requests"), F.sum("addresses").alias("unique_ips")))
     requests = F.coalesce("requests", F.lit(0)).cast("long")
-    return out.select(
+    return airings.join(per_span, ["start", "until"], "left").select(
         "sched_seq", "channel_id", "title", "event_type", "start_ts", "dur",
         requests.alias("requests"),
         F.coalesce("unique_ips", F.lit(0)).cast("long").alias("unique_ips"),

@@ -1,5 +1,6 @@
 """Distributed operators against short brute-force versions."""
 
+import re
 from datetime import datetime, timedelta
 
 from hypothesis import HealthCheck, given, settings
@@ -77,6 +78,17 @@ def test_airing_traffic_matches_brute_force(spark, views, airings):
     assert got == want
 
 
+def test_airings_do_not_meet_each_address(spark):
+    views = spark.createDataFrame([(T0, "a")], "ts timestamp, ip string")
+    sched = with_end_times(spark.createDataFrame(
+        [(1, T0, 60, "t", "x", 1)],
+        "sched_seq long, start_ts timestamp, dur long, title string, event_type string, channel_id long"))
+    plan = K.airing_traffic(views, sched)._jdf.queryExecution().executedPlan().toString()
+    grouped = re.findall(r"keys=\[([^\]]*)\]", plan)
+    assert any("ip#" in keys for keys in grouped)
+    assert not any("ip#" in keys and "sched_seq#" in keys for keys in grouped)
+
+
 def test_hot_session_is_not_one_window_partition(spark):
     df = spark.range(0, 5000).select(F.lit("u").alias("randPAS_user_agent_id"),
                                      F.lit("s").alias("randPAS_session_id"),
