@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -234,31 +234,8 @@ ALERT_OUTPUT = T.StructType([
     T.StructField("ip", T.StringType()), T.StructField("alert_row_seq", T.LongType()),
     T.StructField("alert_ts", T.TimestampType()),
 ])
-ALERT_STATE = T.StructType([T.StructField("rows", T.LongType())])
 ADDRESS_TOTAL = T.StructType([T.StructField("ip", T.StringType()), T.StructField("requests", T.LongType())])
-
-
-def _address_counter(threshold: int):
-    def count_rows(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        total = seen = state.get[0] if state.exists else 0
-        first = None  # the address's earliest rows, no more than it needs for an alert
-        for pdf in batches:
-            total += len(pdf)
-            if seen <= threshold:
-                first = pd.concat([first, pdf]).nsmallest(threshold + 1 - seen, "row_seq")
-        state.update((total,))
-        if seen <= threshold < total:
-            row = first.iloc[[-1]]
-            yield pd.DataFrame({"ip": [key[0]], "alert_row_seq": row["row_seq"].array, "alert_ts": row["ts"].array})
-    return count_rows
-
-
-def hidden_bot_alert_stream(stream: DataFrame, threshold: int = 100) -> DataFrame:
-    """One alert per address, on the row with which its count passes ``threshold``."""
-    rows = stream.filter(F.col("ip").isNotNull()).select("ip", "row_seq", "ts")
-    return rows.groupBy("ip").applyInPandasWithState(
-        _address_counter(threshold), ALERT_OUTPUT, ALERT_STATE, "append",
-        GroupStateTimeout.NoTimeout)
+ADDRESS_COUNT = T.StructType([*ADDRESS_TOTAL.fields, T.StructField("earlier", T.LongType())])
 
 
 def _alert_tables(out_dir: str) -> tuple[Changelog, Changelog]:
@@ -268,13 +245,34 @@ def _alert_tables(out_dir: str) -> tuple[Changelog, Changelog]:
 
 def start_hidden_bot_alerts(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                             threshold: int = 100, trigger=None) -> list[StreamingQuery]:
-    """Write each address's alert once to ``out_dir/alerts``, and keep all
-    addresses' running totals in ``out_dir/totals``."""
+    """Write each address's alert once to ``out_dir/alerts``, on the row with which its
+    count passes ``threshold``, and keep all addresses' running totals in ``out_dir/totals``.
+
+    The alerts count requests for themselves, in the checkpoint folder, so they don't
+    depend on how far the totals are.
+    """
     ckpt = checkpoint_dir.rstrip("/")
     found, running = _alert_tables(out_dir)
-    alerts = (_writer(hidden_bot_alert_stream(stream, threshold), f"{ckpt}/alerts", trigger)
-              .foreachBatch(found.write_batch).start())
-    counts = stream.filter(F.col("ip").isNotNull()).groupBy("ip").agg(F.count(F.lit(1)).alias("requests"))
+    counted = Changelog(f"{ckpt}/address-counts", ["ip"], ADDRESS_COUNT)
+
+    def alert(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        before = counted.latest(spark, before=batch_id).select("ip", F.col("requests").alias("earlier"))
+        earlier = F.coalesce("earlier", F.lit(0))
+        counted.write_batch(rows.groupBy("ip").agg(F.count(F.lit(1)).alias("new")).join(before, "ip", "left").select(
+            "ip", (F.col("new") + earlier).alias("requests"), earlier.alias("earlier")), batch_id)
+        passing = (spark.read.schema(ADDRESS_COUNT).parquet(counted.batch_path(batch_id))
+                   .filter((F.col("earlier") <= threshold) & (F.col("requests") > threshold))
+                   .select("ip", (threshold + 1 - F.col("earlier")).alias("nth")))
+        # No alert needs more of an address's rows, so most stay where they are read.
+        nth = F.row_number().over(Window.partitionBy("ip").orderBy("row_seq"))
+        first = rows.withColumn("nth", nth).filter(F.col("nth") <= threshold + 1)
+        found.write_batch(first.join(passing, ["ip", "nth"]).select(
+            "ip", F.col("row_seq").alias("alert_row_seq"), F.col("ts").alias("alert_ts")), batch_id)
+
+    known = stream.filter(F.col("ip").isNotNull())
+    alerts = _writer(known.select("ip", "row_seq", "ts"), f"{ckpt}/alerts", trigger).foreachBatch(alert).start()
+    counts = known.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"))
     totals = _writer(counts, f"{ckpt}/totals", trigger, "update").foreachBatch(running.write_batch).start()
     return [alerts, totals]
 

@@ -93,6 +93,14 @@ def test_alert_stream_fires_once_at_the_threshold(spark):
     assert sorted(written) == sorted(want)
 
 
+def test_alert_stream_calls_no_python_for_each_address(spark, scratch):
+    log_frame(spark, _daily_rows(1, 1, 120)).write.parquet(f"{scratch}/landing/1")
+    queries = jobs.start_hidden_bot_alerts(log_stream(spark, f"{scratch}/landing", max_files_per_trigger=None),
+                                           f"{scratch}/out", f"{scratch}/ckpt", threshold=20)
+    jobs.wait_for(queries)
+    assert {o["operatorName"] for q in queries for o in q.lastProgress["stateOperators"]} == {"stateStoreSave"}
+    assert jobs.read_alerts(spark, f"{scratch}/out").count() == 4
+
 
 def test_ingest_stream_writes_each_row_once(spark):
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
