@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hitlens.functions.flags import declared_positive
-from hitlens.functions.timeparts import utc_date
+from hitlens.functions.timeparts import MICROS_PER_SECOND, utc_date
 from hitlens.operators import sequences as S
 from hitlens.operators import spikes as K
 from hitlens.operators.common import count_true, ratio
@@ -342,11 +342,55 @@ def burst_alert_stream(stream: DataFrame, limit: int = 100, seconds: int = 60, l
         GroupStateTimeout.EventTimeTimeout if lateness else GroupStateTimeout.NoTimeout)
 
 
+def first_bursts(rows: DataFrame, limit: int, seconds: int) -> DataFrame:
+    """The row with which each address first has more than ``limit`` rows within ``seconds``, as ``ip, alert_row_seq, alert_ts``.
+
+    ``rows`` has ``ip, row_seq, at``, with times in microseconds. Rows without a ``row_seq``
+    were read before all others. Each period of ``seconds`` is looked at together with the
+    next one, so an address of any size spreads over many tasks.
+    """
+    length = seconds * MICROS_PER_SECOND
+    period = F.col("at") - F.pmod("at", F.lit(length))
+    # Once a period has one row more than the limit, the address has burst, and later rows don't matter.
+    read = F.row_number().over(Window.partitionBy("ip", "period").orderBy("row_seq"))
+    early = rows.withColumn("period", period).withColumn("nth", read).filter(F.col("nth") <= limit + 1)
+    both = early.withColumn("begins", F.explode(F.array("period", F.col("period") - length)))
+    periods = Window.partitionBy("ip", "begins")
+    busy = both.withColumn("n", F.count(F.lit(1)).over(periods)).filter(F.col("n") > limit)
+    ahead = periods.orderBy("at").rangeBetween(0, length - 1)
+    within = busy.select("ip", F.collect_list(F.struct("row_seq", "at")).over(ahead).alias("within")).filter(F.size("within") > limit)
+    return (within.groupBy("ip").agg(F.min(F.sort_array("within")[limit]).alias("row"))
+            .select("ip", F.col("row.row_seq").alias("alert_row_seq"), F.timestamp_micros("row.at").alias("alert_ts")))
+
+
+REQUEST_TIME = T.StructType([T.StructField("ip", T.StringType()), T.StructField("at", T.LongType())])
+
+
 def start_burst_alerts(stream: DataFrame, out_dir: str, checkpoint_dir: str, limit: int = 100, seconds: int = 60,
                        lateness: str | None = None, trigger=None) -> list[StreamingQuery]:
-    """Write each address's burst alert once to ``out_dir``; see ``burst_alert_stream``."""
-    alerts = burst_alert_stream(stream, limit, seconds, lateness)
-    return [_writer(alerts, checkpoint_dir, trigger).foreachBatch(Changelog(out_dir, schema=ALERT_OUTPUT).write_batch).start()]
+    """Write each address's burst alert once to ``out_dir``; see ``burst_alert_stream``.
+
+    Without ``lateness``, all addresses of a micro-batch are searched at once, and the times of
+    calm ones are kept in the checkpoint folder. With it, each address has a state and a timer.
+    """
+    if lateness:
+        alerts = burst_alert_stream(stream, limit, seconds, lateness)
+        return [_writer(alerts, checkpoint_dir, trigger).foreachBatch(Changelog(out_dir, schema=ALERT_OUTPUT).write_batch).start()]
+    if limit < 1 or seconds < 1:
+        raise ValueError("limit and seconds must be positive")
+    found = Changelog(out_dir, ["ip"], ALERT_OUTPUT)
+    times = Changelog(f"{checkpoint_dir.rstrip('/')}/request-times", schema=REQUEST_TIME)
+
+    def watch(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        alerted = found.latest(spark, before=batch_id).select("ip")
+        earlier = times.rows(spark, before=batch_id).join(rows.select("ip").distinct(), "ip", "left_semi")
+        seen = rows.unionByName(earlier, allowMissingColumns=True).join(alerted, "ip", "left_anti")
+        found.write_batch(first_bursts(seen, limit, seconds), batch_id)
+        times.write_batch(rows.select("ip", "at").join(found.latest(spark).select("ip"), "ip", "left_anti"), batch_id)
+
+    rows = stream.filter("ip is not null and ts is not null").select("ip", "row_seq", F.unix_micros("ts").alias("at"))
+    return [_writer(rows, checkpoint_dir, trigger).foreachBatch(watch).start()]
 
 
 def read_burst_alerts(spark: SparkSession, out_dir: str) -> DataFrame:

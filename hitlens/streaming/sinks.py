@@ -114,9 +114,9 @@ class Changelog:
             remove_folder(spark, self.batch_path(batch))
             self._written.discard(batch)
 
-    def rows(self, spark: SparkSession) -> DataFrame:
-        """All rows of all batches; with keys, older rows of a key go when they are merged."""
-        return self._read(spark).drop(BATCH)
+    def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """All rows of all batches, or of those ``before`` one; with keys, older rows of a key go when they are merged."""
+        return self._read(spark, before).drop(BATCH)
 
     def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The newest row of every key over all written batches, or over those ``before`` one."""

@@ -54,6 +54,32 @@ def test_watcher_equals_row_by_row_search(seed):
     assert _alerts([early[:20], early[20:], late[:7], late[7:]], 6) == ([] if expected is None else [expected])
 
 
+def _row_by_row(rows, limit):
+    """The first row that has more than ``limit`` rows read so far within a minute."""
+    return next((rows[i] for i in range(len(rows)) if any(
+        sum(a <= t < a + 60 * SECOND for _, t in rows[:i + 1]) > limit for _, a in rows[:i + 1])), None)
+
+
+def test_search_over_all_addresses_equals_row_by_row_search(spark):
+    rng = random.Random(1)
+    rows = {f"a{k}": [(i, rng.randrange(200 * (k + 1)) * SECOND) for i in range(40)] for k in range(30)}
+    rows["hot"] = [(i, i * SECOND // 50) for i in range(2000)]
+    # Rows read in an earlier micro-batch have no number; together they are no burst.
+    rows["earlier"] = [(None, 0), (None, 59 * SECOND), (None, 61 * SECOND), (7, 119 * SECOND), (8, 58 * SECOND), (9, 57 * SECOND)]
+    df = spark.createDataFrame([(ip, *r) for ip, of in rows.items() for r in of], "ip string, row_seq long, at long")
+    got = {r.ip: r.alert_row_seq for r in jobs.first_bursts(df, 3, 60).collect()}
+    want = {ip: _row_by_row(of, 3) for ip, of in rows.items()}
+    assert got == {ip: row[0] for ip, row in want.items() if row} and 5 < len(got) < len(rows)
+
+
+def test_without_lateness_no_python_is_called_for_each_address(spark, tiny, scratch):
+    whole_log(spark, tiny).select(*LOG_COLUMNS).write.parquet(f"{scratch}/landing/1")
+    [query] = jobs.start_burst_alerts(log_stream(spark, f"{scratch}/landing", max_files_per_trigger=None),
+                                      f"{scratch}/out", f"{scratch}/ckpt", limit=5)
+    jobs.wait_for([query])
+    assert query.lastProgress["numInputRows"] and not query.lastProgress["stateOperators"]
+
+
 @pytest.mark.parametrize("lateness", [None, "30 days"])
 def test_alerted_addresses_are_those_with_a_burst(spark, tiny, scratch, lateness):
     log = whole_log(spark, tiny).select(*LOG_COLUMNS)
