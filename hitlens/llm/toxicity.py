@@ -22,8 +22,9 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from hitlens.llm.common import ship, text_key, text_slices, without
+from hitlens.llm.common import fresh_name, ship, text_slices
 from hitlens.session import materialize
 
 ship(__name__)
@@ -176,28 +177,28 @@ def word_evidence(word: str, evidence: dict[str, float]) -> float:
     return max((evidence.get(b, 0.0) for b in beginnings(word)), default=0.0)
 
 
-def text_evidence(docs: DataFrame, letters: np.ndarray, evidence: dict[str, float]) -> DataFrame:
-    """Evidence of each text, summed over its different words: the first column and ``evidence``."""
+def text_evidence(docs: DataFrame, letters: np.ndarray, evidence: dict[str, float], keep: list[str], name: str = "evidence") -> DataFrame:
+    """The columns ``keep`` and, as ``name``, the evidence of each text, summed over its different words."""
 
     def weigh(batches):
         import pyarrow as pa
 
         restorer, known = Restorer(letters), {}
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, text):
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
             sums = []
-            for text in texts:
+            for lower in map(str.lower, texts):
                 # Most words are known as they stand, so only new ones are restored.
-                words = set(text.lower().split())
+                words = set(lower.split())
                 for w in words.difference(known):
                     known[w] = word_evidence(restorer.word(w), evidence)
-                spaced = {restore_word(re.sub(r"[ ._-]", "", m[0]), letters) for m in _SPACED_WORD.finditer(text.lower())}
+                spaced = {restore_word(re.sub(r"[ ._-]", "", m[0]), letters) for m in _SPACED_WORD.finditer(lower)}
                 sums.append(sum(map(known.__getitem__, words)) + sum(word_evidence(w, evidence) for w in spaced))
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sums, pa.float64())], names=[key, "evidence"])
+            yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in kept), pa.array(sums, pa.float64())], names=[*keep, name])
 
-    key = docs.columns[0]
-    return docs.mapInArrow(weigh, f"`{key}` {docs.schema[0].dataType.simpleString()}, evidence double")
+    text, kept = docs.columns.index("text"), [docs.columns.index(c) for c in keep]
+    return docs.mapInArrow(weigh, T.StructType([*(docs.schema[i] for i in kept), T.StructField(name, T.DoubleType())]))
 
 
 def fit_curve(evidence: Iterable[float], toxic: Iterable[int]) -> tuple[float, float]:
@@ -237,14 +238,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, least
     clean = {r["beginning"]: r["n"] for r in count_beginnings(texts.filter("toxic = 0"), letters, frozenset(bad)).collect()}
     odds = {b: math.log((k + 0.5) / (size[1] + 1)) - math.log((clean.get(b, 0) + 0.5) / (size[0] + 1)) for b, k in bad.items()}
     evidence = {b: x for b, x in odds.items() if x >= least_odds}
-    weighed = text_evidence(texts, letters, evidence).collect()  # two numbers for each text of the sample
+    weighed = text_evidence(texts, letters, evidence, ["toxic"]).collect()  # two numbers for each text of the sample
     slope, middle = fit_curve((r["evidence"] for r in weighed), (r["toxic"] for r in weighed))
     return ToxicityModel(letters, evidence, slope, middle)
 
 
-def toxicity_score(model: ToxicityModel) -> Column:
-    """The model's logistic curve over ``evidence``."""
-    return 1 / (1 + F.exp(-F.lit(model.slope) * (F.col("evidence") - F.lit(model.middle))))
+def toxicity_score(model: ToxicityModel, evidence: str = "evidence") -> Column:
+    """The model's logistic curve over a column of evidence."""
+    return 1 / (1 + F.exp(-F.lit(model.slope) * (F.col(evidence) - F.lit(model.middle))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -253,7 +254,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The score lies between 0 and 1; from 0.5 on a text is predicted toxic. Null
     and empty texts have the lowest score.
     """
-    weighed = text_evidence(docs.select(F.col("doc_id").cast("long"), "text"), model.letters, model.evidence)
+    weighed = text_evidence(docs.select(F.col("doc_id").cast("long"), "text"), model.letters, model.evidence, ["doc_id"])
     return weighed.select("doc_id", toxicity_score(model).alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -263,6 +264,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_by_model(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Documents not predicted toxic. Each text is judged for itself, also where an id is null or repeated."""
-    weighed = text_evidence(docs.select(text_key().alias("key"), "text"), model.letters, model.evidence)
-    return without(docs, weighed.filter(toxicity_score(model) >= 0.5).select("key"))
+    """Documents not predicted toxic. Each is judged where it is read, so none is moved or looked up by its id."""
+    evidence = fresh_name(docs, "evidence")
+    weighed = text_evidence(docs, model.letters, model.evidence, docs.columns, evidence)
+    return weighed.filter(toxicity_score(model, evidence) < 0.5).drop(evidence)

@@ -197,6 +197,17 @@ def test_clean_texts_stay_beside_toxic_ones_of_their_id(spark):
     assert toxicity.drop_by_model(docs, model).count() == 20
 
 
+def test_documents_are_judged_where_they_are_read(spark):
+    # Made-up insult.
+    docs = spark.createDataFrame([(1.0, "b", "what an idiot , stupid loser"), (2.5, "a", "birds at the lake"), (None, None, None)],
+                                 "evidence double, source string, text string").withColumn("doc_id", F.lit(1))
+    model = toxicity.ToxicityModel(toxicity.count_letters(docs), {"idiot": 3.0, "stupi": 3.0}, 2.0, 2.0)
+    clean = toxicity.drop_by_model(docs, model)
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    assert clean.columns == docs.columns and {r.evidence for r in clean.collect()} == {2.5, None}
+
+
 def test_captures_meet_the_list_as_it_stood(spark):
     day = lambda m, d=1: datetime(2024, m, d)
     entries = spark.createDataFrame([
